@@ -63,9 +63,10 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
     ``line_no`` (1-based within the file), ``value`` and ``terminated``.
 
     ``partition_schema`` names the ``key=value`` directory levels with their types, so that
-    e.g. an hour ``2024010100`` is read as text. With ``exact_bytes`` (uncompressed files) a
-    dropped byte-order mark is restored and ``terminated`` tells whether the line ended with
-    a newline; otherwise ``terminated`` is null.
+    e.g. an hour ``2024010100`` is read as text. A byte-order mark the scan dropped is put
+    back. With ``exact_bytes`` (uncompressed files) this needs no extra I/O and ``terminated``
+    tells whether the line ended with a newline; for compressed files each file's first
+    bytes are checked and ``terminated`` is null.
     """
     if isinstance(partition_schema, str):
         partition_schema = StructType.fromDDL(partition_schema)
@@ -99,6 +100,27 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
             ((F.col("line_no") < F.col("file_lines")) | (newlines == F.col("file_lines")))
             .alias("terminated"))
     else:
-        out = out.select(*partition_schema.fieldNames(), "file", "line_no", "value",
-                         F.lit(None).cast("boolean").alias("terminated"))
+        files = splits.select("file").distinct()
+        marks = files.mapInPandas(_starts_with_bom, "file string, bom boolean")
+        out = out.join(marks, "file", "left").select(
+            *partition_schema.fieldNames(), "file", "line_no",
+            F.when(F.col("bom") & (F.col("line_no") == 1), F.concat(F.lit(BOM), "value"))
+            .otherwise(F.col("value")).alias("value"),
+            F.lit(None).cast("boolean").alias("terminated"))
     return out
+
+
+def _starts_with_bom(batches):
+    """For compressed files, whose sizes say nothing about the text: open each file (one row
+    per file, on an executor) and look at its first three decompressed bytes."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    bom = BOM.encode("utf-8")
+    for pdf in batches:
+        flags = []
+        for uri in pdf["file"]:
+            fs, path = pafs.FileSystem.from_uri(uri)
+            with fs.open_input_stream(path, compression="detect") as f:
+                flags.append(f.read(len(bom)) == bom)
+        yield pd.DataFrame({"file": pdf["file"], "bom": flags})
