@@ -9,15 +9,22 @@ aggregate per task, not one overloaded reducer.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflowkit.functions.text import contains_literal, is_empty_line, token_count, tokens
 
 
+# Functions below run inside executor tasks; ship them by value so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def tokenize(lines: DataFrame, col: str = "value", keep: Iterable[str] = (),
              pos_col: str | None = None) -> DataFrame:
     """One row per token: the ``keep`` columns, an optional 0-based position, and ``word``."""

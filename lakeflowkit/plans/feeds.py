@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeflowkit.functions import feeds as ff
 from lakeflowkit.operators import feeds as fo
+from lakeflowkit.operators.fetch import pull_feeds
 from lakeflowkit.sources import storage, zones
 from lakeflowkit.sources.line_files import read_line_files
 from lakeflowkit.sources.tables import read_table
@@ -118,6 +119,14 @@ def _work(spark: SparkSession, label: str) -> Zones:
     return Zones.under(storage.new_work_dir(spark, label))
 
 
+def feed_pull(spark: SparkSession, tables_dir: str, timeout: float = 30.0) -> DataFrame:
+    """Copy every manifest run's object to a landing zone; return one outcome row per run."""
+    work = storage.new_work_dir(spark, "feed-pull")
+    landing = storage.arrow_uri(f"{work}/landing")
+    pull_feeds(feed_runs(spark, tables_dir), landing, timeout).write.parquet(f"{work}/pulls")
+    return spark.read.parquet(f"{work}/pulls")
+
+
 def feed_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.missing_runs(feed_runs(spark, tables_dir),
                            read_table(spark, tables_dir, "feed_lines", ["run_id"]))

@@ -20,10 +20,17 @@ back on line 1, and whether the last line ended with a newline is recovered the
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Functions below run inside executor tasks; ship them by value so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BOM = "\ufeff"  # U+FEFF, the byte-order mark
 _BOM_BYTES = 3
 

@@ -80,3 +80,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def mkdirs(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.mkdirs(p))
+
+
+def arrow_uri(path: str) -> str:
+    """The same location as a URI that ``pyarrow.fs.FileSystem.from_uri`` accepts."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if "://" not in path and path.startswith("/"):
+        return "file://" + path
+    return path
