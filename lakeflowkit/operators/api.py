@@ -100,13 +100,17 @@ def conform(flat: DataFrame, keep: tuple[str, ...] = ("request_id", "attempt", "
     return flat.select(*keep, *cols)
 
 
-def fetch_errors(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """``request_id, attempt, url, kind, status, message`` for blank URLs (never fetched),
-    HTTP statuses outside 2xx and transport failures (no status)."""
-    blank = requests.where(fa.is_blank("url")).select(
+def blank_url_errors(requests: DataFrame) -> DataFrame:
+    """Error rows for requests whose URL is null or blank; such requests are never sent."""
+    return requests.where(fa.is_blank("url")).select(
         "request_id", F.lit(None).cast("int").alias("attempt"), "url",
         F.lit(fa.BLANK_URL).alias("kind"), F.lit(None).cast("int").alias("status"),
         F.lit("null or blank url; no request made").alias("message"))
+
+
+def response_errors(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Error rows for responses with an HTTP status outside 2xx (HTTP, with the body as
+    message) or with no status at all (TRANSPORT, with the transport error)."""
     failed = responses.where(~fa.is_success("status")).select(
         *KEYS,
         F.when(F.col("status").isNotNull(), F.lit(fa.HTTP)).otherwise(F.lit(fa.TRANSPORT))
@@ -114,9 +118,14 @@ def fetch_errors(requests: DataFrame, responses: DataFrame) -> DataFrame:
         "status",
         F.when(F.col("status").isNotNull(), F.col("body")).otherwise(F.col("error"))
         .alias("message"))
-    failed = failed.join(requests.select("request_id", "url"), "request_id", "left").select(
+    return failed.join(requests.select("request_id", "url"), "request_id", "left").select(
         *KEYS, "url", "kind", "status", "message")
-    return blank.unionByName(failed)
+
+
+def fetch_errors(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """``request_id, attempt, url, kind, status, message`` for blank URLs, HTTP statuses
+    outside 2xx and transport failures."""
+    return blank_url_errors(requests).unionByName(response_errors(requests, responses))
 
 
 def body_errors(requests: DataFrame, checked: DataFrame) -> DataFrame:

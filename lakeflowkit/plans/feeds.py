@@ -60,13 +60,20 @@ def compute_verdicts(runs: DataFrame, lines: DataFrame, checkpoint: bool = True)
 
 
 def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Zones,
-                 stages=STAGES, raise_on_publish_failure: bool = True) -> IngestResult:
+                 stages=STAGES, raise_on_publish_failure: bool = True,
+                 published_before: DataFrame | None = None,
+                 batch_id: int | None = None) -> IngestResult:
     """Validate, quarantine, archive, publish and audit every run of the manifest.
 
-    ``stages`` runs a prefix or subset of the stages (e.g. to redo only the archive); the
-    audit stage always runs last. A lake that refuses writes does not stop the archive: the
-    accepted runs are audited PUBLISH_FAILED (code 3), the audit is written, and then
-    :class:`PublishFailed` is raised.
+    ``stages`` runs a subset of the stages (e.g. to redo only the archive). A lake that
+    refuses writes does not stop the archive: the accepted runs are audited PUBLISH_FAILED
+    (code 3), the audit is written, and then :class:`PublishFailed` is raised.
+
+    For incremental use (one call per arriving batch of runs), ``published_before`` holds
+    the feed-hours already in the lake (``feed, datadt, batch_ts, run_id``): a feed-hour is
+    rewritten only when this batch has a later run for it, so a late run never replaces a
+    newer one. With ``batch_id`` the audit rows and the published feed-hours of the call are
+    written to ``batch_id=<id>`` partitions, replaced if the same batch is run again.
     """
     v = compute_verdicts(runs, lines)
     if "quarantine" in stages:
@@ -76,6 +83,8 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
         accepted = fo.runs_with(v, [ff.ACCEPTED])
         zones.write_archive(fo.lines_of(lines, accepted, drop_last=True), zone.archive)
     choice = fo.publish_choice(v)
+    if published_before is not None:
+        choice = fo.newer_than(choice, published_before)
     hours: list[str] = []
     failure: Exception | None = None
     if "publish" in stages:
@@ -85,6 +94,9 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
             hours = zones.mark_ready(spark, zone.lake, choice)
         except Exception as e:  # the lake refused the write
             failure = e
+        if failure is None and batch_id is not None:
+            zones.write_batch(choice.select("feed", "datadt", "batch_ts", "run_id",
+                                            "rows_published"), zone.registry, batch_id)
     audit = fo.audit_rows(v)
     if failure is not None:
         accepted_now = F.col("status") == ff.ACCEPTED
@@ -98,7 +110,10 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
             F.when(accepted_now, F.lit(0)).otherwise(F.col("rows_published"))
             .cast("bigint").alias("rows_published"))
     if "audit" in stages:
-        zones.append_audit(audit, zone.audit)
+        if batch_id is None:
+            zones.append_audit(audit, zone.audit)
+        else:
+            zones.write_batch(audit, zone.audit, batch_id)
     if failure is not None and raise_on_publish_failure:
         raise PublishFailed(f"lake {zone.lake} could not be written") from failure
     return IngestResult(v, choice, audit, hours)
