@@ -12,6 +12,7 @@ idempotent, so a stopped job is simply run again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,27 +77,41 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
     written to ``batch_id=<id>`` partitions, replaced if the same batch is run again.
     """
     v = compute_verdicts(runs, lines)
-    if "quarantine" in stages:
+    choice = fo.publish_choice(v)
+    if published_before is not None:
+        choice = fo.newer_than(choice, published_before)
+
+    def quarantine():
         rejected = fo.runs_with(v, REJECTED)
         zones.write_quarantine(fo.lines_of(lines, rejected, drop_last=False), zone.quarantine)
-    if "archive" in stages:
+
+    def archive():
         accepted = fo.runs_with(v, [ff.ACCEPTED])
         zones.write_archive(fo.lines_of(lines, accepted, drop_last=True), zone.archive)
-    choice = fo.publish_choice(v)
-    if published_before is not None:
-        choice = fo.newer_than(choice, published_before)
+
+    def publish():
+        zones.write_lake(fo.lines_of(lines, choice.select(
+            "run_id", "feed", "datadt", "last_line_no"), drop_last=True), zone.lake)
+        return zones.mark_ready(spark, zone.lake, choice)
+
+    # The zone writes depend only on the checkpointed verdicts, so they run as concurrent
+    # Spark jobs; each one's failure is kept apart (a refused lake must not stop the archive).
+    steps = {name: fn for name, fn in (("quarantine", quarantine), ("archive", archive),
+                                       ("publish", publish)) if name in stages}
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+    for name in ("quarantine", "archive"):
+        if name in futures:
+            futures[name].result()
     hours: list[str] = []
     failure: Exception | None = None
-    if "publish" in stages:
-        try:
-            zones.write_lake(fo.lines_of(lines, choice.select(
-                "run_id", "feed", "datadt", "last_line_no"), drop_last=True), zone.lake)
-            hours = zones.mark_ready(spark, zone.lake, choice)
-        except Exception as e:  # the lake refused the write
-            failure = e
-        if failure is None and batch_id is not None:
-            zones.write_batch(choice.select("feed", "datadt", "batch_ts", "run_id",
-                                            "rows_published"), zone.registry, batch_id)
+    if "publish" in futures:
+        failure = futures["publish"].exception()
+        if failure is None:
+            hours = futures["publish"].result()
+            if batch_id is not None:
+                zones.write_batch(choice.select("feed", "datadt", "batch_ts", "run_id",
+                                                "rows_published"), zone.registry, batch_id)
     audit = fo.audit_rows(v)
     if failure is not None:
         accepted_now = F.col("status") == ff.ACCEPTED

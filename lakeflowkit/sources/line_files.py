@@ -8,8 +8,9 @@ Reading: Spark's text scan has no row index, and a large file is read as several
 possibly by several tasks. Each row is tagged with its file, its split's start offset and a
 ``monotonically_increasing_id``, which is consecutive within a split. One small table with a
 row per split gives each split's line offset within its file (the running count of earlier
-splits), so ``line_no = split offset + (id - first id of the split) + 1`` with no shuffle of
-the lines themselves; the split table joins back broadcast or shuffled as its size decides.
+splits), so ``line_no = split offset + (id - first id of the split) + 1``. That table has one
+row per input split (the list the driver already holds to plan the scan) and is broadcast,
+so the lines themselves are never shuffled; the text is scanned twice instead.
 
 Exact bytes: the scan splits on ``\\n`` only, so a trailing CR stays in the value, but it drops
 a UTF-8 byte-order mark at the start of a file. For uncompressed files the reader compares
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeflowkit.sources import storage
+
 # Functions below run inside executor tasks; ship them by value so executors need
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,7 +46,9 @@ def write_line_files(lines: DataFrame, root: str, key: str | list[str],
 
     ``replace='partitions'`` replaces only the key directories being written (dynamic
     partition overwrite), so a rerun rewrites its own files and leaves the others alone;
-    ``replace='all'`` replaces everything below ``root``; ``replace='none'`` appends.
+    when ``root`` does not exist yet there is nothing to replace and the files are written
+    directly, without the staging and renames of a dynamic overwrite. ``replace='all'``
+    replaces everything below ``root``; ``replace='none'`` appends.
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
@@ -55,7 +60,9 @@ def write_line_files(lines: DataFrame, root: str, key: str | list[str],
     w = staged.write.partitionBy(*keys)
     if compression:
         w = w.option("compression", compression)
-    if replace == "partitions":
+    if replace == "partitions" and not storage.path_exists(lines.sparkSession, root):
+        w = w.mode("append")
+    elif replace == "partitions":
         w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     elif replace == "all":
         w = w.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -84,37 +91,46 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
                    F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.col("_metadata.file_size").alias("size"),
-                   F.monotonically_increasing_id().alias("rid")))
-    splits = raw.groupBy("file", "block").agg(
+                   F.monotonically_increasing_id().alias("rid"))
+           .withColumn("fkey", _file_key("file")))
+    splits = raw.groupBy("fkey", "block").agg(
         F.count(F.lit(1)).alias("n"), F.min("rid").alias("rid0"),
-        F.sum(F.octet_length("value")).alias("bytes"), F.first("size").alias("size"))
-    by_file = Window.partitionBy("file")
+        F.sum(F.octet_length("value")).alias("bytes"), F.first("size").alias("size"),
+        F.first("file").alias("path"))
+    by_file = Window.partitionBy("fkey")
     before = by_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
-        "file", "block", "rid0",
+        "fkey", "block", "rid0", "path",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
         F.sum("n").over(by_file).alias("file_lines"),
         (F.first("size").over(by_file) - F.sum("bytes").over(by_file)).alias("d"))
-    out = raw.join(splits, ["file", "block"]).withColumn(
-        "line_no", (F.col("offset") + F.col("rid") - F.col("rid0") + 1).cast("int"))
     if exact_bytes:
         bom = F.col("d") > F.col("file_lines")
-        newlines = F.col("d") - F.when(bom, _BOM_BYTES).otherwise(0)
-        out = out.select(
-            *partition_schema.fieldNames(), "file", "line_no",
-            F.when(bom & (F.col("line_no") == 1), F.concat(F.lit(BOM), "value"))
-            .otherwise(F.col("value")).alias("value"),
-            ((F.col("line_no") < F.col("file_lines")) | (newlines == F.col("file_lines")))
-            .alias("terminated"))
+        splits = splits.select(
+            "fkey", "block", "rid0", "offset", "file_lines", bom.alias("bom"),
+            (F.col("d") - F.when(bom, _BOM_BYTES).otherwise(0) == F.col("file_lines"))
+            .alias("last_terminated"))
     else:
-        files = splits.select("file").distinct()
-        marks = files.mapInPandas(_starts_with_bom, "file string, bom boolean")
-        out = out.join(marks, "file", "left").select(
-            *partition_schema.fieldNames(), "file", "line_no",
-            F.when(F.col("bom") & (F.col("line_no") == 1), F.concat(F.lit(BOM), "value"))
-            .otherwise(F.col("value")).alias("value"),
-            F.lit(None).cast("boolean").alias("terminated"))
-    return out
+        # Compressed files are never split: one row per file, whose first bytes are read.
+        marks = splits.select("path").mapInPandas(_starts_with_bom, "path string, bom boolean")
+        splits = splits.join(marks, "path", "left").select(
+            "fkey", "block", "rid0", "offset", "file_lines", "bom",
+            F.lit(None).cast("boolean").alias("last_terminated"))
+    # One row per input split: the same list the driver already holds to plan the scan,
+    # with fixed-width keys, so broadcasting it keeps every line where it was read.
+    out = raw.join(F.broadcast(splits), ["fkey", "block"]).withColumn(
+        "line_no", (F.col("offset") + F.col("rid") - F.col("rid0") + 1).cast("int"))
+    terminated = (F.col("line_no") < F.col("file_lines")) | F.col("last_terminated")
+    return out.select(
+        *partition_schema.fieldNames(), "file", "line_no",
+        F.when(F.col("bom") & (F.col("line_no") == 1), F.concat(F.lit(BOM), "value"))
+        .otherwise(F.col("value")).alias("value"),
+        F.when(F.lit(exact_bytes), terminated).alias("terminated"))
+
+
+def _file_key(col: str):
+    """A fixed-width key for a file path: two independent 64-bit hashes."""
+    return F.struct(F.xxhash64(col).alias("h1"), F.hash(col).alias("h2"))
 
 
 def _starts_with_bom(batches):
@@ -126,8 +142,8 @@ def _starts_with_bom(batches):
     bom = BOM.encode("utf-8")
     for pdf in batches:
         flags = []
-        for uri in pdf["file"]:
+        for uri in pdf["path"]:
             fs, path = pafs.FileSystem.from_uri(uri)
             with fs.open_input_stream(path, compression="detect") as f:
                 flags.append(f.read(len(bom)) == bom)
-        yield pd.DataFrame({"file": pdf["file"], "bom": flags})
+        yield pd.DataFrame({"path": pdf["path"], "bom": flags})
