@@ -26,8 +26,14 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per (request_id, attempt); rows landed twice are identical copies."""
-    return responses.dropDuplicates(KEYS)
+    """One row per (request_id, attempt); rows landed twice are identical copies.
+
+    In batch, whole-row ``distinct`` hashes the rows (no sort of the bodies); on a stream the
+    state must stay small, so only the key columns are remembered.
+    """
+    if responses.isStreaming:
+        return responses.dropDuplicates(KEYS)
+    return responses.distinct()
 
 
 def check_bodies(responses: DataFrame, schema: StructType = DECLARED) -> DataFrame:
@@ -60,10 +66,13 @@ def parse_summary(checked: DataFrame) -> DataFrame:
 
 def explode_persons(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of ``results`` of every fitting response: keys, ``pos``, the
-    person ``r`` and the response's ``info``. Empty, null or missing results give none."""
-    good = checked.where(F.col("kind").isNull())
-    return good.select(*KEYS, *keep, F.posexplode("doc.results").alias("pos", "r"),
-                       F.col("doc.info").alias("info")).withColumn(
+    person ``r`` and the response's ``info``. Empty, null or missing results give none.
+
+    ``doc`` is already null for bodies that do not fit, so no filter is needed; a filter
+    here would be pushed below the parse and make Spark parse every body twice.
+    """
+    return checked.select(*KEYS, *keep, F.posexplode("doc.results").alias("pos", "r"),
+                          F.col("doc.info").alias("info")).withColumn(
         "pos", F.col("pos").cast(IntegerType()))
 
 

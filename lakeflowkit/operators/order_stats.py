@@ -10,6 +10,9 @@ A global ``row_number()`` over an unpartitioned window runs in a single task. In
    running sum within each bucket. Every distinct value then knows ``start``, the index of
    its first occurrence.
 
+The distinct-value table and the starts are checkpointed to shared storage, so the input
+column is scanned and shuffled once.
+
 Exact medians read the one or two middle indexes straight from ``start, cnt``. The full
 index is regenerated from ``start, cnt`` in chunks of bounded length, so even a value that
 repeats billions of times is expanded by many tasks.
@@ -20,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeflowkit.sources import storage
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -31,15 +36,24 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     return max(1, n)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it from there, so the
+    several steps that use it do not each rescan and reshuffle its inputs."""
+    storage.ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def value_starts(df: DataFrame, col: str, buckets: int | None = None) -> DataFrame:
     """``value, cnt, start`` per distinct non-null value of ``col``, in ascending order.
 
     ``start`` is the 0-based index of the value's first occurrence in the sorted column.
+    The distinct-value table and the result are each written once (checkpointed): the
+    column is scanned and shuffled a single time however often the result is used.
     """
     nb = _buckets(df, buckets)
-    vc = (df.where(F.col(col).isNotNull())
-          .groupBy(F.col(col).alias("value"))
-          .agg(F.count(F.lit(1)).alias("cnt")))
+    vc = _materialize(df.where(F.col(col).isNotNull())
+                      .groupBy(F.col(col).alias("value"))
+                      .agg(F.count(F.lit(1)).alias("cnt")))
     if nb > 1:
         qs = [i / nb for i in range(1, nb)]
         cuts = vc.agg(F.percentile_approx("value", qs, 10000).alias("cuts"))
@@ -56,10 +70,11 @@ def value_starts(df: DataFrame, col: str, buckets: int | None = None) -> DataFra
          - F.col("bucket_cnt")).alias("bucket_start"))
     within = Window.partitionBy("bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, 0)
-    return (vb.join(F.broadcast(offsets), "bucket")
-            .select("value", "cnt",
-                    (F.col("bucket_start") + F.sum("cnt").over(within) - F.col("cnt"))
-                    .cast("bigint").alias("start")))
+    return _materialize(
+        vb.join(F.broadcast(offsets), "bucket")
+        .select("value", "cnt",
+                (F.col("bucket_start") + F.sum("cnt").over(within) - F.col("cnt"))
+                .cast("bigint").alias("start")))
 
 
 def row_index(df: DataFrame, col: str, index_col: str = "row_index",
