@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeflowkit.functions import api as fa
 from lakeflowkit.functions.api_schema import DECLARED, NESTED_PRESET
 from lakeflowkit.operators import api as ops
 from lakeflowkit.operators.fetch import fetch_urls
@@ -24,6 +25,8 @@ from lakeflowkit.sources import catalog, storage
 from lakeflowkit.sources.tables import read_table
 
 ERROR_COLUMNS = ["request_id", "attempt", "url", "kind", "status"]
+LOADED = "LOADED"
+NOT_FETCHED = "NOT_FETCHED"
 
 
 @dataclass
@@ -194,6 +197,36 @@ def user_age_median_by_nationality(spark: SparkSession, tables_dir: str) -> Data
                                     by=["txtnationality"], count_col="n_ages")
 
 
+def api_retry_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: attempts landed, the last attempt and its outcome, and persons loaded.
+
+    ``outcome`` is BLANK_URL (never sent), NOT_FETCHED (valid URL, nothing landed), LOADED
+    (the last attempt's body fits), or the last attempt's error kind; ``persons_loaded``
+    counts the persons of every fitting attempt, as the load appends them.
+    """
+    reqs = api_requests(spark, tables_dir)
+    resp = ops.distinct_responses(api_responses(spark, tables_dir))
+    checked = ops.check_bodies(resp)
+    good = checked.select(
+        *ops.KEYS, F.coalesce(F.col("kind"), F.lit(LOADED)).alias("outcome"),
+        F.when(F.col("kind").isNull(), F.coalesce(F.size("doc.results"), F.lit(0)))
+        .otherwise(F.lit(0)).alias("persons"))
+    failed = ops.response_errors(reqs, resp).select(
+        *ops.KEYS, F.col("kind").alias("outcome"), F.lit(0).alias("persons"))
+    per_request = good.unionByName(failed).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("attempt").alias("last_attempt"),
+        F.max_by("outcome", "attempt").alias("last_outcome"),
+        F.sum("persons").cast("bigint").alias("persons_loaded"))
+    j = reqs.join(per_request, "request_id", "left")
+    outcome = (F.when(fa.is_blank("url"), F.lit(fa.BLANK_URL))
+               .when(F.col("attempts").isNull(), F.lit(NOT_FETCHED))
+               .otherwise(F.col("last_outcome")))
+    return j.select("request_id", F.coalesce("attempts", F.lit(0)).cast("bigint")
+                    .alias("attempts"), "last_attempt", outcome.alias("outcome"),
+                    F.coalesce("persons_loaded", F.lit(0)).cast("bigint")
+                    .alias("persons_loaded"))
+
+
 PROFILE_ORDER = ["fetched_at", "request_id", "attempt", "pos"]
 
 

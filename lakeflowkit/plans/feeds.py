@@ -250,6 +250,18 @@ def feed_status_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         n(ff.FETCH_FAILED).alias("fetch_failed"), n(ff.NO_DATA).alias("no_data"))
 
 
+def feed_hour_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch hour: runs, feeds scheduled, feeds with an accepted run, and whether every
+    scheduled feed made it to the lake (the hour's partition is complete)."""
+    v = compute_verdicts(feed_runs(spark, tables_dir), feed_lines(spark, tables_dir), False)
+    accepted = F.when(F.col("status") == ff.ACCEPTED, F.col("feed"))
+    return (v.groupBy("datadt")
+            .agg(F.count(F.lit(1)).alias("runs"),
+                 F.countDistinct("feed").alias("feeds_scheduled"),
+                 F.countDistinct(accepted).alias("feeds_published"))
+            .withColumn("complete", F.col("feeds_published") == F.col("feeds_scheduled")))
+
+
 def feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole ingestion into fresh zones and return the audit table's rows."""
     zone = _work(spark, "feed-ingest")
@@ -362,6 +374,13 @@ SELECT p.feed, p.datadt, p.run_id, l.line_no, l.value
 FROM ({_PUBLISHED_SQL}) p JOIN feed_lines l ON l.run_id = p.run_id
 WHERE l.line_no < p.last_line_no
 """
+FEED_HOUR_COMPLETENESS_SQL = f"""
+SELECT datadt, count(*) AS runs, count(DISTINCT feed) AS feeds_scheduled,
+       count(DISTINCT CASE WHEN status = 'ACCEPTED' THEN feed END) AS feeds_published,
+       count(DISTINCT feed) = count(DISTINCT CASE WHEN status = 'ACCEPTED' THEN feed END)
+         AS complete
+FROM ({_VERDICTS_SQL}) GROUP BY datadt
+"""
 FEED_STAGE_SQL = """
 SELECT l.run_id, r.feed, strftime(r.batch_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS datadt,
        l.line_no, l.value

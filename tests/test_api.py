@@ -160,3 +160,30 @@ def test_profile_upsert_keeps_latest(spark, scratch):
     assert rows == {"u-1": "B", "u-2": "XX"}
     again = plans.merge_profiles(spark, checked, "t_profiles.user_profile", f"{scratch}/p/tbl")
     assert sorted(map(tuple, again.select(*catalog.USER_COLUMNS).collect())) == first
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_retry_outcome_matches_python_reference(spark, data_dir, sf):
+    d = f"{data_dir}/{sf}"
+    raw = plans.api_responses(spark, d).dropDuplicates(["request_id", "attempt"])
+    by_req = {}
+    for r in raw.collect():
+        kind = ("TRANSPORT" if r.status is None else "HTTP" if not 200 <= r.status <= 299
+                else ref.classify(r.status, r.body)[0])
+        persons = 0
+        if kind is None:
+            persons = len(json.loads(r.body).get("results") or [])
+        by_req.setdefault(r.request_id, []).append((r.attempt, kind or "LOADED", persons))
+    expected = {}
+    for r in plans.api_requests(spark, d).collect():
+        tries = sorted(by_req.get(r.request_id, []))
+        if r.url is None or r.url.strip() == "":
+            outcome = "BLANK_URL"
+        elif not tries:
+            outcome = "NOT_FETCHED"
+        else:
+            outcome = tries[-1][1]
+        expected[r.request_id] = (len(tries), tries[-1][0] if tries else None, outcome,
+                                  sum(p for _, _, p in tries))
+    got = {r.request_id: tuple(r)[1:] for r in plans.api_retry_outcome(spark, d).collect()}
+    assert got == expected

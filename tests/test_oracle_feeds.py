@@ -26,3 +26,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, fn, sql, sf):
     d = f"{data_dir}/{sf}"
     assert_same(fn(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_hour_completeness(spark, data_dir, sf):
+    d = f"{data_dir}/{sf}"
+    assert_same(feeds.feed_hour_completeness(spark, d), d, feeds.FEED_HOUR_COMPLETENESS_SQL)
