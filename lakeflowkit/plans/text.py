@@ -10,6 +10,7 @@ Two entry styles:
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,20 @@ def scan_text_files(spark: SparkSession, root: str) -> DataFrame:
     return df.select("path", F.col("line_no").cast("bigint"), "value")
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class WordCountResult:
     counts: DataFrame   # word, n
     total: DataFrame    # total_words
 
+    def report(self) -> int:
+        """Compute the grand total (one small aggregate), log it and return it."""
+        n = self.total.first().total_words
+        log.info("total word count: %d", n)
+        return n
+
 
 def word_count(lines: DataFrame) -> WordCountResult:
     """Counts per distinct token and the grand total (0 for no lines)."""

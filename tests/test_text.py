@@ -84,3 +84,13 @@ def test_file_summary_counts_blank_lines(spark):
                                "path string, value string")
     got = {r.path: tuple(r)[1:] for r in words.file_summary(df).collect()}
     assert got == {"f": (3, 1, 6, 2), "g": (1, 0, 1, 1)}
+
+
+def test_word_count_job_reports_total(spark, scratch):
+    from lakeflowkit.plans import text
+
+    with open(f"{scratch}/a.txt", "w") as f:
+        f.write("a b\n\nb  c\n")  # made-up file: a blank line and a double space
+    res = text.word_count_files(spark, scratch)
+    assert res.report() == 2 + 1 + 3
+    assert {r.word: r.n for r in res.counts.collect()} == {"a": 1, "b": 2, "": 2, "c": 1}
