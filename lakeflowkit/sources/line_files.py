@@ -71,8 +71,22 @@ def write_line_files(lines: DataFrame, root: str, key: str | list[str],
     w.option("lineSep", "\n").text(root)
 
 
+MAX_BROADCAST_SPLITS = 2_000_000  # about 64 bytes each once broadcast
+
+
+def estimated_splits(df: DataFrame) -> int:
+    """Upper estimate of the input splits of a file scan: one per file plus one per
+    ``spark.sql.files.maxPartitionBytes`` of data. Read from the scan's file index."""
+    files = len(df._jdf.inputFiles())
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    per_split = int(df.sparkSession._jsparkSession.sessionState().conf()
+                    .filesMaxPartitionBytes())
+    return files + size // max(per_split, 1)
+
+
 def read_line_files(spark: SparkSession, root: str, partition_schema: StructType | str,
-                    exact_bytes: bool = True) -> DataFrame:
+                    exact_bytes: bool = True,
+                    max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
     """Read every text file below ``root`` with its position: partition columns, ``file``,
     ``line_no`` (1-based within the file), ``value`` and ``terminated``.
 
@@ -117,8 +131,11 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
             "fkey", "block", "rid0", "offset", "file_lines", "bom",
             F.lit(None).cast("boolean").alias("last_terminated"))
     # One row per input split: the same list the driver already holds to plan the scan,
-    # with fixed-width keys, so broadcasting it keeps every line where it was read.
-    out = raw.join(F.broadcast(splits), ["fkey", "block"]).withColumn(
+    # with fixed-width keys, so broadcasting it keeps every line where it was read. Beyond
+    # the bound the planner joins it like any other table.
+    if estimated_splits(raw) <= max_broadcast_splits:
+        splits = F.broadcast(splits)
+    out = raw.join(splits, ["fkey", "block"]).withColumn(
         "line_no", (F.col("offset") + F.col("rid") - F.col("rid0") + 1).cast("int"))
     terminated = (F.col("line_no") < F.col("file_lines")) | F.col("last_terminated")
     return out.select(

@@ -50,3 +50,9 @@ def test_write_then_read_round_trip(spark, scratch):
     write_line_files(df, scratch, key="path", order="line_no", replace="all")
     back = read_line_files(spark, scratch, "path string").select("path", "line_no", "value")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_split_table_joins_without_broadcast_beyond_bound(spark, scratch):
+    _write(f"{scratch}/k=a/x.txt", b"one\ntwo\nthree\n")
+    df = read_line_files(spark, scratch, "k string", max_broadcast_splits=0)
+    assert [r.value for r in df.orderBy("line_no").collect()] == ["one", "two", "three"]
