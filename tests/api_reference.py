@@ -8,6 +8,7 @@ list; text positions take JSON strings as they are.
 from __future__ import annotations
 
 import json
+import re
 
 INT64 = (-(1 << 63), (1 << 63) - 1)
 PERSON_INT_PATHS = {("postcode",), ("location", "street", "number"), ("dob", "age"),
@@ -141,3 +142,38 @@ def error_kinds(requests, responses, nested: bool = False):
             if kind:
                 out[(rid, att)] = kind
     return out
+
+
+INT32 = (-(1 << 31), (1 << 31) - 1)
+# Flat leaf index (0-based, after request_id, attempt, pos) that each user_data column takes.
+TABLE_SOURCES = list(range(34)) + [34, 36, 35, 37]
+INT_COLUMNS = {5, 9, 23}
+TEXT_FROM_INT = {25, 35, 36}
+
+
+def user_rows(flat, nested: bool = False):
+    """user_data rows from :func:`flat_rows` output, by name, with the table's types."""
+    out = []
+    for row in flat:
+        leaves = row[3:]
+        vals = []
+        for i, src in enumerate(TABLE_SOURCES):
+            v = leaves[src]
+            if i in INT_COLUMNS:
+                if i == 9 and nested:
+                    t = None if v is None else v.strip()
+                    v = int(t) if t is not None and re.fullmatch(r"[+-]?[0-9]+", t) else None
+                v = v if v is None or INT32[0] <= v <= INT32[1] else None
+            elif i in TEXT_FROM_INT:
+                v = None if v is None else str(v)
+            vals.append(v)
+        out.append(tuple(vals))
+    return out
+
+
+def median(values):
+    vals = sorted(v for v in values if v is not None)
+    if not vals:
+        return None
+    m = len(vals) // 2
+    return float(vals[m]) if len(vals) % 2 else (vals[m - 1] + vals[m]) / 2

@@ -187,3 +187,59 @@ def test_retry_outcome_matches_python_reference(spark, data_dir, sf):
                                   sum(p for _, _, p in tries))
     got = {r.request_id: tuple(r)[1:] for r in plans.api_retry_outcome(spark, d).collect()}
     assert got == expected
+
+
+def _reference_rows(spark, d, nested=False, with_keys=False):
+    raw = plans.api_responses(spark, d).dropDuplicates(["request_id", "attempt"])
+    rows = raw.collect()
+    distinct = [(r.request_id, r.attempt, r.status, r.body) for r in rows]
+    fetched = {(r.request_id, r.attempt): r.fetched_at for r in rows}
+    flat = ref.flat_rows(distinct, nested)
+    users = ref.user_rows(flat, nested)
+    if with_keys:
+        return [(fetched[(f[0], f[1])], f[0], f[1], f[2], u) for f, u in zip(flat, users)]
+    return users
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_loaded_rows_match_python_reference(spark, data_dir, sf):
+    from collections import Counter
+
+    d = f"{data_dir}/{sf}"
+    expected = _reference_rows(spark, d)
+    got = [tuple(r) for r in plans.api_load_job(spark, d).collect()]
+    assert Counter(got) == Counter(expected)
+    twice = [tuple(r) for r in plans.api_load_rerun(spark, d).collect()]
+    assert Counter(twice) == Counter(expected + expected)
+    nested = [tuple(r) for r in plans.api_load_nested_job(spark, d).collect()]
+    assert Counter(nested) == Counter(_reference_rows(spark, d, nested=True))
+    preview = [tuple(r) for r in plans.table_preview(spark, d).collect()]
+    assert len(preview) == min(5, len(expected))
+    assert not Counter(preview) - Counter(expected)
+    nat = Counter(r[33] for r in expected)
+    assert {r.txtnationality: r.n for r in
+            plans.user_counts_by_nationality(spark, d).collect()} == dict(nat)
+    ages = {}
+    for r in expected:
+        ages.setdefault(r[33], []).append(r[23])
+    got_med = {r.txtnationality: (r.n_ages, r.median)
+               for r in plans.user_age_median_by_nationality(spark, d).collect()}
+    assert got_med == {k: (sum(a is not None for a in v), ref.median(v))
+                       for k, v in ages.items()}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_profile_upsert_matches_python_reference(spark, data_dir, sf):
+    from collections import Counter
+
+    d = f"{data_dir}/{sf}"
+    best = {}
+    for fetched, rid, att, pos, user in _reference_rows(spark, d, with_keys=True):
+        uuid = user[15]
+        if uuid is None:
+            continue
+        key = (fetched, rid, att, pos)
+        if uuid not in best or key > best[uuid][0]:
+            best[uuid] = (key, user)
+    got = Counter(tuple(r) for r in plans.user_profile_upsert(spark, d).collect())
+    assert got == Counter(u for _, u in best.values())
