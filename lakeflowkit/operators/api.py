@@ -39,16 +39,20 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def check_bodies(responses: DataFrame, schema: StructType = DECLARED) -> DataFrame:
     """2xx responses with their parsed body ``doc`` and ``kind``: null when the body fits
     ``schema``, INVALID_JSON when it is null or not a JSON object, SCHEMA_MISMATCH when a
-    value has the wrong type (text where an integer is declared)."""
+    value has the wrong type (text where an integer is declared).
+
+    Each body is parsed once; only bodies the parser rejects are looked at again, to tell
+    text that is not a JSON object from an object of the wrong shape.
+    """
     ok = responses.where(fa.is_success("status"))
-    parsed = ok.select(*KEYS, "fetched_at", "status",
-                       F.when(fa.is_json_object("body"), F.from_json("body", schema))
-                       .alias("doc"))
-    kind = (F.when(F.col("doc").isNull(), F.lit(fa.INVALID_JSON))
-            .when(F.col(f"doc.{CORRUPT_COLUMN}").isNotNull(), F.lit(fa.SCHEMA_MISMATCH)))
+    parsed = ok.select(*KEYS, "fetched_at", "status", "body",
+                       F.from_json("body", schema).alias("doc"))
+    fits = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_COLUMN}").isNull()
+    kind = (F.when(fits, F.lit(None).cast("string"))
+            .when(~fa.is_json_object("body"), F.lit(fa.INVALID_JSON))
+            .otherwise(F.lit(fa.SCHEMA_MISMATCH)))
     return parsed.select(*KEYS, "fetched_at", "status", kind.alias("kind"),
-                         F.when(kind.isNull(), F.col("doc").dropFields(CORRUPT_COLUMN))
-                         .alias("doc"))
+                         F.when(fits, F.col("doc").dropFields(CORRUPT_COLUMN)).alias("doc"))
 
 
 def parse_summary(checked: DataFrame) -> DataFrame:
