@@ -138,3 +138,31 @@ def test_late_run_does_not_replace_newer(spark, scratch):
     assert res.published.count() == 0
     values = [r.value for r in zones.read_lake(spark, zone.lake).orderBy("line_no").collect()]
     assert values == ["id,name\r", "1,a\r", "2,b\r", "1,a\r"]
+
+
+def test_feed_spanning_many_splits(spark, scratch):
+    # A made-up feed of 20,000 data lines, read back in 64 KB splits.
+    n = 20000
+    body = ["id,name,notes"] + [f"{i},name {i},{'x' * (i % 50)}" for i in range(n)]
+    lines = spark.createDataFrame(_file(1, body + [f"TRL|{n + 2}"]),
+                                  "run_id bigint, line_no int, value string, terminated boolean")
+    runs = spark.createDataFrame([(1, "big", URL, H0, 200)],
+                                 "run_id bigint, feed string, source_url string, "
+                                 "batch_ts timestamp, fetch_status int")
+    from lakeflowkit.sources.line_files import write_line_files
+
+    write_line_files(lines, f"{scratch}/landing", key="run_id", order="line_no")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        staged = feeds.stage_feeds(spark, f"{scratch}/landing", runs)
+        res = feeds.ingest_feeds(spark, runs, staged.select("run_id", "line_no", "value",
+                                                            "terminated"),
+                                 Zones.under(f"{scratch}/zones"))
+        audit = res.audit.first()
+        lake = zones.read_lake(spark, f"{scratch}/zones/lake")
+        got = [r.value for r in lake.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert (audit.status, audit.line_count, audit.rows_published) == ("ACCEPTED", n + 2, n + 1)
+    assert got == body
