@@ -36,6 +36,10 @@ class LoadResult:
     rows: DataFrame       # the rows this load appended (lazy, from the checkpointed parse)
     errors: DataFrame     # the error rows this load appended
 
+    def preview(self, spark: SparkSession, n: int = 5) -> DataFrame:
+        """Any ``n`` rows of the target table, read back from the catalog."""
+        return catalog.preview(spark, self.table, n)
+
 
 def api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "api_requests", ["request_id", "url"])
@@ -179,7 +183,7 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     db, loc = _fresh_database(spark, "people")
     res = load_api(spark, api_requests(spark, tables_dir), api_responses(spark, tables_dir),
                    db, location=loc)
-    return catalog.preview(spark, res.table, 5)
+    return res.preview(spark, 5)
 
 
 def loaded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
