@@ -213,7 +213,7 @@ def api_retry_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = ops.check_bodies(resp)
     good = checked.select(
         *ops.KEYS, F.coalesce(F.col("kind"), F.lit(LOADED)).alias("outcome"),
-        F.when(F.col("kind").isNull(), F.coalesce(F.size("doc.results"), F.lit(0)))
+        F.when(F.col("doc.results").isNotNull(), F.size("doc.results"))
         .otherwise(F.lit(0)).alias("persons"))
     failed = ops.response_errors(reqs, resp).select(
         *ops.KEYS, F.col("kind").alias("outcome"), F.lit(0).alias("persons"))
