@@ -31,3 +31,17 @@ def test_term_count_before_any_data(spark, scratch):
     assert (t.term, t.matching_lines, t.found) == ("select", 0, False)
     assert ws.read_word_counts(spark, f"{scratch}/nothing").count() == 0
 
+
+
+def test_compaction_keeps_latest_values(spark, scratch):
+    # Made-up lines, one chunk per restart, compacting every second batch.
+    src, res, ckpt = f"{scratch}/src", f"{scratch}/res", f"{scratch}/ckpt"
+    chunks = [["a"], ["a b"], ["b b"], ["c"], ["a"]]
+    for i, chunk in enumerate(chunks):
+        spark.createDataFrame([("p", j, v) for j, v in enumerate(chunk)],
+                              "path string, line_no bigint, value string"
+                              ).write.parquet(f"{src}/c{i}")
+        ws.start_word_counts(spark, f"{src}/*", res, ckpt, compact_every=2).awaitTermination()
+    assert ws._snapshot_ids(spark, res)
+    got = {r.word: r.n for r in ws.read_word_counts(spark, res).collect()}
+    assert got == {"a": 3, "b": 3, "c": 1}
