@@ -14,7 +14,6 @@ from lakeflowkit.functions.api_schema import USER_DATA_COLUMNS, USER_DATA_DDL
 
 ERRORS_DDL = ("request_id BIGINT, attempt INT, url STRING, kind STRING, status INT, "
               "message STRING, logged_at TIMESTAMP")
-PROFILE_ORDER_DDL = "fetched_at TIMESTAMP, request_id BIGINT, attempt INT, pos INT"
 USER_COLUMNS = [c for c, _, _ in USER_DATA_COLUMNS]
 
 

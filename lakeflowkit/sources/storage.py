@@ -59,11 +59,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create (or truncate to) an empty file, as a ready marker."""
     fs, p = _fs(spark, path)

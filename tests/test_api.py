@@ -243,3 +243,26 @@ def test_profile_upsert_matches_python_reference(spark, data_dir, sf):
             best[uuid] = (key, user)
     got = Counter(tuple(r) for r in plans.user_profile_upsert(spark, d).collect())
     assert got == Counter(u for _, u in best.values())
+
+
+def test_stream_load_errors_once_per_failed_response(spark, scratch):
+    from lakeflowkit.streaming import api as api_stream
+
+    reqs = spark.createDataFrame([(1, "http://a.invalid/"), (2, ""), (3, "http://b.invalid/")],
+                                 "request_id bigint, url string")
+    rows = [(1, 1, None, None, 200, _body([_person()]), None),
+            (3, 1, None, None, 503, "busy", None),
+            (3, 1, None, None, 503, "busy", None)]  # the same failed response landed twice
+    df = spark.createDataFrame(rows, api_stream.RESPONSE_SCHEMA)
+    df.write.parquet(f"{scratch}/src/c0")
+    load = api_stream.start_api_load(spark, reqs, f"{scratch}/src/*", "t_stream_errors",
+                                     f"{scratch}/tables", f"{scratch}/ckpt")
+    load.await_all()
+    df.write.parquet(f"{scratch}/src/c1")  # a replay of the whole batch lands later
+    load = api_stream.start_api_load(spark, reqs, f"{scratch}/src/*", "t_stream_errors",
+                                     f"{scratch}/tables", f"{scratch}/ckpt")
+    load.await_all()
+    kinds = sorted((r.request_id, r.kind) for r in
+                   api_stream.read_stream_errors(spark, load).collect())
+    assert kinds == [(2, "BLANK_URL"), (3, "HTTP")]
+    assert spark.table(load.table).count() == 1
