@@ -57,11 +57,11 @@ def _fetch_batches(timeout: float, transport: Transport):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for rid, url in zip(pdf["request_id"], pdf["url"]):
+            for rid, url, attempt in zip(pdf["request_id"], pdf["url"], pdf["attempt"]):
                 at = _now()
                 status, body, error = transport(url, timeout)
                 text = None if body is None else body.decode("utf-8", errors="replace")
-                out.append((rid, url, 1, at, status, text, error))
+                out.append((rid, url, attempt, at, status, text, error))
             yield pd.DataFrame(out, columns=["request_id", "url", "attempt", "fetched_at",
                                              "status", "body", "error"]).astype(
                 {"status": "Int32", "attempt": "int32"})
@@ -70,14 +70,18 @@ def _fetch_batches(timeout: float, transport: Transport):
 
 def fetch_urls(requests: DataFrame, timeout: float = 30.0, partitions: int | None = None,
                transport: Transport = urllib_get) -> DataFrame:
-    """GET every non-blank ``url`` of ``requests`` (``request_id, url``) from the executors.
+    """GET every non-blank ``url`` of ``requests`` (``request_id, url`` and optionally the
+    ``attempt`` number, 1 if absent) from the executors.
 
     Blank URLs are never requested. Returns ``request_id, url, attempt, fetched_at, status,
-    body, error`` lazily; land it once with a write before using it twice.
+    body, error`` lazily; land it once with a write before using it twice. To retry, pass
+    the failed requests with their next attempt number.
     """
     if timeout is None or timeout <= 0:
         raise ValueError("a positive timeout is required")
-    valid = requests.where(~is_blank("url")).select("request_id", "url")
+    attempt = F.col("attempt") if "attempt" in requests.columns else F.lit(1)
+    valid = requests.where(~is_blank("url")).select("request_id", "url",
+                                                    attempt.cast("int").alias("attempt"))
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return valid.repartition(n, "request_id").mapInPandas(
         _fetch_batches(timeout, transport), RESPONSE_SCHEMA)

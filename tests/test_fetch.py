@@ -49,3 +49,13 @@ def test_pull_lands_whole_objects(spark, scratch):
     assert open(os.path.join(scratch, "run_id=1", "good.csv"), "rb").read() == b"h\n1\nTRL|3\n"
     assert out[2].landed_path is None and out[2].fetch_status == 404
     assert out[3].error == "no source url"
+
+
+def test_retry_keeps_the_attempt_number(spark):
+    def transport(url, timeout):
+        return 200, b"{}", None
+
+    reqs = spark.createDataFrame([(7, "http://h.invalid/x", 3)],
+                                 "request_id bigint, url string, attempt int")
+    row = fetch_urls(reqs, timeout=1.0, partitions=1, transport=transport).first()
+    assert (row.request_id, row.attempt, row.status) == (7, 3, 200)
