@@ -90,8 +90,12 @@ def test_ingest_outcomes_and_zones(spark, scratch):
                       ("2024010101", "f5"): ["id,name", "1,a", "2,b"]}
     for hour in ("2024010100", "2024010101"):
         assert os.path.exists(f"{scratch}/lake/datadt={hour}/_SUCCESS")
-    archived = {r.run_id for r in zones.read_archive(spark, zone.archive).collect()}
-    assert archived == {1, 5, 11}
+    archive = zones.read_archive(spark, zone.archive)
+    assert {r.run_id for r in archive.collect()} == {1, 5, 11}
+    for run_id, key in ((11, ("2024010100", "f1")), (5, ("2024010101", "f5"))):
+        kept = [r.value for r in archive.where(F.col("run_id") == run_id)
+                .orderBy("line_no").collect()]
+        assert kept == by_key[key]  # the archive of a published run equals its lake copy
     quarantined = zones.read_quarantine(spark, zone.quarantine)
     q = {}
     for r in quarantined.orderBy("run_id", "line_no").collect():

@@ -1,5 +1,7 @@
 """Tokenizing, counting and searching lines, including blank lines, tabs and double spaces."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeflowkit.operators import words
@@ -94,3 +96,17 @@ def test_word_count_job_reports_total(spark, scratch):
     res = text.word_count_files(spark, scratch)
     assert res.report() == 2 + 1 + 3
     assert {r.word: r.n for r in res.counts.collect()} == {"a": 1, "b": 2, "": 2, "c": 1}
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet=" ab\tC\r.é", max_size=12), max_size=12))
+def test_counts_sum_to_total(spark, values):
+    df = _lines(spark, values)
+    counts = {r.word: r.n for r in words.word_counts(df).collect()}
+    total = words.total_words(df).first().total_words
+    assert sum(counts.values()) == total == sum(v.count(" ") + 1 for v in values)
+    expected = {}
+    for v in values:
+        for t in v.split(" "):
+            expected[t] = expected.get(t, 0) + 1
+    assert counts == expected
