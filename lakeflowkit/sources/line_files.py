@@ -41,9 +41,13 @@ _BOM_BYTES = 3
 def write_line_files(lines: DataFrame, root: str, key: str | list[str],
                      order: str | list[str], value: str = "value",
                      compression: str | None = None, partitions: int | None = None,
-                     replace: str = "partitions") -> None:
+                     replace: str = "partitions", split_large_keys: bool = False) -> None:
     """Write one text file per key value below ``root``, lines sorted by ``order``.
 
+    With ``split_large_keys`` rows are range-partitioned on key and order instead: a key
+    holding a large share of the rows is written by several tasks as several part files in
+    its folder, whose names sort in line order (read them with ``position_within='dir'``).
+
     ``replace='partitions'`` replaces only the key directories being written (dynamic
     partition overwrite), so a rerun rewrites its own files and leaves the others alone;
     when ``root`` does not exist yet there is nothing to replace and the files are written
@@ -53,9 +57,10 @@ def write_line_files(lines: DataFrame, root: str, key: str | list[str],
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
     n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    staged = (lines.select(*keys, *orders, value)
-              .repartition(n, *keys)
-              .sortWithinPartitions(*keys, *orders)
+    rows = lines.select(*keys, *orders, value)
+    rows = (rows.repartitionByRange(n, *keys, *orders) if split_large_keys
+            else rows.repartition(n, *keys))
+    staged = (rows.sortWithinPartitions(*keys, *orders)
               .select(*keys, F.col(value).alias("value")))
     w = staged.write.partitionBy(*keys)
     if compression:
@@ -86,7 +91,8 @@ def estimated_splits(df: DataFrame) -> int:
 
 def read_line_files(spark: SparkSession, root: str, partition_schema: StructType | str,
                     exact_bytes: bool = True,
-                    max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
+                    max_broadcast_splits: int = MAX_BROADCAST_SPLITS,
+                    position_within: str = "file") -> DataFrame:
     """Read every text file below ``root`` with its position: partition columns, ``file``,
     ``line_no`` (1-based within the file), ``value`` and ``terminated``.
 
@@ -94,7 +100,8 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
     e.g. an hour ``2024010100`` is read as text. A byte-order mark the scan dropped is put
     back. With ``exact_bytes`` (uncompressed files) this needs no extra I/O and ``terminated``
     tells whether the line ended with a newline; for compressed files each file's first
-    bytes are checked and ``terminated`` is null.
+    bytes are checked and ``terminated`` is null. With ``position_within='dir'`` lines are
+    numbered through all files of a folder, in file-name order.
     """
     if isinstance(partition_schema, str):
         partition_schema = StructType.fromDDL(partition_schema)
@@ -112,35 +119,46 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
         F.sum(F.octet_length("value")).alias("bytes"), F.first("size").alias("size"),
         F.first("file").alias("path"))
     by_file = Window.partitionBy("fkey")
-    before = by_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    if position_within == "dir":
+        folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+        splits = splits.withColumn("dkey", _file_key(folder)).withColumn(
+            "fname", F.regexp_extract("path", r"([^/]*)$", 1))
+        before = (Window.partitionBy("dkey").orderBy("fname", "block")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    else:
+        before = by_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
         "fkey", "block", "rid0", "path",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
+        F.coalesce(F.sum("n").over(by_file.orderBy("block").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("file_offset"),
         F.sum("n").over(by_file).alias("file_lines"),
         (F.first("size").over(by_file) - F.sum("bytes").over(by_file)).alias("d"))
     if exact_bytes:
         bom = F.col("d") > F.col("file_lines")
         splits = splits.select(
-            "fkey", "block", "rid0", "offset", "file_lines", bom.alias("bom"),
+            "fkey", "block", "rid0", "offset", "file_offset", "file_lines", bom.alias("bom"),
             (F.col("d") - F.when(bom, _BOM_BYTES).otherwise(0) == F.col("file_lines"))
             .alias("last_terminated"))
     else:
         # Compressed files are never split: one row per file, whose first bytes are read.
         marks = splits.select("path").mapInPandas(_starts_with_bom, "path string, bom boolean")
         splits = splits.join(marks, "path", "left").select(
-            "fkey", "block", "rid0", "offset", "file_lines", "bom",
+            "fkey", "block", "rid0", "offset", "file_offset", "file_lines", "bom",
             F.lit(None).cast("boolean").alias("last_terminated"))
     # One row per input split: the same list the driver already holds to plan the scan,
     # with fixed-width keys, so broadcasting it keeps every line where it was read. Beyond
     # the bound the planner joins it like any other table.
     if estimated_splits(raw) <= max_broadcast_splits:
         splits = F.broadcast(splits)
-    out = raw.join(splits, ["fkey", "block"]).withColumn(
-        "line_no", (F.col("offset") + F.col("rid") - F.col("rid0") + 1).cast("int"))
-    terminated = (F.col("line_no") < F.col("file_lines")) | F.col("last_terminated")
+    out = (raw.join(splits, ["fkey", "block"])
+           .withColumn("in_split", F.col("rid") - F.col("rid0"))
+           .withColumn("line_no", (F.col("offset") + F.col("in_split") + 1).cast("int"))
+           .withColumn("file_line", F.col("file_offset") + F.col("in_split") + 1))
+    terminated = (F.col("file_line") < F.col("file_lines")) | F.col("last_terminated")
     return out.select(
         *partition_schema.fieldNames(), "file", "line_no",
-        F.when(F.col("bom") & (F.col("line_no") == 1), F.concat(F.lit(BOM), "value"))
+        F.when(F.col("bom") & (F.col("file_line") == 1), F.concat(F.lit(BOM), "value"))
         .otherwise(F.col("value")).alias("value"),
         F.when(F.lit(exact_bytes), terminated).alias("terminated"))
 

@@ -56,3 +56,16 @@ def test_split_table_joins_without_broadcast_beyond_bound(spark, scratch):
     _write(f"{scratch}/k=a/x.txt", b"one\ntwo\nthree\n")
     df = read_line_files(spark, scratch, "k string", max_broadcast_splits=0)
     assert [r.value for r in df.orderBy("line_no").collect()] == ["one", "two", "three"]
+
+
+def test_large_key_split_over_part_files(spark, scratch):
+    # One made-up key holds almost all rows; it must land in several files, in order.
+    rows = [("hot", i, f"h{i}") for i in range(1, 3001)] + [("cold", 1, "c1")]
+    df = spark.createDataFrame(rows, "k string, line_no bigint, value string")
+    write_line_files(df, scratch, key="k", order="line_no", partitions=6,
+                     split_large_keys=True, replace="all")
+    hot = [n for n in os.listdir(f"{scratch}/k=hot") if n.startswith("part-")]
+    assert len(hot) > 1
+    back = read_line_files(spark, scratch, "k string", position_within="dir")
+    got = sorted((r.k, r.line_no, r.value) for r in back.collect())
+    assert got == sorted((k, i, v) for k, i, v in rows)
