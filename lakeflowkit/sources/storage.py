@@ -15,11 +15,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder on shared storage that the cluster names in ``spark.checkpoint.dir``.
+    """The folder on shared storage where jobs keep intermediate tables and checkpoints.
 
-    Jobs write intermediate tables, stream checkpoints and, when the caller gives no other
-    location, their output zones below it. The setting is read from the session; a job never
-    invents a machine-local folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory). A session that names none gets a folder below its table
+    warehouse (``spark.sql.warehouse.dir``), the storage it already uses for tables; a job
+    never invents a machine-local folder.
     """
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if not d:
@@ -28,8 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             d = None
     if not d:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return d.rstrip("/")
 
 
