@@ -293,7 +293,8 @@ SELECT run_id, count(*) AS lines,
 FROM feed_lines GROUP BY run_id
 """
 FEED_TRAILER_SQL = f"SELECT run_id, trailer, declared_count FROM ({_RUN_STATS_SQL})"
-FEED_LINE_COUNT_SQL = f"SELECT run_id, CAST(lines AS BIGINT) AS lines, line_count FROM ({_RUN_STATS_SQL})"
+FEED_LINE_COUNT_SQL = (
+    f"SELECT run_id, CAST(lines AS BIGINT) AS lines, line_count FROM ({_RUN_STATS_SQL})")
 FEED_MISSING_SQL = """
 SELECT run_id, feed FROM feed_runs r
 WHERE NOT EXISTS (SELECT 1 FROM feed_lines l WHERE l.run_id = r.run_id)
@@ -301,7 +302,8 @@ WHERE NOT EXISTS (SELECT 1 FROM feed_lines l WHERE l.run_id = r.run_id)
 _VERDICTS_SQL = f"""
 WITH s AS ({_RUN_STATS_SQL}),
 j AS (
-  SELECT r.run_id, r.feed, r.batch_ts, strftime(r.batch_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS datadt,
+  SELECT r.run_id, r.feed, r.batch_ts,
+         strftime(r.batch_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS datadt,
          r.source_url, r.fetch_status, s.lines, s.line_count, s.declared_count, s.last_line_no,
          coalesce(r.fetch_status BETWEEN 200 AND 299, false) AS fetched,
          coalesce(s.lines, 0) > 0 AS has_lines,

@@ -29,7 +29,8 @@ def test_fetch_records_every_outcome(spark):
 
 
 def test_unreachable_host_becomes_a_row(spark):
-    reqs = spark.createDataFrame([(1, "http://no-such-host.invalid/x")], "request_id bigint, url string")
+    reqs = spark.createDataFrame([(1, "http://no-such-host.invalid/x")],
+                                 "request_id bigint, url string")
     row = fetch_urls(reqs, timeout=2.0, partitions=1).first()
     assert row.status is None and row.error
 
