@@ -266,3 +266,19 @@ def test_stream_load_errors_once_per_failed_response(spark, scratch):
                    api_stream.read_stream_errors(spark, load).collect())
     assert kinds == [(2, "BLANK_URL"), (3, "HTTP")]
     assert spark.table(load.table).count() == 1
+
+
+def test_stream_load_with_bounded_dedupe(spark, scratch):
+    from lakeflowkit.streaming import api as api_stream
+
+    reqs = spark.createDataFrame([(1, "http://a.invalid/")], "request_id bigint, url string")
+    at = "2024-01-01 00:00:00"
+    rows = [(1, 1, None, None, 200, _body([_person()]), None)] * 2  # one response, twice
+    df = (spark.createDataFrame(rows, api_stream.RESPONSE_SCHEMA)
+          .withColumn("received_at", F.lit(at).cast("timestamp")))
+    df.write.parquet(f"{scratch}/src/c0")
+    load = api_stream.start_api_load(spark, reqs, f"{scratch}/src/*", "t_stream_bounded",
+                                     f"{scratch}/tables", f"{scratch}/ckpt",
+                                     dedupe_horizon="1 hour")
+    load.await_all()
+    assert spark.table(load.table).count() == 1
