@@ -13,6 +13,7 @@ def _write(path, data: bytes, gz: bool = False):
 
 
 def test_exact_bytes(spark, scratch):
+    # Made-up files: a byte-order mark, CRLF endings, a blank line, no final newline.
     _write(f"{scratch}/run_id=1/a.txt", "\ufeffh,x\r\n1,2\r\n\nTRL|4".encode())
     _write(f"{scratch}/run_id=2/b.txt", b"only\n")
     rows = read_line_files(spark, scratch, "run_id bigint").orderBy("run_id", "line_no")
@@ -22,6 +23,7 @@ def test_exact_bytes(spark, scratch):
 
 
 def test_gzip_restores_bom(spark, scratch):
+    # A made-up compressed file that starts with a byte-order mark.
     _write(f"{scratch}/k=a/x.txt.gz", "\ufeffone\ntwo\n".encode(), gz=True)
     got = [r.value for r in read_line_files(spark, scratch, "k string",
                                             exact_bytes=False).orderBy("line_no").collect()]
@@ -29,6 +31,7 @@ def test_gzip_restores_bom(spark, scratch):
 
 
 def test_order_survives_many_splits(spark, scratch):
+    # A made-up file large enough to be read as many 64 KB splits.
     lines = [f"line {i} " + "x" * (i % 37) for i in range(1, 30001)]
     _write(f"{scratch}/f=big/data.txt", ("\n".join(lines) + "\n").encode())
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -53,6 +56,7 @@ def test_write_then_read_round_trip(spark, scratch):
 
 
 def test_split_table_joins_without_broadcast_beyond_bound(spark, scratch):
+    # A made-up three-line file.
     _write(f"{scratch}/k=a/x.txt", b"one\ntwo\nthree\n")
     df = read_line_files(spark, scratch, "k string", max_broadcast_splits=0)
     assert [r.value for r in df.orderBy("line_no").collect()] == ["one", "two", "three"]
