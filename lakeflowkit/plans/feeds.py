@@ -270,11 +270,11 @@ def feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop the ingestion after its archive and publish writes (before markers and audit),
-    run it again to the end, and return what the lake holds."""
+    """Stop the ingestion after its zone writes (before the audit), run it again to the end,
+    and return what the lake holds: the second run replaces the feed-hours it rewrites."""
     zone = _work(spark, "feed-rerun")
     runs, lines = feed_runs(spark, tables_dir), feed_lines(spark, tables_dir)
-    ingest_feeds(spark, runs, lines, zone, stages=("quarantine", "archive"))
+    ingest_feeds(spark, runs, lines, zone, stages=("quarantine", "archive", "publish"))
     res = ingest_feeds(spark, runs, lines, zone)
     return lake_lines(spark, zone.lake, res.published)
 
