@@ -282,3 +282,10 @@ def test_stream_load_with_bounded_dedupe(spark, scratch):
                                      dedupe_horizon="1 hour")
     load.await_all()
     assert spark.table(load.table).count() == 1
+
+
+def test_blank_matches_python_whitespace_for_every_bmp_character(spark):
+    chars = [chr(c) for c in range(0x10000) if not 0xD800 <= c <= 0xDFFF]
+    df = spark.createDataFrame([(c,) for c in chars], "url string")
+    got = {r.url for r in df.where(is_blank("url")).collect()}
+    assert got == {c for c in chars if c.isspace()}
