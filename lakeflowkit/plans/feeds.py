@@ -28,6 +28,7 @@ from lakeflowkit.sources.zones import Zones
 
 STAGES = ("quarantine", "archive", "publish", "audit")
 REJECTED = [ff.COUNT_MISMATCH, ff.BAD_TRAILER]
+SPLIT_MIN_LINES = 1_000_000  # feed-hours below this are never split over several files
 
 
 class PublishFailed(RuntimeError):
@@ -91,7 +92,8 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
 
     def publish():
         zones.write_lake(fo.lines_of(lines, choice.select(
-            "run_id", "feed", "datadt", "last_line_no"), drop_last=True), zone.lake)
+            "run_id", "feed", "datadt", "last_line_no"), drop_last=True), zone.lake,
+            split_large_keys=_has_large_feed_hour(choice))
         return zones.mark_ready(spark, zone.lake, choice)
 
     # The zone writes depend only on the checkpointed verdicts, so they run as concurrent
@@ -134,6 +136,14 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
     return IngestResult(v, choice, audit, hours)
 
 
+def _has_large_feed_hour(choice: DataFrame) -> bool:
+    """Whether some feed-hour to publish holds more lines than one writing task's fair share
+    (one row per feed-hour is read, from the checkpointed verdicts)."""
+    parts = int(choice.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top, total = choice.agg(F.max("rows_published"), F.sum("rows_published")).first()
+    return bool(top) and top > max(SPLIT_MIN_LINES, total / max(parts, 1))
+
+
 def stage_feeds(spark: SparkSession, landing: str, runs: DataFrame) -> DataFrame:
     """Read every landed file below ``landing`` (``run_id=<id>/`` folders) with its feed, run,
     batch hour, line position and value, bytes intact; files may span several splits."""
