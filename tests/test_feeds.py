@@ -170,3 +170,43 @@ def test_feed_spanning_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert (audit.status, audit.line_count, audit.rows_published) == ("ACCEPTED", n + 2, n + 1)
     assert got == body
+
+
+def test_pull_stage_ingest_end_to_end(spark, scratch):
+    import io
+
+    from lakeflowkit.operators.fetch import pull_feeds
+    from lakeflowkit.sources.storage import arrow_uri
+
+    # Made-up objects: a BOM and CRLF file, one without a final newline, one miscounted.
+    objects = {
+        "http://h.invalid/a.csv": "\ufeffid\r\n1\r\nTRL|3\r\n".encode(),
+        "http://h.invalid/b.csv": b"id\n1\n2\nTRL|3",
+        "http://h.invalid/c.csv": b"id\n1\nTRL|9\n",
+    }
+
+    def opener(url, timeout):
+        if url in objects:
+            return 200, io.BytesIO(objects[url]), None
+        return 404, None, "HTTP 404"
+
+    runs = spark.createDataFrame(
+        [(1, "a", "http://h.invalid/a.csv", H0, 200), (2, "b", "http://h.invalid/b.csv", H0, 200),
+         (3, "c", "http://h.invalid/c.csv", H1, 200), (4, "d", "http://h.invalid/gone.csv", H1, 404)],
+        "run_id bigint, feed string, source_url string, batch_ts timestamp, fetch_status int")
+    landing = f"{scratch}/landing"
+    pulled = pull_feeds(runs.select("run_id", "feed", "source_url"), arrow_uri(landing), 1.0, 2,
+                        opener=opener)
+    assert pulled.where(pulled.landed_path.isNotNull()).count() == 3
+    staged = feeds.stage_feeds(spark, landing, runs)
+    first = staged.where("run_id = 1 AND line_no = 1").first()
+    assert first.value == "\ufeffid\r"
+    res = feeds.ingest_feeds(spark, runs, staged.select("run_id", "line_no", "value",
+                                                        "terminated"),
+                             Zones.under(f"{scratch}/zones"))
+    audit = {r.run_id: (r.status, r.declared_count, r.line_count) for r in res.audit.collect()}
+    assert audit == {1: ("ACCEPTED", 3, 3), 2: ("ACCEPTED", 3, 3),
+                     3: ("COUNT_MISMATCH", 9, 3), 4: ("FETCH_FAILED", None, None)}
+    lake = zones.read_lake(spark, f"{scratch}/zones/lake")
+    assert [r.value for r in lake.where("feed = 'b'").orderBy("line_no").collect()] == \
+        ["id", "1", "2"]
