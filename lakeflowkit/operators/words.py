@@ -121,15 +121,16 @@ def file_summary(lines: DataFrame, key: str = "path", col: str = "value") -> Dat
 
 
 def approx_distinct_words(lines: DataFrame, col: str = "value",
-                          rsd: float = 0.01) -> DataFrame:
-    """One row ``approx_distinct``: HyperLogLog++ estimate of the distinct tokens.
+                          lg_config_k: int = 14) -> DataFrame:
+    """One row ``approx_distinct``: an HLL sketch estimate of the distinct tokens.
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps the estimate well
-    inside 5% of the exact count. Sketches merge map-side, so memory is fixed per task.
+    ``lg_config_k=14`` gives 2^14 buckets, a relative standard error near 0.8%, so the
+    estimate stays well inside 5% of the exact count. Sketches are one binary buffer per
+    task, merged map-side; they can also be kept and unioned later (``hll_union_agg``).
     """
-    return tokenize(lines, col).agg(
-        F.coalesce(F.approx_count_distinct("word", rsd), F.lit(0)).cast("bigint")
-        .alias("approx_distinct"))
+    sketch = tokenize(lines, col).agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
+    return sketch.select(F.coalesce(F.hll_sketch_estimate("s"), F.lit(0)).cast("bigint")
+                         .alias("approx_distinct"))
 
 
 def _frequent_summary(k: int):
