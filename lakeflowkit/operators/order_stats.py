@@ -13,7 +13,8 @@ A global ``row_number()`` over an unpartitioned window runs in a single task. In
 The distinct-value table and the starts are checkpointed to shared storage, so the input
 column is scanned and shuffled once.
 
-Exact medians read the one or two middle indexes straight from ``start, cnt``. The full
+Exact medians and middle rows need only the one or two buckets that hold the middle
+indexes, located from the bucket totals; only those buckets' values are ordered. The full
 index is regenerated from ``start, cnt`` in chunks of bounded length, so even a value that
 repeats billions of times is expanded by many tasks.
 """
@@ -43,17 +44,14 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def value_starts(df: DataFrame, col: str, buckets: int | None = None) -> DataFrame:
-    """``value, cnt, start`` per distinct non-null value of ``col``, in ascending order.
+def _value_counts(df: DataFrame, col: str) -> DataFrame:
+    return _materialize(df.where(F.col(col).isNotNull())
+                        .groupBy(F.col(col).alias("value"))
+                        .agg(F.count(F.lit(1)).alias("cnt")))
 
-    ``start`` is the 0-based index of the value's first occurrence in the sorted column.
-    The distinct-value table and the result are each written once (checkpointed): the
-    column is scanned and shuffled a single time however often the result is used.
-    """
-    nb = _buckets(df, buckets)
-    vc = _materialize(df.where(F.col(col).isNotNull())
-                      .groupBy(F.col(col).alias("value"))
-                      .agg(F.count(F.lit(1)).alias("cnt")))
+
+def _bucketed(vc: DataFrame, nb: int) -> tuple[DataFrame, DataFrame]:
+    """``value, cnt, bucket`` and the per-bucket ``bucket, bucket_cnt, bucket_start``."""
     if nb > 1:
         qs = [i / nb for i in range(1, nb)]
         cuts = vc.agg(F.percentile_approx("value", qs, 10000).alias("cuts"))
@@ -64,17 +62,31 @@ def value_starts(df: DataFrame, col: str, buckets: int | None = None) -> DataFra
         vb = vc.withColumn("bucket", F.lit(0))
     per_bucket = vb.groupBy("bucket").agg(F.sum("cnt").alias("bucket_cnt"))
     offsets = per_bucket.select(
-        "bucket",
+        "bucket", "bucket_cnt",
         (F.sum("bucket_cnt").over(Window.orderBy("bucket")
                                   .rowsBetween(Window.unboundedPreceding, 0))
          - F.col("bucket_cnt")).alias("bucket_start"))
+    return vb, offsets
+
+
+def _starts(vb: DataFrame, offsets: DataFrame) -> DataFrame:
     within = Window.partitionBy("bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, 0)
-    return _materialize(
-        vb.join(F.broadcast(offsets), "bucket")
-        .select("value", "cnt",
-                (F.col("bucket_start") + F.sum("cnt").over(within) - F.col("cnt"))
-                .cast("bigint").alias("start")))
+    return (vb.join(F.broadcast(offsets.select("bucket", "bucket_start")), "bucket")
+            .select("value", "cnt",
+                    (F.col("bucket_start") + F.sum("cnt").over(within) - F.col("cnt"))
+                    .cast("bigint").alias("start")))
+
+
+def value_starts(df: DataFrame, col: str, buckets: int | None = None) -> DataFrame:
+    """``value, cnt, start`` per distinct non-null value of ``col``, in ascending order.
+
+    ``start`` is the 0-based index of the value's first occurrence in the sorted column.
+    The distinct-value table and the result are each written once (checkpointed): the
+    column is scanned and shuffled a single time however often the result is used.
+    """
+    vb, offsets = _bucketed(_value_counts(df, col), _buckets(df, buckets))
+    return _materialize(_starts(vb, offsets))
 
 
 def row_index(df: DataFrame, col: str, index_col: str = "row_index",
@@ -103,23 +115,24 @@ def row_index(df: DataFrame, col: str, index_col: str = "row_index",
         F.col("value").cast(out_type).alias(col))
 
 
-def _middle_positions(starts: DataFrame) -> DataFrame:
-    n = starts.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("n"))
-    mids = n.select(F.explode(F.array_distinct(F.array(
-        F.floor((F.col("n") - 1) / 2), F.ceil((F.col("n") - 1) / 2)))).alias("idx"),
-        "n").where(F.col("n") > 0)
-    return mids
-
-
 def middle_rows(df: DataFrame, col: str, index_col: str = "row_index",
                 buckets: int | None = None) -> DataFrame:
     """``row_index, <col>`` at indexes ``floor((n-1)/2)`` and ``ceil((n-1)/2)``.
 
-    One row for an odd count, two for an even count, none for no values. Only the distinct
-    values whose index run covers a middle index are touched.
+    One row for an odd count, two for an even count, none for no values. The bucket totals
+    (one row per bucket) locate the one or two buckets holding the middle indexes, and only
+    those buckets' distinct values are ordered.
     """
-    starts = value_starts(df, col, buckets)
-    mids = _middle_positions(starts)
+    vb, offsets = _bucketed(_value_counts(df, col), _buckets(df, buckets))
+    n = offsets.agg(F.coalesce(F.sum("bucket_cnt"), F.lit(0)).alias("n"))
+    mids = n.where(F.col("n") > 0).select(F.explode(F.array_distinct(F.array(
+        F.floor((F.col("n") - 1) / 2), F.ceil((F.col("n") - 1) / 2)))).alias("idx"))
+    hit_buckets = offsets.join(
+        F.broadcast(mids),
+        (F.col("idx") >= F.col("bucket_start"))
+        & (F.col("idx") < F.col("bucket_start") + F.col("bucket_cnt")))
+    wanted = hit_buckets.select("bucket").distinct()
+    starts = _starts(vb.join(F.broadcast(wanted), "bucket", "left_semi"), offsets)
     out_type = df.schema[col].dataType
     hit = starts.join(
         F.broadcast(mids),
@@ -131,8 +144,8 @@ def middle_rows(df: DataFrame, col: str, index_col: str = "row_index",
 def exact_median_ranked(df: DataFrame, col: str, buckets: int | None = None) -> DataFrame:
     """One row ``median``: mean of the middle rows; null for no values.
 
-    Suited to columns of unbounded cardinality: no aggregate buffer holds more than one
-    bucket's worth of distinct values.
+    Suited to columns of unbounded cardinality: after one aggregate to distinct values, only
+    the one or two buckets that hold the middle indexes are ordered.
     """
     mid = middle_rows(df, col, "idx", buckets)
     return mid.agg(F.avg(F.col(col).cast("double")).alias("median"))
