@@ -61,11 +61,13 @@ def _bucketed(vc: DataFrame, nb: int) -> tuple[DataFrame, DataFrame]:
     else:
         vb = vc.withColumn("bucket", F.lit(0))
     per_bucket = vb.groupBy("bucket").agg(F.sum("cnt").alias("bucket_cnt"))
+    # One row per bucket, read several times: kept in memory (recomputed from the
+    # checkpointed value counts if an executor is lost).
     offsets = per_bucket.select(
         "bucket", "bucket_cnt",
         (F.sum("bucket_cnt").over(Window.orderBy("bucket")
                                   .rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("bucket_cnt")).alias("bucket_start"))
+         - F.col("bucket_cnt")).alias("bucket_start")).cache()
     return vb, offsets
 
 
