@@ -39,6 +39,14 @@ def _parser() -> argparse.ArgumentParser:
     la.add_argument("--database", required=True)
     la.add_argument("--location")
     la.add_argument("--nested", action="store_true", help="bodies use the nested layout")
+    fa = sub.add_parser("fetch-api", help="GET all API requests and load the answers")
+    fa.add_argument("--tables", required=True)
+    fa.add_argument("--database", required=True)
+    fa.add_argument("--location")
+    pf = sub.add_parser("pull-feeds", help="pull all feed files and ingest them")
+    pf.add_argument("--tables", required=True)
+    pf.add_argument("--landing", required=True, help="a new folder for the pulled files")
+    pf.add_argument("--zones", required=True)
     fi = sub.add_parser("ingest-feeds", help="validate, quarantine, archive and publish feeds")
     fi.add_argument("--tables", required=True)
     fi.add_argument("--zones", required=True)
@@ -76,6 +84,18 @@ def main(argv: list[str] | None = None) -> int:
                            nested=args.nested, location=args.location)
         res.preview(spark).show(truncate=False)
         print(f"errors recorded in {res.errors_table}")
+    elif args.job == "fetch-api":
+        from lakeflowkit.plans import api
+
+        res = api.fetch_and_load(spark, api.api_requests(spark, args.tables), args.database,
+                                 location=args.location)
+        res.preview(spark).show(truncate=False)
+    elif args.job == "pull-feeds":
+        from lakeflowkit.plans import feeds
+        from lakeflowkit.sources.zones import Zones
+
+        feeds.pull_and_ingest(spark, feeds.feed_runs(spark, args.tables), args.landing,
+                              Zones.under(args.zones)).groupBy("status").count().show()
     elif args.job == "ingest-feeds":
         from lakeflowkit.plans import feeds
         from lakeflowkit.sources.zones import Zones

@@ -111,11 +111,11 @@ def publish_choice(v: DataFrame) -> DataFrame:
                     "w.rows_published"))
 
 
-def newer_than(choice: DataFrame, published: DataFrame) -> DataFrame:
-    """Keep the chosen feed-hours whose run is later (``batch_ts``, then ``run_id``) than the
-    run already published there; feed-hours not yet published are kept."""
+def not_older_than(choice: DataFrame, published: DataFrame) -> DataFrame:
+    """Keep the chosen feed-hours whose run is the one already published there or a later one
+    (by ``batch_ts``, then ``run_id``); feed-hours not yet published are kept."""
     cur = (published.groupBy("feed", "datadt")
            .agg(F.max(F.struct("batch_ts", "run_id")).alias("cur")))
     j = choice.join(cur, ["feed", "datadt"], "left")
     return j.where(F.col("cur").isNull() |
-                   (F.struct("batch_ts", "run_id") > F.col("cur"))).drop("cur")
+                   (F.struct("batch_ts", "run_id") >= F.col("cur"))).drop("cur")

@@ -31,6 +31,9 @@ Transport = Callable[[str, float], tuple]
 
 RESPONSE_SCHEMA = ("request_id long, url string, attempt int, fetched_at timestamp, "
                    "status int, body string, error string")
+LANDED_NAME = "feed"
+"""Every object lands under this name: by their own, readers would skip some (a leading
+underscore) and decompress others (``.gz``)."""
 PULL_SCHEMA = ("run_id long, feed string, source_url string, landed_path string, "
                "n_bytes long, fetch_status int, error string")
 
@@ -44,7 +47,10 @@ def urllib_get(url: str, timeout: float) -> tuple:
         with urllib.request.urlopen(url, timeout=timeout) as r:
             return r.status, r.read(), None
     except urllib.error.HTTPError as e:
-        return e.code, e.read(), None
+        try:
+            return e.code, e.read(), None
+        except Exception as broken:  # the answer's body never fully arrived
+            return e.code, None, f"{type(broken).__name__}: {broken}"
     except Exception as e:  # DNS, refused, timeout, bad scheme ...
         return None, None, f"{type(e).__name__}: {e}"
 
@@ -116,7 +122,6 @@ def _copy_batches(landing: str, timeout: float, opener: Callable, chunk: int = 1
                 status, stream, error = ((None, None, "no source url") if url is None
                                          else opener(url, timeout))
                 if stream is not None:
-                    name = posixpath.basename(url.split("?")[0]) or "data"
                     final_dir = f"{root}/run_id={run_id}"
                     tmp = f"{root}/_incoming/{run_id}-{uuid.uuid4().hex}"
                     fs.create_dir(posixpath.dirname(tmp), recursive=True)
@@ -127,8 +132,8 @@ def _copy_batches(landing: str, timeout: float, opener: Callable, chunk: int = 1
                                 f.write(block)
                                 n += len(block)
                         fs.create_dir(final_dir, recursive=True)
-                        fs.move(tmp, f"{final_dir}/{name}")
-                        path, n_bytes = f"{final_dir}/{name}", n
+                        fs.move(tmp, f"{final_dir}/{LANDED_NAME}")
+                        path, n_bytes = f"{final_dir}/{LANDED_NAME}", n
                     except Exception as e:  # a broken transfer lands nothing
                         error = f"{type(e).__name__}: {e}"
                 out.append((run_id, feed, url, path, n_bytes, status, error))

@@ -4,13 +4,13 @@ A global ``row_number()`` over an unpartitioned window runs in a single task. In
 
 1. Aggregate the column to ``value, cnt`` (one row per distinct value, combined map-side).
    Ties collapse here, so a value that holds a third of all rows is one row, not a hot task.
-2. Cut the distinct values into ``buckets`` ranges with ``percentile_approx`` (one small row,
-   broadcast). The cuts only balance the work; the result does not depend on them.
+2. Range-partition the distinct values; each partition is a bucket. Where the cuts lie only
+   balances the work; the result does not depend on them.
 3. Sum counts per bucket (one row per bucket), turn them into running offsets, and add a
    running sum within each bucket. Every distinct value then knows ``start``, the index of
    its first occurrence.
 
-The distinct-value table and the starts are checkpointed to shared storage, so the input
+The distinct-value table and the starts are written once to shared storage, so the input
 column is scanned and shuffled once.
 
 Exact medians and middle rows need only the one or two buckets that hold the middle
@@ -37,29 +37,15 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     return max(1, n)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once below the shared checkpoint folder and read it from there, so the
-    several steps that use it do not each rescan and reshuffle its inputs."""
-    storage.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _bucketed(df: DataFrame, col: str, nb: int) -> tuple[DataFrame, DataFrame]:
+    """``value, cnt, bucket`` and the per-bucket ``bucket, bucket_cnt, bucket_start``.
 
-
-def _value_counts(df: DataFrame, col: str) -> DataFrame:
-    return _materialize(df.where(F.col(col).isNotNull())
-                        .groupBy(F.col(col).alias("value"))
-                        .agg(F.count(F.lit(1)).alias("cnt")))
-
-
-def _bucketed(vc: DataFrame, nb: int) -> tuple[DataFrame, DataFrame]:
-    """``value, cnt, bucket`` and the per-bucket ``bucket, bucket_cnt, bucket_start``."""
-    if nb > 1:
-        qs = [i / nb for i in range(1, nb)]
-        cuts = vc.agg(F.percentile_approx("value", qs, 10000).alias("cuts"))
-        vb = (vc.crossJoin(F.broadcast(cuts))
-              .withColumn("bucket", F.size(F.filter("cuts", lambda c: c <= F.col("value"))))
-              .drop("cuts"))
-    else:
-        vb = vc.withColumn("bucket", F.lit(0))
+    Buckets are the partitions of a range partitioning of the distinct values.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+    vb = storage.written_once(counts.repartitionByRange(nb, "value").withColumn(
+        "bucket", F.spark_partition_id()), "value-counts")
     per_bucket = vb.groupBy("bucket").agg(F.sum("cnt").alias("bucket_cnt"))
     # One row per bucket, read several times: kept in memory (recomputed from the
     # checkpointed value counts if an executor is lost).
@@ -87,32 +73,24 @@ def value_starts(df: DataFrame, col: str, buckets: int | None = None) -> DataFra
     The distinct-value table and the result are each written once (checkpointed): the
     column is scanned and shuffled a single time however often the result is used.
     """
-    vb, offsets = _bucketed(_value_counts(df, col), _buckets(df, buckets))
-    return _materialize(_starts(vb, offsets))
+    vb, offsets = _bucketed(df, col, _buckets(df, buckets))
+    return storage.written_once(_starts(vb, offsets), "value-starts")
 
 
 def row_index(df: DataFrame, col: str, index_col: str = "row_index",
-              buckets: int | None = None, chunk: int = 1_000_000) -> DataFrame:
+              buckets: int | None = None, chunk: int = 1000) -> DataFrame:
     """``row_index, <col>``: the non-null values of ``col`` in ascending order, numbered from 0.
 
-    Equal values take consecutive indexes. A value repeated more than ``chunk`` times has
-    its run of indexes cut into chunks that are spread over tasks before expansion.
+    Equal values take consecutive indexes. Every value's run of indexes is cut into pieces of
+    at most ``chunk``, and the pieces are spread over tasks before they are expanded.
     """
     starts = value_starts(df, col, buckets)
     out_type = df.schema[col].dataType
-    small = starts.where(F.col("cnt") <= chunk).select(
-        "value", F.col("start").alias("lo"), (F.col("start") + F.col("cnt")).alias("hi"))
-    large = (starts.where(F.col("cnt") > chunk)
-             .select("value", "start", "cnt",
-                     F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                          ((F.col("cnt") - 1) / F.lit(chunk)).cast("bigint")))
-                     .alias("piece"))
-             .select("value",
-                     (F.col("start") + F.col("piece") * chunk).alias("lo"),
-                     F.least(F.col("start") + F.col("cnt"),
-                             F.col("start") + (F.col("piece") + 1) * chunk).alias("hi"))
-             .repartition(_buckets(df, buckets), "lo"))
-    return small.unionByName(large).select(
+    piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("cnt") - 1) / chunk)))
+    pieces = starts.select("value", "start", "cnt", piece.alias("piece")).select(
+        "value", (F.col("start") + F.col("piece") * chunk).alias("lo"),
+        (F.col("start") + F.least("cnt", (F.col("piece") + 1) * chunk)).alias("hi"))
+    return pieces.repartition(_buckets(df, buckets), "lo").select(
         F.explode(F.sequence("lo", F.col("hi") - 1)).alias(index_col),
         F.col("value").cast(out_type).alias(col))
 
@@ -125,7 +103,7 @@ def middle_rows(df: DataFrame, col: str, index_col: str = "row_index",
     (one row per bucket) locate the one or two buckets holding the middle indexes, and only
     those buckets' distinct values are ordered.
     """
-    vb, offsets = _bucketed(_value_counts(df, col), _buckets(df, buckets))
+    vb, offsets = _bucketed(df, col, _buckets(df, buckets))
     n = offsets.agg(F.coalesce(F.sum("bucket_cnt"), F.lit(0)).alias("n"))
     mids = n.where(F.col("n") > 0).select(F.explode(F.array_distinct(F.array(
         F.floor((F.col("n") - 1) / 2), F.ceil((F.col("n") - 1) / 2)))).alias("idx"))

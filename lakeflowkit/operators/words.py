@@ -9,21 +9,14 @@ aggregate per task, not one overloaded reducer.
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflowkit.functions.text import contains_literal, is_empty_line, token_count, tokens
 
 
-# Functions below run inside executor tasks; ship them by value so executors need
-# no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def tokenize(lines: DataFrame, col: str = "value", keep: Iterable[str] = (),
              pos_col: str | None = None) -> DataFrame:
@@ -126,57 +119,33 @@ def approx_distinct_words(lines: DataFrame, col: str = "value",
 
     ``lg_config_k=14`` gives 2^14 buckets, a relative standard error near 0.8%, so the
     estimate stays well inside 5% of the exact count. Sketches are one binary buffer per
-    task, merged map-side; they can also be kept and unioned later (``hll_union_agg``).
+    task, merged map-side; they can also be kept and unioned later (``hll_union_agg``). A sketch
+    passes over empty text, so every token gets a character in front.
     """
-    sketch = tokenize(lines, col).agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
+    sketch = tokenize(lines, col).agg(F.hll_sketch_agg(F.concat(F.lit("="), "word"), lg_config_k).alias("s"))
     return sketch.select(F.coalesce(F.hll_sketch_estimate("s"), F.lit(0)).cast("bigint")
                          .alias("approx_distinct"))
 
 
-def _frequent_summary(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Every kept counter is a lower bound of the word's count in the partition, short by at
-    most ``N_p / (k + 1)`` where ``N_p`` is the partition's token count.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf["word"].value_counts(dropna=False)
-            summary = counts if summary.empty else summary.add(counts, fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if not summary.empty:
-            yield pd.DataFrame({"word": summary.index.astype(object),
-                                "c": summary.values.astype("int64")})
-
-    return run
-
-
 def heavy_hitters(lines: DataFrame, phi: float = 0.001, eps: float = 0.0001,
                   col: str = "value") -> DataFrame:
     """``word, n_est`` for every word with ``n >= phi * N``; ``N`` is the total token count.
 
-    Pass 1 keeps a Misra-Gries summary of ``ceil(1/eps)`` counters per partition and sums
-    the summaries per word; the sums undercount by at most ``eps * N``, so every word with
-    ``n >= phi * N`` survives the candidate cut ``(phi - eps) * N``. Candidates number at most
-    ``1 / (phi - eps)``, a bound independent of the data, so they are broadcast. Pass 2
-    counts the candidates exactly; ``n_est`` is that exact count.
+    Pass 1 keeps a frequent-items sketch that is off by less than ``eps * N``, so every word
+    with ``n >= phi * N`` is among its ``1 / (phi - eps)`` greatest, a number independent of
+    the data; these candidates are broadcast. Pass 2 counts them exactly; ``n_est`` is that
+    exact count.
     """
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
-    k = math.ceil(1.0 / eps)
+    tracked = 1 << math.ceil(math.log2(3.5 / eps))
+    if tracked > 1_000_000:
+        raise ValueError("eps is too small for a frequent-items sketch")
     words = tokenize(lines, col)
     total = lines.agg(F.coalesce(F.sum(token_count(col)), F.lit(0)).alias("N"))
-    summaries = words.mapInPandas(_frequent_summary(k), "word string, c long")
-    candidates = (summaries.groupBy("word").agg(F.sum("c").alias("lower"))
-                  .crossJoin(F.broadcast(total))
-                  .where(F.col("lower") >= F.lit(phi - eps) * F.col("N"))
-                  .select("word"))
+    top = math.ceil(1 / (phi - eps))
+    candidates = words.agg(F.expr(f"approx_top_k(word, {top}, {tracked})").alias("top")).select(
+        F.explode("top.item").alias("word"))
     exact = (words.join(F.broadcast(candidates), "word", "left_semi")
              .groupBy("word").agg(F.count(F.lit(1)).alias("n_est")))
     return (exact.crossJoin(F.broadcast(total))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from lakeflowkit.functions import api as fa
 from lakeflowkit.functions.api_schema import DECLARED, NESTED_PRESET
 from lakeflowkit.operators import api as ops
-from lakeflowkit.operators.fetch import fetch_urls
+from lakeflowkit.operators.fetch import Transport, fetch_urls, urllib_get
 from lakeflowkit.operators import order_stats
 from lakeflowkit.sources import catalog, storage
 from lakeflowkit.sources.tables import read_table
@@ -55,8 +55,7 @@ def checked_responses(responses: DataFrame, schema: StructType = DECLARED,
     """Distinct responses with every 2xx body parsed and classified, written once."""
     checked = ops.check_bodies(ops.distinct_responses(responses), schema)
     if checkpoint:
-        storage.ensure_checkpoint_dir(checked.sparkSession)
-        checked = checked.checkpoint(eager=True)
+        checked = storage.written_once(checked, "checked-responses")
     return checked
 
 
@@ -89,6 +88,18 @@ def load_api(spark: SparkSession, requests: DataFrame, responses: DataFrame, dat
     return LoadResult(name, errors_name, rows, errors)
 
 
+def fetch_and_load(spark: SparkSession, requests: DataFrame, database: str, table: str = "user_data",
+                   nested: bool = False, location: str | None = None, timeout: float = 30.0,
+                   transport: Transport = urllib_get) -> LoadResult:
+    """GET every request with a URL once and load what the answers hold.
+
+    The answers are landed before anything reads them, so nothing is fetched twice; a failed
+    request becomes a row of the error table and stops no other.
+    """
+    answers = storage.written_once(fetch_urls(requests, timeout, transport=transport), "responses")
+    return load_api(spark, requests, answers, database, table, nested, location)
+
+
 # ---- queries over the api_requests / api_responses tables -------------------------------
 
 def _fresh_database(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -151,6 +162,7 @@ def api_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     db, loc = _fresh_database(spark, "people")
     res = load_api(spark, api_requests(spark, tables_dir), api_responses(spark, tables_dir),
                    db, location=loc)
+    res.preview(spark).show()
     return spark.table(res.table)
 
 

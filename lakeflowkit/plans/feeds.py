@@ -12,15 +12,16 @@ idempotent, so a stopped job is simply run again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeflowkit.functions import feeds as ff
 from lakeflowkit.operators import feeds as fo
-from lakeflowkit.operators.fetch import pull_feeds
+from lakeflowkit.operators.fetch import pull_feeds, urllib_open
 from lakeflowkit.sources import storage, zones
 from lakeflowkit.sources.line_files import read_line_files
 from lakeflowkit.sources.tables import read_table
@@ -28,7 +29,6 @@ from lakeflowkit.sources.zones import Zones
 
 STAGES = ("quarantine", "archive", "publish", "audit")
 REJECTED = [ff.COUNT_MISMATCH, ff.BAD_TRAILER]
-SPLIT_MIN_LINES = 1_000_000  # feed-hours below this are never split over several files
 
 
 class PublishFailed(RuntimeError):
@@ -71,16 +71,18 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
     refuses writes does not stop the archive: the accepted runs are audited PUBLISH_FAILED
     (code 3), the audit is written, and then :class:`PublishFailed` is raised.
 
-    For incremental use (one call per arriving batch of runs), ``published_before`` holds
-    the feed-hours already in the lake (``feed, datadt, batch_ts, run_id``): a feed-hour is
-    rewritten only when this batch has a later run for it, so a late run never replaces a
-    newer one. With ``batch_id`` the audit rows and the published feed-hours of the call are
-    written to ``batch_id=<id>`` partitions, replaced if the same batch is run again.
+    Every call records the feed-hours it published in the zones' registry. A feed-hour is
+    rewritten only by the run it holds or a later one, so an older run never replaces a newer
+    one, whichever call brings it. ``published_before`` replaces what the registry says
+    (``feed, datadt, batch_ts, run_id``). With ``batch_id`` the audit rows and the published
+    feed-hours of the call are written to ``batch_id=<id>`` partitions, replaced if the same
+    batch is run again.
     """
     v = compute_verdicts(runs, lines)
     choice = fo.publish_choice(v)
-    if published_before is not None:
-        choice = fo.newer_than(choice, published_before)
+    if published_before is None:
+        published_before = zones.read_registry(spark, zone.registry)
+    choice = storage.written_once(fo.not_older_than(choice, published_before), "feed-hours")
 
     def quarantine():
         rejected = fo.runs_with(v, REJECTED)
@@ -92,8 +94,7 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
 
     def publish():
         zones.write_lake(fo.lines_of(lines, choice.select(
-            "run_id", "feed", "datadt", "last_line_no"), drop_last=True), zone.lake,
-            split_large_keys=_has_large_feed_hour(choice))
+            "run_id", "feed", "datadt", "last_line_no"), drop_last=True), zone.lake)
         return zones.mark_ready(spark, zone.lake, choice)
 
     # The zone writes depend only on the checkpointed verdicts, so they run as concurrent
@@ -111,9 +112,8 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
         failure = futures["publish"].exception()
         if failure is None:
             hours = futures["publish"].result()
-            if batch_id is not None:
-                zones.write_batch(choice.select("feed", "datadt", "batch_ts", "run_id",
-                                                "rows_published"), zone.registry, batch_id)
+            zones.write_batch(choice.select("feed", "datadt", "batch_ts", "run_id", "rows_published"),
+                              zone.registry, zones.new_batch_id() if batch_id is None else batch_id)
     audit = fo.audit_rows(v)
     if failure is not None:
         accepted_now = F.col("status") == ff.ACCEPTED
@@ -136,14 +136,6 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
     return IngestResult(v, choice, audit, hours)
 
 
-def _has_large_feed_hour(choice: DataFrame) -> bool:
-    """Whether some feed-hour to publish holds more lines than one writing task's fair share
-    (one row per feed-hour is read, from the checkpointed verdicts)."""
-    parts = int(choice.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    top, total = choice.agg(F.max("rows_published"), F.sum("rows_published")).first()
-    return bool(top) and top > max(SPLIT_MIN_LINES, total / max(parts, 1))
-
-
 def stage_feeds(spark: SparkSession, landing: str, runs: DataFrame) -> DataFrame:
     """Read every landed file below ``landing`` (``run_id=<id>/`` folders) with its feed, run,
     batch hour, line position and value, bytes intact; files may span several splits."""
@@ -153,6 +145,23 @@ def stage_feeds(spark: SparkSession, landing: str, runs: DataFrame) -> DataFrame
         "run_id", "feed", "datadt", "line_no", "value", "terminated")
 
 
+def pull_and_ingest(spark: SparkSession, runs: DataFrame, landing: str, zone: Zones,
+                    timeout: float = 60.0, opener: Callable = urllib_open) -> DataFrame:
+    """Pull the file of every run into ``landing``, a new folder, and ingest what landed.
+
+    Each run is judged by the outcome of its own pull; a transfer that broke off counts as no
+    answer. Returns the audit rows with ``bytes_landed``, null for a failed pull.
+    """
+    pulls = storage.written_once(pull_feeds(runs, storage.arrow_uri(landing), timeout, opener=opener), "pulls")
+    outcome = pulls.select("run_id", F.col("n_bytes").alias("bytes_landed"),
+                           F.when(F.col("landed_path").isNotNull() | ~ff.fetch_ok("fetch_status"),
+                                  F.col("fetch_status")).alias("fetch_status"))
+    pulled = runs.select("run_id", "feed", "source_url", "batch_ts").join(outcome, "run_id")
+    lines = read_line_files(spark, landing, "run_id bigint").select("run_id", "line_no", "value", "terminated")
+    ingest_feeds(spark, pulled, lines, zone)
+    return zones.read_audit(spark, zone.audit).join(outcome.select("run_id", "bytes_landed"), "run_id")
+
+
 # ---- queries over the feed_runs / feed_lines tables -------------------------------------
 
 def _work(spark: SparkSession, label: str) -> Zones:
@@ -223,13 +232,18 @@ def published_feed_hours(spark: SparkSession, lake: str, published: DataFrame) -
             .agg(F.count(F.lit(1)).alias("n")))
     return published.join(back, ["feed", "datadt"], "left").select(
         "feed", "datadt", "run_id",
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("lines_published"))
+        F.when(F.col("rows_published") > 0, F.coalesce("n", F.lit(0))).otherwise(0)
+        .cast("bigint").alias("lines_published"))
 
 
 def lake_lines(spark: SparkSession, lake: str, published: DataFrame) -> DataFrame:
-    """``feed, datadt, run_id, line_no, value`` for every line in the lake."""
-    return zones.read_lake(spark, lake).join(
-        published.select("feed", "datadt", "run_id"), ["feed", "datadt"]).select(
+    """``feed, datadt, run_id, line_no, value`` for every line in the lake.
+
+    A run that published nothing but its trailer has no lines, although the folder of its
+    feed-hour may still hold those of the run before it.
+    """
+    held = published.where("rows_published > 0").select("feed", "datadt", "run_id")
+    return zones.read_lake(spark, lake).join(held, ["feed", "datadt"]).select(
         "feed", "datadt", "run_id", F.col("line_no").cast("int"), "value")
 
 
@@ -260,6 +274,17 @@ def feed_status_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         n(ff.FETCH_FAILED).alias("fetch_failed"), n(ff.NO_DATA).alias("no_data"))
 
 
+def feed_rerun_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted run of each feed-hour in batch order, with the one the lake holds."""
+    v = compute_verdicts(feed_runs(spark, tables_dir), feed_lines(spark, tables_dir), False)
+    hour = Window.partitionBy("feed", "datadt")
+    return v.where(F.col("status") == ff.ACCEPTED).select(
+        "feed", "datadt", "run_id", "batch_ts",
+        F.row_number().over(hour.orderBy("batch_ts", "run_id")).alias("position"),
+        (F.row_number().over(hour.orderBy(F.desc("batch_ts"), F.desc("run_id"))) == 1)
+        .alias("in_lake"))
+
+
 def feed_hour_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch hour: runs, feeds scheduled, feeds with an accepted run, and whether every
     scheduled feed made it to the lake (the hour's partition is complete)."""

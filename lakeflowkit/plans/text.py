@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeflowkit.operators import words
 from lakeflowkit.sources.line_files import read_line_files
@@ -60,13 +61,12 @@ def word_count(lines: DataFrame) -> WordCountResult:
 
 def word_count_files(spark: SparkSession, root: str) -> WordCountResult:
     """The word-count job: scan text files line by line, count tokens, report the total."""
-    lines = spark.read.option("lineSep", "\n").text(root)
-    return word_count(lines)
+    return word_count(read_line_files(spark, root, StructType()).select("value"))
 
 
 def word_search_files(spark: SparkSession, root: str, term: str = DEFAULT_TERM) -> DataFrame:
     """The word-search job: lines of the text files that contain ``term``, and whether any do."""
-    lines = spark.read.option("lineSep", "\n").text(root)
+    lines = read_line_files(spark, root, StructType()).select("value")
     return words.search_summary(lines, term)
 
 

@@ -7,6 +7,8 @@ order before the insert, never matched by position.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,8 @@ def upsert_latest(spark: SparkSession, name: str, incoming: DataFrame, key: str,
 
     Parquet tables cannot be updated in place, so the merged table is written as a new
     version (a folder below ``location_root``) and the catalog entry is pointed at it; the
-    previous version stays readable until then. Merging the same input twice is a no-op.
+    previous version stays readable until then. A merge that stopped before that left an unused
+    folder and is simply run again. Merging the same input twice is a no-op.
     """
     cols = incoming.columns
     exists = spark.catalog.tableExists(name)
@@ -74,12 +77,7 @@ def upsert_latest(spark: SparkSession, name: str, incoming: DataFrame, key: str,
                .groupBy(key)
                .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("w"))
                .select("w.*"))
-    version = 0
-    if exists:
-        loc = spark.sql(f"DESCRIBE TABLE EXTENDED {_q(name)}").where(
-            F.col("col_name") == "Location").select("data_type").first()[0]
-        version = int(loc.rstrip("/").rsplit("v=", 1)[-1]) + 1 if "v=" in loc else 1
-    path = f"{location_root.rstrip('/')}/v={version}"
+    path = f"{location_root.rstrip('/')}/version-{uuid.uuid4().hex}"
     winners.write.mode("errorifexists").parquet(path)
     if exists:
         spark.sql(f"ALTER TABLE {_q(name)} SET LOCATION '{path}'")

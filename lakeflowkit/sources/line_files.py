@@ -8,9 +8,9 @@ Reading: Spark's text scan has no row index, and a large file is read as several
 possibly by several tasks. Each row is tagged with its file, its split's start offset and a
 ``monotonically_increasing_id``, which is consecutive within a split. One small table with a
 row per split gives each split's line offset within its file (the running count of earlier
-splits), so ``line_no = split offset + (id - first id of the split) + 1``. That table has one
-row per input split (the list the driver already holds to plan the scan) and is broadcast,
-so the lines themselves are never shuffled; the text is scanned twice instead.
+splits), so ``line_no = split offset + (id - first id of the split) + 1``. That table is small,
+so Spark normally broadcasts it and the lines stay where they were read; the text is scanned
+twice instead.
 
 Exact bytes: the scan splits on ``\\n`` only, so a trailing CR stays in the value, but it drops
 a UTF-8 byte-order mark at the start of a file. For uncompressed files the reader compares
@@ -26,7 +26,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from lakeflowkit.sources import storage
 
@@ -76,22 +76,8 @@ def write_line_files(lines: DataFrame, root: str, key: str | list[str],
     w.option("lineSep", "\n").text(root)
 
 
-MAX_BROADCAST_SPLITS = 2_000_000  # about 64 bytes each once broadcast
-
-
-def estimated_splits(df: DataFrame) -> int:
-    """Upper estimate of the input splits of a file scan: one per file plus one per
-    ``spark.sql.files.maxPartitionBytes`` of data. Read from the scan's file index."""
-    files = len(df._jdf.inputFiles())
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    per_split = int(df.sparkSession._jsparkSession.sessionState().conf()
-                    .filesMaxPartitionBytes())
-    return files + size // max(per_split, 1)
-
-
 def read_line_files(spark: SparkSession, root: str, partition_schema: StructType | str,
                     exact_bytes: bool = True,
-                    max_broadcast_splits: int = MAX_BROADCAST_SPLITS,
                     position_within: str = "file") -> DataFrame:
     """Read every text file below ``root`` with its position: partition columns, ``file``,
     ``line_no`` (1-based within the file), ``value`` and ``terminated``.
@@ -105,6 +91,11 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
     """
     if isinstance(partition_schema, str):
         partition_schema = StructType.fromDDL(partition_schema)
+    names = storage.list_names(spark, root) if partition_schema.fields else []
+    if partition_schema.fields and not any("=" in n for n in names):  # nothing was ever written
+        return spark.createDataFrame([], StructType([
+            *partition_schema.fields, StructField("file", StringType()), StructField("line_no", IntegerType()),
+            StructField("value", StringType()), StructField("terminated", BooleanType())]))
     schema = StructType([StructField("value", StringType()), *partition_schema.fields])
     raw = (spark.read.schema(schema).option("lineSep", "\n")
            .option("basePath", root).text(root)
@@ -146,11 +137,6 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
         splits = splits.join(marks, "path", "left").select(
             "fkey", "block", "rid0", "offset", "file_offset", "file_lines", "bom",
             F.lit(None).cast("boolean").alias("last_terminated"))
-    # One row per input split: the same list the driver already holds to plan the scan,
-    # with fixed-width keys, so broadcasting it keeps every line where it was read. Beyond
-    # the bound the planner joins it like any other table.
-    if estimated_splits(raw) <= max_broadcast_splits:
-        splits = F.broadcast(splits)
     out = (raw.join(splits, ["fkey", "block"])
            .withColumn("in_split", F.col("rid") - F.col("rid0"))
            .withColumn("line_no", (F.col("offset") + F.col("in_split") + 1).cast("int"))

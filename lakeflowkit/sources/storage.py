@@ -7,9 +7,10 @@ laptop and on a cluster. Metadata calls (exists, mkdirs, touch) go through the J
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -18,9 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder on shared storage where jobs keep intermediate tables and checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). A session that names none gets a folder below its table
-    warehouse (``spark.sql.warehouse.dir``), the storage it already uses for tables; a job
-    never invents a machine-local folder.
+    checkpoint directory). A local session that names none gets a folder below its table
+    warehouse; on a cluster, where that may be a machine's own disk, this is an error.
     """
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if not d:
@@ -28,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
             d = spark.sparkContext.getCheckpointDir()
         except Exception:
             d = None
+    if not d and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
     if not d:
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return d.rstrip("/")
@@ -47,6 +49,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/lakeflowkit/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back, so that the steps
+    that use it neither repeat its work nor read columns they do not need."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -41,18 +41,14 @@ class StreamLoad:
 def start_api_load(spark: SparkSession, requests: DataFrame, source: str, database: str,
                    location: str, checkpoint: str, table: str = "user_data",
                    nested: bool = False, available_now: bool = True,
-                   processing_time: str | None = None,
-                   dedupe_horizon: str | None = None) -> StreamLoad:
+                   processing_time: str | None = None) -> StreamLoad:
     """Start the rows and the errors streams for responses landing below ``source``.
 
     ``requests`` (``request_id, url``) is read as a table: blank-URL errors are written for
     it once per start (replacing the previous ones), and the URLs of failed responses are
     looked up in it.
 
-    By default every response key ever seen is remembered (exact, state grows with the
-    responses). ``dedupe_horizon`` (e.g. ``"2 days"``) bounds the state instead: copies are
-    recognised while they land within that time of each other by ``received_at``, and rows
-    landing later than the horizon behind the newest one are dropped as late.
+    Every response key ever seen is remembered, so a copy is recognised however late it lands.
     """
     catalog.ensure_database(spark, database, location)
     rows_path = f"{location}/{table}"
@@ -63,11 +59,7 @@ def start_api_load(spark: SparkSession, requests: DataFrame, source: str, databa
     ops.blank_url_errors(requests).write.mode("overwrite").parquet(blank_path)
 
     responses = spark.readStream.schema(RESPONSE_SCHEMA).parquet(source)
-    if dedupe_horizon:
-        once = (responses.withWatermark("received_at", dedupe_horizon)
-                .dropDuplicatesWithinWatermark(ops.KEYS))
-    else:
-        once = ops.distinct_responses(responses)
+    once = ops.distinct_responses(responses)
     checked = ops.check_bodies(once, NESTED_PRESET if nested else DECLARED)
     rows = user_rows(checked, nested=nested)
     errors = ops.response_errors(requests, once).unionByName(

@@ -46,12 +46,8 @@ def start_line_landing(spark: SparkSession, source: str, landed: str, checkpoint
     return _trigger(w, available_now, processing_time).start()
 
 
-def _published_before(spark: SparkSession, registry: str, batch_id: int) -> DataFrame | None:
-    if not storage.path_exists(spark, registry):
-        return None
-    reg = spark.read.parquet(registry)
-    return reg.where(F.col("batch_id") < batch_id).select("feed", "datadt", "batch_ts",
-                                                          "run_id")
+def _published_before(spark: SparkSession, registry: str, batch_id: int) -> DataFrame:
+    return zones.read_registry(spark, registry).where(F.col("batch_id") < batch_id)
 
 
 def start_feed_ingest(spark: SparkSession, runs_source: str, landed: str, zone: Zones,

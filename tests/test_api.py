@@ -268,20 +268,16 @@ def test_stream_load_errors_once_per_failed_response(spark, scratch):
     assert spark.table(load.table).count() == 1
 
 
-def test_stream_load_with_bounded_dedupe(spark, scratch):
-    from lakeflowkit.streaming import api as api_stream
-
-    reqs = spark.createDataFrame([(1, "http://a.invalid/")], "request_id bigint, url string")
-    at = "2024-01-01 00:00:00"
-    rows = [(1, 1, None, None, 200, _body([_person()]), None)] * 2  # one response, twice
-    df = (spark.createDataFrame(rows, api_stream.RESPONSE_SCHEMA)
-          .withColumn("received_at", F.lit(at).cast("timestamp")))
-    df.write.parquet(f"{scratch}/src/c0")
-    load = api_stream.start_api_load(spark, reqs, f"{scratch}/src/*", "t_stream_bounded",
-                                     f"{scratch}/tables", f"{scratch}/ckpt",
-                                     dedupe_horizon="1 hour")
-    load.await_all()
-    assert spark.table(load.table).count() == 1
+def test_only_one_whole_json_object_is_a_body(spark):
+    # Made-up bodies, most of them broken on purpose.
+    good = '{"results": []}'
+    bodies = [good, "{'results': []}", good + " trailing", good + "} text", good + "] text", good + ", 1",
+              good + ',"seal":"x"} text', good + good, " " + good + "\n", "[" + good + "]", ""]
+    df = spark.createDataFrame([(i, 1, None, 200, b) for i, b in enumerate(bodies)],
+                               "request_id long, attempt int, fetched_at timestamp, status int, body string")
+    kinds = {r.request_id: r.kind for r in ops.check_bodies(df).collect()}
+    assert {i for i, k in kinds.items() if k is None} == {0, 8}
+    assert {k for i, k in kinds.items() if i not in (0, 8)} == {"INVALID_JSON"}
 
 
 def test_blank_matches_python_whitespace_for_every_bmp_character(spark):

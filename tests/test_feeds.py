@@ -210,3 +210,44 @@ def test_pull_stage_ingest_end_to_end(spark, scratch):
     lake = zones.read_lake(spark, f"{scratch}/zones/lake")
     assert [r.value for r in lake.where("feed = 'b'").orderBy("line_no").collect()] == \
         ["id", "1", "2"]
+
+
+def _held(spark, zone):
+    """The lake's lines by feed-hour, as the registry says they count."""
+    held = zones.feed_hours_held(zones.read_registry(spark, zone.registry))
+    out = {(r.feed, r.run_id): [] for r in held.collect()}
+    for r in feeds.lake_lines(spark, zone.lake, held).orderBy("line_no").collect():
+        out[r.feed, r.run_id].append(r.value)
+    return out
+
+
+def _runs(spark, *rows):
+    return spark.createDataFrame([(i, f, URL, at, 200) for i, f, at in rows],
+                                 "run_id bigint, feed string, source_url string, batch_ts timestamp, fetch_status int")
+
+
+def _lines(spark, *files):
+    return spark.createDataFrame([x for f in files for x in f],
+                                 "run_id bigint, line_no int, value string, terminated boolean")
+
+
+def test_repeated_calls_keep_the_latest_run_of_a_feed_hour(spark, scratch):
+    # Made-up runs of two feeds; each call brings other runs of the same hour.
+    zone = Zones.under(scratch)
+    feeds.ingest_feeds(spark, _runs(spark, (1, "a", H0_LATER), (2, "b", H0)),
+                       _lines(spark, _file(1, ["x", "T|2"]), _file(2, ["y", "T|2"])), zone)
+    assert _held(spark, zone) == {("a", 1): ["x"], ("b", 2): ["y"]}
+    feeds.ingest_feeds(spark, _runs(spark, (3, "a", H0), (4, "b", H0_LATER)),
+                       _lines(spark, _file(3, ["old", "T|2"]), _file(4, ["T|1"])), zone)
+    assert _held(spark, zone) == {("a", 1): ["x"], ("b", 4): []}
+
+
+def test_zones_without_runs_read_as_empty(spark, scratch):
+    zone = Zones.under(scratch)
+    res = feeds.ingest_feeds(spark, _runs(spark, (1, "a", H0)), _lines(spark, _file(1, ["x", "T|9"])), zone)
+    assert res.hours == [] and _held(spark, zone) == {}
+    assert zones.read_archive(spark, zone.archive).count() == 0
+    assert zones.read_lake(spark, zone.lake).count() == 0
+    assert zones.read_quarantine(spark, zone.quarantine).count() == 2
+    feeds.ingest_feeds(spark, _runs(spark, (2, "a", H0)), _lines(spark, _file(2, ["x", "T|2"])), zone, batch_id=0)
+    assert _held(spark, zone) == {("a", 2): ["x"]}

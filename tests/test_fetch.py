@@ -47,7 +47,7 @@ def test_pull_lands_whole_objects(spark, scratch):
     out = {r.run_id: r for r in pull_feeds(manifest, arrow_uri(scratch), 1.0, 2,
                                            opener=opener).collect()}
     assert out[1].n_bytes == 10 and out[1].fetch_status == 200
-    assert open(os.path.join(scratch, "run_id=1", "good.csv"), "rb").read() == b"h\n1\nTRL|3\n"
+    assert open(os.path.join(scratch, "run_id=1", "feed"), "rb").read() == b"h\n1\nTRL|3\n"
     assert out[2].landed_path is None and out[2].fetch_status == 404
     assert out[3].error == "no source url"
 

@@ -55,11 +55,9 @@ def test_write_then_read_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
-def test_split_table_joins_without_broadcast_beyond_bound(spark, scratch):
-    # A made-up three-line file.
-    _write(f"{scratch}/k=a/x.txt", b"one\ntwo\nthree\n")
-    df = read_line_files(spark, scratch, "k string", max_broadcast_splits=0)
-    assert [r.value for r in df.orderBy("line_no").collect()] == ["one", "two", "three"]
+def test_a_folder_without_any_file_has_no_lines(spark, scratch):
+    df = read_line_files(spark, f"{scratch}/nothing", "k string")
+    assert df.columns == ["k", "file", "line_no", "value", "terminated"] and df.count() == 0
 
 
 def test_large_key_split_over_part_files(spark, scratch):

@@ -1,5 +1,7 @@
 """Where jobs keep their files."""
 
+import pytest
+
 from lakeflowkit.sources import storage
 
 
@@ -12,8 +14,8 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self, d):
-        self.d = d
+    def __init__(self, d, master):
+        self.d, self.master = d, master
 
     def getCheckpointDir(self):
         return self.d
@@ -22,9 +24,9 @@ class _Context:
 class _Session:
     """A stand-in with only the settings that are read."""
 
-    def __init__(self, conf, context_dir=None):
+    def __init__(self, conf, context_dir=None, master="local[2]"):
         self.conf = _Conf(conf)
-        self.sparkContext = _Context(context_dir)
+        self.sparkContext = _Context(context_dir, master)
 
 
 def test_checkpoint_setting_wins():
@@ -41,6 +43,8 @@ def test_context_checkpoint_dir_next():
 def test_warehouse_when_nothing_is_set():
     s = _Session({"spark.sql.warehouse.dir": "s3a://bucket/warehouse/"})
     assert storage.shared_dir(s) == "s3a://bucket/warehouse/_checkpoints"
+    with pytest.raises(ValueError):
+        storage.shared_dir(_Session({}, master="yarn"))
 
 
 def test_arrow_uris():

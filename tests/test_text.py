@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeflowkit.operators import words
+from lakeflowkit.plans import text
 
 # Made-up lines: repeated term, double space, empty line, tab inside a token.
 LINES = ["select a select", "SELECT  b ", "", "preselected\tc"]
@@ -65,16 +66,7 @@ def test_heavy_hitters_against_exact_counts(spark):
             assert n <= got[w] <= n + eps * total
 
 
-def test_heavy_hitters_summary_is_bounded(spark):
-    # Made-up all-distinct tokens overflow a tiny summary; survivors stay lower bounds.
-    df = _lines(spark, [" ".join(f"t{i}_{j}" for j in range(50)) for i in range(40)])
-    toks = words.tokenize(df)
-    summary = toks.mapInPandas(words._frequent_summary(10), "word string, c long")
-    assert summary.count() <= 10 * toks.rdd.getNumPartitions()
-
-
 def test_distinct_estimate_within_five_percent(spark, sf001):
-    from lakeflowkit.plans import text
 
     est = text.distinct_words_approx(spark, sf001).first().approx_distinct
     exact = text.text_word_counts(spark, sf001).count()
@@ -89,7 +81,6 @@ def test_file_summary_counts_blank_lines(spark):
 
 
 def test_word_count_job_reports_total(spark, scratch):
-    from lakeflowkit.plans import text
 
     with open(f"{scratch}/a.txt", "w") as f:
         f.write("a b\n\nb  c\n")  # made-up file: a blank line and a double space
@@ -110,3 +101,16 @@ def test_counts_sum_to_total(spark, values):
         for t in v.split(" "):
             expected[t] = expected.get(t, 0) + 1
     assert counts == expected
+
+
+def test_few_distinct_words_are_counted_with_the_empty_one(spark):
+    for values, expected in (([""], 1), ([" a"], 2), ([], 0)):
+        df = spark.createDataFrame([(v,) for v in values], "value string")
+        assert words.approx_distinct_words(df).first()[0] == expected
+
+
+def test_word_count_keeps_a_byte_order_mark(spark, scratch):
+    with open(f"{scratch}/a.txt", "wb") as f:  # a made-up file
+        f.write(b"\xef\xbb\xbfone two\ntwo\n")
+    counts = {r.word: r.n for r in text.word_count_files(spark, scratch).counts.collect()}
+    assert counts == {"﻿one": 1, "two": 2}
