@@ -82,12 +82,11 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs of distinct fingerprints within ``max_bits`` bits, found at least once each."""
-    segments = max_bits // 2 + 1
+    segments = max(2, max_bits // 2 + 1)
     edges = [64 * k // segments for k in range(segments + 1)]
     parts = F.array(*(F.struct(F.lit(k).alias("segment"),
                                F.shiftrightunsigned("print", a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("value"))
-                      for k, (a, b) in enumerate(zip(edges, edges[1:])))) if segments > 1 else \
-        F.array(F.struct(F.lit(0).alias("segment"), F.col("print").alias("value")))
+                      for k, (a, b) in enumerate(zip(edges, edges[1:]))))
     table = prints.select("print", F.inline(parts))
     bits = F.array(*(F.lit(0), *(F.lit(1 << k) for k in range(-(-64 // segments)))))
     probes = table.select(F.col("print").alias("other"), "segment", "value", F.explode(bits).alias("bit"))
