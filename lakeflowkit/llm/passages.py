@@ -64,13 +64,21 @@ def _first_of_each(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.n
     return order, first, docs[np.flatnonzero(first)][np.cumsum(first) - 1]
 
 
-def _pairs(docs: np.ndarray, earlier: np.ndarray) -> pa.RecordBatch | None:
-    both = pd.DataFrame({"doc": docs, "earlier": earlier}).drop_duplicates()
-    return pa.RecordBatch.from_pandas(both, _PAIR, preserve_index=False) if len(both) else None
+def _packed(rows: list[tuple[int, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(rows), 2000):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 2000]), _PACKED)], schema=_PACKED)
+
+
+def _pack_pairs(docs: np.ndarray, earlier: np.ndarray, buckets: int) -> list[tuple[int, bytes, bytes]]:
+    """Distinct pairs of a document and an earlier one, by document, in buckets below 0."""
+    pairs = pd.DataFrame({"d": docs, "e": earlier}).drop_duplicates()
+    pairs["bucket"] = -1 - pairs["d"] % buckets
+    return [(int(k), _planes(x["e"].to_numpy(), 8), _planes(x["d"].to_numpy(), 8)) for k, x in pairs.groupby("bucket")]
 
 
 def _pack_windows(window: int, buckets: int) -> Callable:
-    """Documents to rows of window hashes by bucket; bucket -1 has pairs found on the way."""
+    """Documents to rows of window hashes by bucket, and pairs found on the way."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -80,7 +88,7 @@ def _pack_windows(window: int, buckets: int) -> Callable:
             seen, who = hashes[again], docs[again]
             order, first, earlier = _first_of_each(seen, who)
             rest = ~first
-            found = pd.DataFrame({"d": who[order][rest], "e": earlier[rest]}).drop_duplicates()
+            pairs = _pack_pairs(who[order][rest], earlier[rest], buckets)
             keep = np.concatenate([np.flatnonzero(~again), np.flatnonzero(again)[order[first]]])
             hashes, docs = hashes[keep], docs[keep]
             bucket = ((hashes >> np.uint64(8 * _KEY_BYTES)) % np.uint64(buckets)).astype(np.int32)
@@ -89,12 +97,7 @@ def _pack_windows(window: int, buckets: int) -> Callable:
             edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else [0]
             rows = [(int(bucket[a]), _planes(hashes[a:b], _KEY_BYTES), _planes(np.diff(docs[a:b], prepend=0), 8))
                     for a, b in zip(edges, edges[1:])]
-            spread = found["d"].to_numpy() % buckets
-            rows += [(-1 - int(k), _planes(found["e"].to_numpy()[spread == k], 8),
-                      _planes(found["d"].to_numpy()[spread == k], 8)) for k in np.unique(spread)]
-            for at in range(0, len(rows), 2000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 2000]), _PACKED)], schema=_PACKED)
+            yield from _packed(rows + pairs)
 
         for batch in batches:
             ids, base = batch.column(0).to_numpy(zero_copy_only=False), 0
@@ -112,32 +115,43 @@ def _pack_windows(window: int, buckets: int) -> Callable:
     return pack
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by bucket to pairs of a document and an earlier one with the same window."""
-    held, bucket = [], None
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        keys = np.concatenate([_from_planes(k, _KEY_BYTES) for k, _ in held])
-        docs = np.concatenate([np.cumsum(_from_planes(d, 8).view(np.int64)) for _, d in held])
-        again = pd.Series(keys).duplicated(keep=False).to_numpy()
-        keys, docs = keys[again], docs[again]
-        order, first, earlier = _first_of_each(keys, docs)
-        if (found := _pairs(docs[order][~first], earlier[~first])) is not None:
-            yield found
-
-    for batch in batches:
-        for b, keys, docs in zip(*(c.to_pylist() for c in batch.columns)):
-            if b < 0:
-                if (found := _pairs(_from_planes(docs, 8).view(np.int64), _from_planes(keys, 8).view(np.int64))) is not None:
-                    yield found
-                continue
-            if b != bucket and held:
-                yield from flush()
-                held = []
-            bucket = b
-            held.append((keys, docs))
-    if held:
-        yield from flush()
+def _compare(buckets: int) -> Callable:
+    """Rows sorted by bucket to packed pairs of documents with the same window."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, bucket, found = [], None, []
+
+        def search() -> None:
+            keys = np.concatenate([_from_planes(k, _KEY_BYTES) for k, _ in held])
+            docs = np.concatenate([np.cumsum(_from_planes(d, 8).view(np.int64)) for _, d in held])
+            again = pd.Series(keys).duplicated(keep=False).to_numpy()
+            keys, docs = keys[again], docs[again]
+            order, first, earlier = _first_of_each(keys, docs)
+            found.append(np.column_stack([docs[order][~first], earlier[~first]]))
+
+        for batch in batches:
+            for b, keys, docs in zip(*(c.to_pylist() for c in batch.columns)):
+                if b < 0:
+                    found.append(np.column_stack([_from_planes(docs, 8), _from_planes(keys, 8)]).view(np.int64))
+                    continue
+                if b != bucket and held:
+                    search()
+                    held = []
+                bucket = b
+                held.append((keys, docs))
+        if held:
+            search()
+        if found:
+            yield from _packed(_pack_pairs(*np.concatenate(found).T, buckets))
+    return compare
+
+
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed pairs, all of a document in one task, to one row per pair."""
+    found = [np.column_stack([_from_planes(docs, 8), _from_planes(keys, 8)]).view(np.int64)
+             for batch in batches for keys, docs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+    if found:
+        pairs = pd.DataFrame(np.concatenate(found), columns=["doc", "earlier"]).drop_duplicates()
+        yield pa.RecordBatch.from_pandas(pairs, _PAIR, preserve_index=False)
 
 
 class SuffixAutomaton:
@@ -244,9 +258,10 @@ def repeated_spans(docs: DataFrame, window: int, work_dir: str) -> DataFrame:
     """
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.mapInArrow(_pack_windows(window, buckets), "bucket int, keys binary, docs binary")
-    packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare, "doc long, earlier long") \
-        .distinct().write.parquet(f"{work_dir}/pairs")
+    kind = "bucket int, keys binary, docs binary"
+    packed = docs.mapInArrow(_pack_windows(window, buckets), kind)
+    shared = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare(buckets), kind)
+    shared.repartition("bucket").mapInArrow(_distinct, "doc long, earlier long").write.parquet(f"{work_dir}/pairs")
     pairs = spark.read.parquet(f"{work_dir}/pairs")
 
     shards = max(1, pairs.select("earlier").distinct().count() // SHARD_DOCUMENTS)
