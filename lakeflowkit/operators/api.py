@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lakeflowkit.functions import api as fa
 from lakeflowkit.functions.api_schema import (CORRUPT_COLUMN, DECLARED, DECLARED_LEAVES,
@@ -45,20 +45,22 @@ def check_bodies(responses: DataFrame, schema: StructType = DECLARED) -> DataFra
     text that is not a JSON object from an object of the wrong shape.
     """
     ok = responses.where(fa.is_success("status"))
-    strict = {"allowSingleQuotes": "false"}
     # The parser stops after the first value. A seal behind the body is only reached, at its
     # place, if the body is exactly one value; it depends on the body, so no body can hold it.
     seal = F.hex(F.xxhash64("body"))
     sealed = F.concat(F.lit('{"body":'), "body", F.lit(',"seal":"'), seal, F.lit('"}'))
-    parsed = ok.select(*KEYS, "fetched_at", "status", "body",
-                       F.from_json("body", schema, strict).alias("doc"),
-                       (F.from_json(sealed, "seal string", strict)["seal"] == seal).alias("whole"))
-    fits = F.col("whole") & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_COLUMN}").isNull()
+    outer = StructType([StructField("body", StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])),
+                        StructField("seal", StringType()), StructField(CORRUPT_COLUMN, StringType())])
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    parsed = ok.select(*KEYS, "fetched_at", "status", "body", seal.alias("seal"),
+                       F.from_json(sealed, outer, options).alias("doc"))
+    whole = F.coalesce(F.col("doc.seal") == F.col("seal"), F.lit(False))
+    fits = whole & F.col("doc.body").isNotNull() & F.col(f"doc.{CORRUPT_COLUMN}").isNull()
     kind = (F.when(fits, F.lit(None).cast("string"))
-            .when(~F.coalesce("whole", F.lit(False)) | ~fa.is_json_object("body"), F.lit(fa.INVALID_JSON))
+            .when(~whole | ~fa.is_json_object("body"), F.lit(fa.INVALID_JSON))
             .otherwise(F.lit(fa.SCHEMA_MISMATCH)))
     return parsed.select(*KEYS, "fetched_at", "status", kind.alias("kind"),
-                         F.when(fits, F.col("doc").dropFields(CORRUPT_COLUMN)).alias("doc"))
+                         F.when(fits, F.col("doc.body")).alias("doc"))
 
 
 def parse_summary(checked: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def value_starts(df: DataFrame, col: str, buckets: int | None = None) -> DataFra
     column is scanned and shuffled a single time however often the result is used.
     """
     vb, offsets = _bucketed(df, col, _buckets(df, buckets))
-    return storage.written_once(_starts(vb, offsets), "value-starts")
+    storage.ensure_checkpoint_dir(df.sparkSession)
+    return _starts(vb, offsets).checkpoint(eager=True)
 
 
 def row_index(df: DataFrame, col: str, index_col: str = "row_index",
