@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from lakeflowkit.llm.words import MARKS, Words, slices
 
-MAX_ROWS = 12_000
+MAX_ROWS = 6_000
 MAX_TERMS = 2048
 FACTORS = 8
 STEM_BYTES = (4, 5, 6)
