@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from lakeflowkit.llm.token_ids import word_store
-from lakeflowkit.sources.storage import list_names, path_exists
+from lakeflowkit.sources.storage import list_names, path_exists, written_once
 
 KEYS = ("source", "lang", "tokenizer")
 ENTRY = "doc_id long, source string, lang string, tokenizer string, documents long, tokens long"
@@ -70,6 +70,7 @@ class TokenTotals:
                                & (F.coalesce("deleted", F.lit(False)) | F.col("n_tokens").isNotNull()))
         last = usable.groupBy("doc_id", "tokenizer").agg(F.max(F.struct(
             "change_no", "n_tokens", "source", "lang", F.coalesce("deleted", F.lit(False)).alias("deleted"))).alias("new"))
+        last = written_once(last, "token-changes")  # counting tokens is the costly part
         added = last.where(~F.col("new.deleted")).select(
             "doc_id", "new.source", "new.lang", "tokenizer", F.lit(1).cast("long").alias("documents"),
             F.col("new.n_tokens").cast("long").alias("tokens"))
