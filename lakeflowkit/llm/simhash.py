@@ -129,6 +129,13 @@ def connect(links: DataFrame, work_dir: str) -> DataFrame:
             return roots
 
 
+def _with_roots(prints: DataFrame, max_bits: int, work_dir: str) -> DataFrame:
+    """Add ``root``, which names the group, to rows with one distinct fingerprint each."""
+    roots = connect(_links(prints.select("print"), max_bits), work_dir)
+    return prints.join(roots, F.col("print") == F.col("node"), "left").select(
+        *prints.columns, F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, max_bits: int, shingle_words: int,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``print`` and ``component_id``, the least id that can
@@ -138,10 +145,7 @@ def near_duplicates(docs: DataFrame, max_bits: int, shingle_words: int,
     docs.select(docs[doc_id].alias("doc_id"), fingerprint(docs[text], shingle_words).alias("print")) \
         .write.parquet(f"{work_dir}/prints")
     rows = spark.read.parquet(f"{work_dir}/prints")
-    prints = rows.groupBy("print").agg(F.min("doc_id").alias("least"))
-    roots = connect(_links(prints.select("print"), max_bits), f"{work_dir}/groups")
-    placed = prints.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "least", F.coalesce("root", "print").alias("root"))
+    placed = _with_roots(rows.groupBy("print").agg(F.min("doc_id").alias("least")), max_bits, f"{work_dir}/groups")
     groups = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     return rows.join(placed.join(groups, "root").select("print", "component_id"), "print").select(
         "doc_id", "print", "component_id")
@@ -149,7 +153,18 @@ def near_duplicates(docs: DataFrame, max_bits: int, shingle_words: int,
 
 def keep_one_of_each(docs: DataFrame, max_bits: int, shingle_words: int,
                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group, with all columns."""
-    found = near_duplicates(docs, max_bits, shingle_words, doc_id, text)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first.distinct(), docs[doc_id] == F.col("kept_id"), "left_semi")
+    """Keep one row of each near-duplicate group, with all columns: that with the least id.
+
+    Of repeated rows one stays. A row without an id stays only where its group has no id at all.
+    """
+    spark = docs.sparkSession
+    work_dir = new_work_dir(spark, "simhash")
+    # The rows are written with their numbers, which would not outlast a lost task otherwise.
+    docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[doc_id].alias("id"),
+                fingerprint(docs[text], shingle_words).alias("print"),
+                F.monotonically_increasing_id().alias("number")).write.parquet(f"{work_dir}/rows")
+    rows = spark.read.parquet(f"{work_dir}/rows")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")
+    placed = _with_roots(rows.groupBy("print").agg(F.min(order).alias("least")), max_bits, f"{work_dir}/groups")
+    first = placed.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.number").alias("kept"))
+    return rows.join(first, F.col("number") == F.col("kept"), "left_semi").select("row.*")

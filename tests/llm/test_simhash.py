@@ -46,6 +46,15 @@ def test_groups_equal_a_search_over_all_pairs(spark):
     assert simhash.near_duplicates(df.limit(0), 2, 3).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_ids_and_with_repeated_rows(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in ("red", "green", "blue"))
+    rows = [(None, a), (None, a), (4, b), (4, b), (None, b), (3, c), (5, c), (None, None), (9, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash.keep_one_of_each(df, 2, 3).collect()
+    assert sorted(kept, key=str) == sorted([(None, a), (4, b), (3, c), (9, "")], key=str)
+    assert simhash.keep_one_of_each(df.limit(0), 2, 3).count() == 0
+
+
 def test_links_are_complete_for_other_distances(spark):
     r = random.Random(6)
     seeds = [r.getrandbits(64) for _ in range(20)]
