@@ -3,12 +3,13 @@
 Two queries:
 
 1. Landing: feed lines arriving as Parquet files are appended, exactly once, to a landed
-   lines table (Spark's file sink, partitioned by run so later reads prune to the runs they
-   need).
-2. Ingestion: manifest rows arrive once their file has fully landed. Each micro-batch of
-   runs goes through the batch ingestion (verdicts, quarantine, archive, lake, audit). The
-   lake registry of feed-hours published by earlier batches decides what a batch may
-   overwrite, so a run that lands days late never replaces a later run's feed-hour.
+   lines table (Spark's file sink, in a fixed number of buckets by run).
+2. Ingestion: wakes up for manifest rows and for landed lines, whichever come first. Each
+   micro-batch judges the runs it has news of by all of their lines so far, through the batch
+   ingestion (verdicts, quarantine, archive, lake, audit), so a run listed before its lines
+   is judged again when they land, and its last audit row counts. The lake registry of
+   feed-hours published by earlier batches decides what a batch may overwrite, so a run that
+   lands days late never replaces a later run's feed-hour.
 
 Every write of a micro-batch is keyed by its batch id or by run and feed-hour partitions,
 so a batch replayed after a crash rewrites the same files: nothing is lost or doubled.
@@ -16,7 +17,7 @@ so a batch replayed after a crash rewrites the same files: nothing is lost or do
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +28,12 @@ from lakeflowkit.sources.zones import Zones
 RUN_SCHEMA = ("run_id bigint, feed string, source_url string, batch_ts timestamp, "
               "fetch_status int, landed_at timestamp")
 LINE_SCHEMA = "run_id bigint, line_no int, value string, terminated boolean"
+LANDED_SCHEMA = f"{LINE_SCHEMA}, bucket int"
+BUCKETS = 16
+
+
+def _bucket(run_id: str = "run_id") -> Column:
+    return F.pmod(F.xxhash64(run_id), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
 def _trigger(w, available_now: bool, processing_time: str | None):
@@ -40,8 +47,8 @@ def _trigger(w, available_now: bool, processing_time: str | None):
 def start_line_landing(spark: SparkSession, source: str, landed: str, checkpoint: str,
                        available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
-    lines = spark.readStream.schema(LINE_SCHEMA).parquet(source)
-    w = (lines.writeStream.format("parquet").outputMode("append").partitionBy("run_id")
+    lines = spark.readStream.schema(LINE_SCHEMA).parquet(source).select("*", _bucket())
+    w = (lines.writeStream.format("parquet").outputMode("append").partitionBy("bucket")
          .option("path", landed).option("checkpointLocation", checkpoint))
     return _trigger(w, available_now, processing_time).start()
 
@@ -53,22 +60,26 @@ def _published_before(spark: SparkSession, registry: str, batch_id: int) -> Data
 def start_feed_ingest(spark: SparkSession, runs_source: str, landed: str, zone: Zones,
                       checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
-    runs = spark.readStream.schema(RUN_SCHEMA).parquet(runs_source)
+    storage.mkdirs(spark, landed)
+    listed = spark.readStream.schema(RUN_SCHEMA).parquet(runs_source).select("run_id")
+    arrived = spark.readStream.schema(LANDED_SCHEMA).parquet(landed).select("run_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["run_id"])
-        if storage.path_exists(spark, landed):
-            lines = spark.read.parquet(landed).join(batch.select("run_id"), "run_id",
-                                                    "left_semi")
-        else:
-            lines = spark.createDataFrame([], LINE_SCHEMA)
-        ingest_feeds(spark, batch, lines.select("run_id", "line_no", "value", "terminated"),
+        news = storage.written_once(batch.distinct().select("run_id", _bucket()), "feed-news")
+        runs = spark.read.schema(RUN_SCHEMA).parquet(runs_source).join(
+            news, "run_id", "left_semi").dropDuplicates(["run_id"])
+        lines = spark.read.schema(LANDED_SCHEMA).parquet(landed).join(
+            news, ["bucket", "run_id"], "left_semi")
+        ingest_feeds(spark, runs, lines.select("run_id", "line_no", "value", "terminated"),
                      zone, published_before=_published_before(spark, zone.registry, batch_id),
                      batch_id=batch_id)
 
-    w = (runs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    w = (listed.union(arrived).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
     return _trigger(w, available_now, processing_time).start()
 
 
 def read_stream_audit(spark: SparkSession, zone: Zones) -> DataFrame:
-    return zones.read_audit(spark, zone.audit)
+    """The last audit row of every run."""
+    rows = spark.read.parquet(zone.audit)
+    last = rows.groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["run_id", "batch_id"], "left_semi").drop("audited_at", "batch_id")

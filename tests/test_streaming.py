@@ -1,8 +1,12 @@
 """Streams resume from their checkpoint: chunks arrive between stops, totals equal batch."""
 
 
+from datetime import datetime
 
 from lakeflowkit.operators import words
+from lakeflowkit.sources import zones
+from lakeflowkit.sources.zones import Zones
+from lakeflowkit.streaming import feeds as fs
 from lakeflowkit.streaming import words as ws
 
 
@@ -45,3 +49,29 @@ def test_compaction_keeps_latest_values(spark, scratch):
     assert ws._snapshot_ids(spark, res)
     got = {r.word: r.n for r in ws.read_word_counts(spark, res).collect()}
     assert got == {"a": 3, "b": 3, "c": 1}
+
+
+def test_feed_runs_listed_before_their_lines_are_judged_again(spark, scratch):
+    # Made-up feed files: run 1 is listed before its lines land, run 2 after, run 3 never lands.
+    zone = Zones.under(f"{scratch}/zones")
+
+    def list_runs(*runs):
+        rows = [(r, "f", "u", datetime(2024, 1, 1, r), 200, None) for r in runs]
+        spark.createDataFrame(rows, fs.RUN_SCHEMA).write.parquet(f"{scratch}/runs/c{runs[0]}")
+
+    def land(run):
+        rows = [(run, 0, f"line of {run}", True), (run, 1, "T|2", True)]
+        spark.createDataFrame(rows, fs.LINE_SCHEMA).write.parquet(f"{scratch}/lines/c{run}")
+        fs.start_line_landing(spark, f"{scratch}/lines/*", f"{scratch}/landed", f"{scratch}/a").awaitTermination()
+
+    def statuses():
+        fs.start_feed_ingest(spark, f"{scratch}/runs/*", f"{scratch}/landed", zone, f"{scratch}/b").awaitTermination()
+        return sorted((r.run_id, r.status) for r in fs.read_stream_audit(spark, zone).collect())
+
+    list_runs(1, 3)
+    assert statuses() == [(1, "NO_DATA"), (3, "NO_DATA")]
+    land(1)
+    land(2)
+    list_runs(2)
+    assert statuses() == [(1, "ACCEPTED"), (2, "ACCEPTED"), (3, "NO_DATA")]
+    assert sorted(r.value for r in zones.read_lake(spark, zone.lake).collect()) == ["line of 1", "line of 2"]
