@@ -21,7 +21,7 @@ repeats billions of times is expanded by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflowkit.sources import storage
@@ -132,6 +132,33 @@ def exact_median_ranked(df: DataFrame, col: str, buckets: int | None = None) ->
     return mid.agg(F.avg(F.col(col).cast("double")).alias("median"))
 
 
+def exact_median_by_ranked(df: DataFrame, col: str, by: str, buckets: int | None = None) -> DataFrame:
+    """``<by>, median``: the exact median of ``col`` for each value of ``by`` that has any.
+
+    As :func:`exact_median_ranked`, for groups: a large group spans several buckets, and only
+    those that hold a middle index are ordered. A null in ``by`` is a group of its own.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(by).alias("key"), F.col(col).alias("value")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+    vb = storage.written_once(counts.repartitionByRange(_buckets(df, buckets), "key", "value").withColumn(
+        "bucket", F.spark_partition_id()), "group-value-counts")
+    group = Window.partitionBy("key")
+    parts = vb.groupBy("key", "bucket").agg(F.sum("cnt").alias("size")).select(
+        F.col("key").alias("of"), F.col("bucket").alias("part"), "size",
+        (F.sum("size").over(group.orderBy("bucket")) - F.col("size")).alias("first"),
+        F.sum("size").over(group).alias("n"))
+    lo, hi = F.floor((F.col("n") - 1) / 2), F.ceil((F.col("n") - 1) / 2)
+    middle = parts.where((F.col("first") <= hi) & (lo < F.col("first") + F.col("size")))
+    near = vb.join(middle, F.col("key").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("part")))
+    end = F.col("first") + F.sum("cnt").over(Window.partitionBy("key", "bucket").orderBy("value"))
+    ranked = near.select("key", F.col("value").cast("double").alias("value"), "cnt", lo.alias("lo"), hi.alias("hi"),
+                         end.alias("end"))
+
+    def at(index: str) -> Column:
+        return F.max(F.when((F.col("end") - F.col("cnt") <= F.col(index)) & (F.col(index) < F.col("end")), F.col("value")))
+    return ranked.groupBy(F.col("key").alias(by)).agg(((at("lo") + at("hi")) / 2).alias("median"))
+
+
 def exact_median(df: DataFrame, col: str, by: list[str] | None = None,
                  count_col: str | None = None) -> DataFrame:
     """Exact median of ``col`` (optionally per group ``by``), ignoring nulls.

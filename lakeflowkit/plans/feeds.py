@@ -136,6 +136,31 @@ def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Z
     return IngestResult(v, choice, audit, hours)
 
 
+def restore_lake(spark: SparkSession, runs: DataFrame, zone: Zones) -> DataFrame:
+    """Publish what the archive holds, for a lake that missed or lost accepted files.
+
+    The audit says which runs were accepted, also those that had only a trailer and hence left
+    no archived lines. Nothing is pulled or validated again and the archive stays as it is. As in
+    an ingestion, the latest run of a feed-hour wins and an older one never replaces a newer, so
+    a restore can be repeated or run again after a stop. Returns the feed-hours that it wrote.
+    """
+    accepted = zones.read_audit(spark, zone.audit).where(
+        F.col("status").isin(ff.ACCEPTED, ff.PUBLISH_FAILED)).select("run_id", "feed", "datadt").distinct()
+    lines = zones.read_archive(spark, zone.archive).select("run_id", "line_no", "value")
+    sizes = lines.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
+    size = F.coalesce("n", F.lit(0))
+    archived = accepted.join(runs.select("run_id", "batch_ts"), "run_id").join(sizes, "run_id", "left").select(
+        "run_id", "feed", "datadt", "batch_ts", F.lit(ff.ACCEPTED).alias("status"),
+        size.alias("rows_published"), size.alias("last_line_no"))
+    choice = storage.written_once(fo.not_older_than(
+        fo.publish_choice(archived), zones.read_registry(spark, zone.registry)), "feed-hours")
+    zones.write_lake(fo.lines_of(lines, choice.select("run_id", "feed", "datadt"), drop_last=False), zone.lake)
+    zones.mark_ready(spark, zone.lake, choice)
+    zones.write_batch(choice.select("feed", "datadt", "batch_ts", "run_id", "rows_published"),
+                      zone.registry, zones.new_batch_id())
+    return choice
+
+
 def stage_feeds(spark: SparkSession, landing: str, runs: DataFrame) -> DataFrame:
     """Read every landed file below ``landing`` (``run_id=<id>/`` folders) with its feed, run,
     batch hour, line position and value, bytes intact; files may span several splits."""
@@ -236,14 +261,15 @@ def published_feed_hours(spark: SparkSession, lake: str, published: DataFrame) -
         .cast("bigint").alias("lines_published"))
 
 
-def lake_lines(spark: SparkSession, lake: str, published: DataFrame) -> DataFrame:
-    """``feed, datadt, run_id, line_no, value`` for every line in the lake.
+def lake_lines(spark: SparkSession, lake: str, published: DataFrame,
+               hours: list[str] | None = None) -> DataFrame:
+    """``feed, datadt, run_id, line_no, value`` for every line in the lake (of some hours).
 
     A run that published nothing but its trailer has no lines, although the folder of its
     feed-hour may still hold those of the run before it.
     """
     held = published.where("rows_published > 0").select("feed", "datadt", "run_id")
-    return zones.read_lake(spark, lake).join(held, ["feed", "datadt"]).select(
+    return zones.read_lake(spark, lake, hours).join(held, ["feed", "datadt"]).select(
         "feed", "datadt", "run_id", F.col("line_no").cast("int"), "value")
 
 

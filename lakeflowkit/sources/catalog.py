@@ -70,20 +70,27 @@ def upsert_latest(spark: SparkSession, name: str, incoming: DataFrame, key: str,
     folder and is simply run again. Merging the same input twice is a no-op.
     """
     cols = incoming.columns
-    exists = spark.catalog.tableExists(name)
-    current = spark.table(_q(name)).select(*cols) if exists else None
+    current = spark.table(_q(name)).select(*cols) if spark.catalog.tableExists(name) else None
     merged_in = incoming if current is None else current.unionByName(incoming)
     winners = (merged_in.where(F.col(key).isNotNull())
                .groupBy(key)
                .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("w"))
                .select("w.*"))
+    return replace_rows(spark, name, winners, location_root)
+
+
+def replace_rows(spark: SparkSession, name: str, rows: DataFrame, location_root: str) -> DataFrame:
+    """Make ``rows`` the content of the table ``name``, created if absent.
+
+    They are written to a new folder below ``location_root``, to which the catalog entry is
+    then pointed, so ``rows`` may be read from the table itself.
+    """
     path = f"{location_root.rstrip('/')}/version-{uuid.uuid4().hex}"
-    winners.write.mode("errorifexists").parquet(path)
-    if exists:
+    rows.write.mode("errorifexists").parquet(path)
+    if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {_q(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                        for f in spark.read.parquet(path).schema.fields)
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
         spark.sql(f"CREATE TABLE {_q(name)} ({ddl}) USING parquet LOCATION '{path}'")
     return spark.table(_q(name))

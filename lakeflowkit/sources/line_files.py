@@ -24,7 +24,7 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
@@ -78,7 +78,7 @@ def write_line_files(lines: DataFrame, root: str, key: str | list[str],
 
 def read_line_files(spark: SparkSession, root: str, partition_schema: StructType | str,
                     exact_bytes: bool = True,
-                    position_within: str = "file") -> DataFrame:
+                    position_within: str = "file", only: Column | None = None) -> DataFrame:
     """Read every text file below ``root`` with its position: partition columns, ``file``,
     ``line_no`` (1-based within the file), ``value`` and ``terminated``.
 
@@ -87,7 +87,8 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
     back. With ``exact_bytes`` (uncompressed files) this needs no extra I/O and ``terminated``
     tells whether the line ended with a newline; for compressed files each file's first
     bytes are checked and ``terminated`` is null. With ``position_within='dir'`` lines are
-    numbered through all files of a folder, in file-name order.
+    numbered through all files of a folder, in file-name order. ``only`` is a condition on the
+    partition columns that picks the folders to read.
     """
     if isinstance(partition_schema, str):
         partition_schema = StructType.fromDDL(partition_schema)
@@ -99,6 +100,7 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
     schema = StructType([StructField("value", StringType()), *partition_schema.fields])
     raw = (spark.read.schema(schema).option("lineSep", "\n")
            .option("basePath", root).text(root)
+           .where(F.lit(True) if only is None else only)
            .select(*partition_schema.fieldNames(), "value",
                    F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block"),

@@ -82,6 +82,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    fs, p = _fs(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(p) or [])
+
+
 def mkdirs(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.mkdirs(p))

@@ -251,3 +251,22 @@ def test_zones_without_runs_read_as_empty(spark, scratch):
     assert zones.read_quarantine(spark, zone.quarantine).count() == 2
     feeds.ingest_feeds(spark, _runs(spark, (2, "a", H0)), _lines(spark, _file(2, ["x", "T|2"])), zone, batch_id=0)
     assert _held(spark, zone) == {("a", 2): ["x"]}
+
+
+def test_restore_after_the_lake_was_down(spark, scratch):
+    # Made-up runs: the latest of feed "b" holds only its trailer; "c" starts with a byte-order mark.
+    zone = Zones.under(scratch)
+    with open(zone.lake, "w"):
+        pass  # an ordinary file where the lake folder should be
+    runs = _runs(spark, (1, "a", H0), (2, "a", H0_LATER), (3, "b", H0), (4, "b", H0_LATER), (5, "c", H1), (6, "c", H1))
+    lines = _lines(spark, _file(1, ["old", "T|2"]), _file(2, ["x\r", "", "x\r", "T|4"]), _file(3, ["y", "T|2"]),
+                   _file(4, ["T|1"]), _file(5, ["\ufeffz", "T|2"]), _file(6, ["bad", "T|9"]))
+    with pytest.raises(feeds.PublishFailed):
+        feeds.ingest_feeds(spark, runs, lines, zone)
+    archived = zones.read_archive(spark, zone.archive).count()
+    mended = Zones(zone.quarantine, zone.archive, f"{scratch}/new-lake", zone.audit, zone.registry)
+    for _ in range(2):
+        feeds.restore_lake(spark, runs, mended)
+        assert _held(spark, mended) == {("a", 2): ["x\r", "", "x\r"], ("b", 4): [], ("c", 5): ["\ufeffz"]}
+        assert zones.ready_hours(spark, mended.lake) == ["2024010100", "2024010101"]
+    assert zones.read_archive(spark, zone.archive).count() == archived
