@@ -10,7 +10,7 @@ item if that stretch has 13 equal words, or 80 % of an item shorter than that.
 The benchmark is the broadcast side of the join. It is cut into blocks of bounded size, and
 documents are read once per block, so no block outgrows a task. Items of 8 to 11 words have
 no room for a seed and are looked up as whole runs; shorter ones cannot be told from ordinary
-prose and match nothing, like null and empty texts. Repeated documents are each reported.
+prose and match nothing, like null and empty texts. Rows with the same document id count as one.
 """
 
 from __future__ import annotations
