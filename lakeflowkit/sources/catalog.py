@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflowkit.functions.api_schema import USER_DATA_COLUMNS, USER_DATA_DDL
+from lakeflowkit.sources import storage
 
 ERRORS_DDL = ("request_id BIGINT, attempt INT, url STRING, kind STRING, status INT, "
               "message STRING, logged_at TIMESTAMP")
+BUCKET = "key_bucket"
 USER_COLUMNS = [c for c, _, _ in USER_DATA_COLUMNS]
 
 
@@ -60,23 +62,43 @@ def preview(spark: SparkSession, name: str, n: int = 5, order_by: list[str] | No
 
 
 def upsert_latest(spark: SparkSession, name: str, incoming: DataFrame, key: str,
-                  order: list[str], location_root: str) -> DataFrame:
+                  order: list[str], location_root: str, buckets: int = 32) -> DataFrame:
     """Merge ``incoming`` into the keyed table ``name``: per key, the row with the greatest
-    ``order`` tuple wins, whether it was stored before or arrives now.
+    ``order`` tuple wins, whether it was stored before or arrives now. Rows without a key are left out.
 
-    Parquet tables cannot be updated in place, so the merged table is written as a new
-    version (a folder below ``location_root``) and the catalog entry is pointed at it; the
-    previous version stays readable until then. A merge that stopped before that left an unused
-    folder and is simply run again. Merging the same input twice is a no-op.
+    The table is partitioned by a hash of the key into ``buckets`` (fixed when it is created), and
+    only buckets with incoming keys are read and written. Parquet tables cannot be updated in
+    place, so a merged bucket is written to a new folder below ``location_root`` and its partition
+    is then pointed there. Merging the same input twice is a no-op, so a merge that stopped at any
+    point is simply run again; the buckets that it had not reached still hold their old rows.
     """
     cols = incoming.columns
-    current = spark.table(_q(name)).select(*cols) if spark.catalog.tableExists(name) else None
-    merged_in = incoming if current is None else current.unionByName(incoming)
-    winners = (merged_in.where(F.col(key).isNotNull())
-               .groupBy(key)
+    if not spark.catalog.tableExists(name):
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in incoming.schema.fields)
+        spark.sql(f"CREATE TABLE {_q(name)} ({ddl}, `{BUCKET}` INT) USING parquet PARTITIONED BY (`{BUCKET}`) "
+                  f"LOCATION '{location_root}' TBLPROPERTIES ('{BUCKET}s' = '{buckets}')")
+    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {_q(name)} ('{BUCKET}s')").first().value)
+    fresh = storage.written_once(incoming.where(F.col(key).isNotNull()).withColumn(
+        BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")), "upsert")
+    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+    stored = spark.table(_q(name)).where(F.col(BUCKET).isin(touched))
+    winners = (stored.unionByName(fresh).groupBy(BUCKET, key)
                .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("w"))
-               .select("w.*"))
-    return replace_rows(spark, name, winners, location_root)
+               .select("w.*", BUCKET))
+    path = f"{location_root.rstrip('/')}/version-{uuid.uuid4().hex}"
+    winners.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+    known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {_q(name)}").collect()}
+    added = []
+    for k in touched:
+        part, location = f"PARTITION (`{BUCKET}` = {k})", f"LOCATION '{path}/{BUCKET}={k}'"
+        if f"{BUCKET}={k}" in known:
+            spark.sql(f"ALTER TABLE {_q(name)} {part} SET {location}")
+        else:
+            added.append(f"{part} {location}")
+    if added:
+        spark.sql(f"ALTER TABLE {_q(name)} ADD {' '.join(added)}")
+    spark.catalog.refreshTable(name)
+    return spark.table(_q(name)).select(*cols)
 
 
 def replace_rows(spark: SparkSession, name: str, rows: DataFrame, location_root: str) -> DataFrame:

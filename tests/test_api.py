@@ -162,6 +162,38 @@ def test_profile_upsert_keeps_latest(spark, scratch):
     assert sorted(map(tuple, again.select(*catalog.USER_COLUMNS).collect())) == first
 
 
+def test_upsert_rewrites_touched_buckets_and_survives_a_stop(spark, scratch, monkeypatch):
+    catalog.ensure_database(spark, "t_upserts", f"{scratch}/db")
+
+    def merge(*rows):
+        new = spark.createDataFrame(rows, "k string, at int, v string")
+        t = catalog.upsert_latest(spark, "t_upserts.t", new, "k", ["at"], f"{scratch}/t", buckets=8)
+        files = {(r.key_bucket, r.f) for r in spark.table("t_upserts.t").select(
+            "key_bucket", F.col("_metadata.file_path").alias("f")).collect()}
+        return {tuple(r) for r in t.collect()}, files
+    old = {(f"k{i}", 1, "old") for i in range(40)}
+    rows, before = merge(*old, (None, 9, "no key"))
+    assert rows == old and len({b for b, _ in before}) == 8
+    rows, after = merge(("k3", 2, "new"), ("k3", 0, "late"))
+    assert rows == old - {("k3", 1, "old")} | {("k3", 2, "new")}
+    assert len({b for b, _ in before - after}) == 1
+
+    sql, calls = spark.sql, []
+
+    def stop_midway(text):
+        calls.append(text)
+        if sum("SET LOCATION" in c for c in calls) > 3:
+            raise InterruptedError
+        return sql(text)
+    newest = {(f"k{i}", 3, "newest") for i in range(40)}
+    monkeypatch.setattr(spark, "sql", stop_midway)
+    with pytest.raises(InterruptedError):
+        merge(*newest)
+    monkeypatch.undo()
+    assert {k for k, *_ in merge(("k3", 0, "late"))[0]} == {k for k, *_ in old}
+    assert merge(*newest)[0] == newest
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_retry_outcome_matches_python_reference(spark, data_dir, sf):
     d = f"{data_dir}/{sf}"
