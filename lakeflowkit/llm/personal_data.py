@@ -4,9 +4,11 @@ Strict patterns with their checks (address parts, Luhn sum, digit counts) find t
 spans, which always count. Wider generators then propose further, overlapping spans such as
 spelled-out addresses or numbers without a country code. Boosted trees score each proposal by
 its format and the words before it, and it is added if its score reaches the threshold of its
-kind. Trees and thresholds are fitted on a bounded sample of proposals: those that lie on a
-certain span are the positive cases. The thresholds are the lowest at which nearly all
-held-out proposals above are right; a kind that never gets there adds nothing.
+kind. Trees and thresholds are fitted on examples that do not have the strict format: certain
+addresses and phone numbers, written in the other ways that people use, are the positive cases;
+look-alikes such as dates, identifiers and hosts without a domain are the negative ones. The
+thresholds are the lowest at which nearly all held-out examples above are right; a kind that
+never gets there adds nothing. Cards and IP addresses are only found by their strict patterns.
 
 Everything is a column expression: the fitted trees become nested conditions, so texts are
 scanned once, without a shuffle. Positions count code points, ends are exclusive. A null text
@@ -37,16 +39,22 @@ PATTERNS = {
 _NEEDS = {"email": "@", "ip": "[0-9][.][0-9]", "card": "[0-9][0-9 -][0-9]", "phone": "[+][0-9]"}
 
 PROPOSALS = {
-    "address": r"(?<![\w.%+-])[\w.%+-]++[\x20]?(?:@|\(at\)|\[at\])[\x20]?[\w-]++(?:(?:\.|[\x20]?\(dot\)[\x20]?)[\w-]++)*+",
-    "number": r"(?<![\w.+(])[+(]?[0-9](?:[\x20().:-]{0,2}[0-9]){6,40}+(?![0-9])",
+    "address": r"(?<![\w.%+-])[\w.%+-]++[\x20]?(?:@|[(\[](?i:at)[)\]])[\x20]?[\w-]++"
+               r"(?:(?:\.|[\x20]?[(\[](?i:dot)[)\]][\x20]?)[\w-]++)*+",
+    "number": r"(?<![\w.+(])[+(]?[0-9](?:[\x20().:-]{0,2}[0-9]){6,40}+(?!\w)",
 }
-_MAY_PROPOSE = {"address": r"@|[(\[]at[)\]]", "number": "[0-9][0-9 ().:-]{5}"}
+_MAY_PROPOSE = {"address": r"@|[(\[](?i:at)[)\]]", "number": "[0-9][0-9 ().:-]{5}"}
 _CUES = r"(?i)mail|contact|write|reach|phone|call|tel|mobile|fax|card|visa|payment|account|\bip\b|host|address"
 
 MAX_PROPOSALS = 20_000
 """Proposals that the trees and thresholds are fitted on, at most."""
 PRECISION = 0.99
-_FEATURES = ("kind", "size", "digits", "dots", "dashes", "blanks", "brackets", "letters", "cue")
+SCORE_DIGITS = 3
+"""Scores are compared with thresholds after rounding to so many digits."""
+_FEATURES = ("kind", "size", "digits", "dots", "dashes", "blanks", "brackets", "letters", "tail", "cue")
+#: Numbers that are no phone numbers: plain and decimal ones, times, dates, ranges of years, thousands.
+_OTHER_NUMBER = (r"^[0-9]+(?:\.[0-9]+)?$|:|^[0-9]{4}([ .-])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])|^[0-9]{1,2}([ .-])[0-9]{1,2}\2[0-9]{4}(?![0-9])"
+                 r"|^[0-9]{4} ?- ?[0-9]{4}$|^[0-9]{1,2}(?:[ .][0-9]{3})+$")
 _SPAN = "array<struct<kind:int,start:int,end:int>>"
 
 
@@ -126,8 +134,11 @@ def _features(generator: str) -> Callable[[Column], Column]:
             return F.length(F.regexp_replace(text, f"[^{chars}]", ""))
         kind = F.lit(0) if generator == "address" else (
             F.when(text.rlike(r"^[0-9]{1,3}([.:][0-9]{1,3}){3}$"), 1).when(count("0-9") >= 13, 2).otherwise(3))
+        # Dots of the host, or digits of the last group.
+        tail = F.size(F.split(F.regexp_replace(text, r"^.*?(?:@|[(\[](?i:at)[)\]])", ""), r"\.|[(\[](?i:dot)[)\]]")) - 1 \
+            if generator == "address" else F.length(F.regexp_extract(text, "[0-9]+$", 0))
         values = (kind, F.length(text), count("0-9"), count("."), count("-"), count(" "), count("()\\[\\]"),
-                  count("A-Za-z"), m["before"].rlike(_CUES).cast("int"))
+                  count("A-Za-z"), tail, m["before"].rlike(_CUES).cast("int"))
         return F.struct(m["start"].alias("start"), m["end"].alias("end"),
                         *(v.alias(n) for v, n in zip(values, _FEATURES)))
     return features
@@ -168,7 +179,7 @@ class Selector:
     def selects(self, features: Column) -> Column:
         if not self.thresholds:
             return F.lit(False)
-        score = self.score(features)
+        score = F.round(self.score(features), SCORE_DIGITS)
         return reduce(Column.__or__, ((features["kind"] == k) & (score >= t) for k, t in self.thresholds.items()))
 
 
@@ -179,12 +190,63 @@ def _tree(node) -> tuple | float:
     return _FEATURES[split.featureIndex()], float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
+def _rewritten(kind: Column, match: Column) -> Column:
+    """A certain address or phone number in other forms (label 1), and look-alikes made of it (label 0)."""
+    name, host = F.substring_index(match, "@", 1), F.substring_index(match, "@", -1)
+    first, domain = F.substring_index(host, ".", 1), F.substring_index(host, ".", -2)
+    local = F.regexp_replace(match, r"^\+[0-9]{1,3}(?:[ .-]+|(?=\())", "")
+    digits = _digits(local)
+
+    def grouped(by: str) -> Column:
+        return F.regexp_replace(F.regexp_replace(local, r"^\(", ""), r"[ ().-]+", by)
+
+    def cut(pattern: str, form: str) -> Column:
+        return F.regexp_replace(F.regexp_extract(F.concat(digits, digits), pattern, 0), pattern, form)
+
+    def forms(right: tuple[Column, ...], wrong: tuple[Column, ...]) -> Column:
+        return F.array(*(F.struct(w.alias("written"), F.lit(y).alias("label")) for y, x in ((1.0, right), (0.0, wrong)) for w in x))
+    address = forms((F.concat(name, F.lit(" (at) "), F.regexp_replace(host, r"\.", " (dot) ")),
+                     F.concat(name, F.lit("[at]"), F.regexp_replace(host, r"\.", "[dot]")),
+                     F.concat(name, F.lit(" (at) "), host), F.concat(name, F.lit("(at)"), domain),
+                     F.concat(name, F.lit(" [at] "), F.regexp_replace(domain, r"\.", " [dot] "))),
+                    (F.concat(name, F.lit("@"), first), F.concat(name, F.lit(" (at) "), first)))
+    date = "^(....)(..)(..)"
+    phone = forms((local, grouped("-"), grouped(" "), grouped(".")),
+                  (digits, cut(date, "$1-$2-$3"), cut(date, "$3.$2.$1"), cut(date, "$1$2-$3"), cut(date, "$1-$2$3"),
+                   cut("^(..)(..)(..)(..)", "$1:$2:$3.$4"), cut("^(..)(...)(...)", "$1 $2 $3"),
+                   cut("^(..)(..)(..)(..)", "$1 $2 $3 $4"), cut("^(..)(..)(..)(..)(..)(..)", "$1 $2 $3 $4 $5 $6"),
+                   cut("^(....)(..)(..)(..)(..)", "$1-$2-$3 $4:$5"), cut("^(.)(..)(.)(..)(.)(..)", "$1.$2 $3.$4 $5.$6"),
+                   cut("^(....)(....)(....)", "$1 $2 $3")))
+    return F.when(kind == 0, address).when((kind == 3) & (local != match), phone).otherwise(F.array().cast(
+        "array<struct<written:string,label:double>>"))
+
+
+def _examples(docs: DataFrame) -> DataFrame:
+    """Labelled proposals: rewritten certain spans, and the look-alikes that the texts hold."""
+    text = F.col("text")
+
+    def match(s: Column) -> Column:
+        return F.substring(text, s["start"] + 1, s["end"] - s["start"])
+
+    def placed(s: Column, written: Column, label: Column) -> Column:
+        before = F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
+        return F.struct(before.alias("before"), written.alias("written"), label.alias("label"))
+    made = F.flatten(F.transform("certain", lambda c: F.transform(
+        _rewritten(c["kind"], match(c)), lambda w: placed(c, w["written"], w["label"]))))
+    other = F.filter("proposed", lambda p: ~F.exists("certain", lambda c: _overlap(c, p)) & (
+        ((p["kind"] == 0) & (p["tail"] == 0)) | ((p["kind"] == 3) & match(p).rlike(_OTHER_NUMBER))))
+    found = F.transform(other, lambda p: placed(p, match(p), F.lit(0.0)))
+    rows = _with_proposals(_with_certain(docs)).select(F.explode(F.concat(made, found)).alias("e")).select(
+        "e.*", F.concat("e.before", "e.written").alias("text"))
+    whole = F.filter("proposed", lambda p: (p["start"] == F.length("before")) & (p["end"] == F.length("text")))
+    return _with_proposals(rows).select("label", F.hash("text").alias("place"), F.explode(whole).alias("p")).select(
+        "label", "place", *(F.col("p")[n].alias(n) for n in _FEATURES))
+
+
 def fit_selector(docs: DataFrame, text: str = "text", max_proposals: int = MAX_PROPOSALS) -> Selector:
-    """Fit the trees on half of a bounded sample of proposals and the thresholds on the rest."""
-    rows = _with_proposals(_with_certain(docs.select(F.coalesce(docs[text], F.lit("")).alias("text"))))
-    labelled = rows.select(F.explode(F.transform("proposed", lambda p: F.struct(
-        p["start"].alias("start"), *(p[n].alias(n) for n in _FEATURES), F.exists("certain", lambda c: _overlap(c, p)).cast("double").alias("label")))))
-    sample = labelled.select("col.*").limit(max_proposals).withColumn("half", F.pmod(F.hash("start", *_FEATURES), F.lit(2)))
+    """Fit the trees on half of a bounded sample of examples and the thresholds on the rest."""
+    examples = _examples(docs.select(F.coalesce(docs[text], F.lit("")).alias("text")))
+    sample = examples.limit(max_proposals).withColumn("half", F.pmod("place", F.lit(2)))
     sample = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(sample).cache()
     try:
         fitted = sample.where("half = 0")
@@ -193,7 +255,7 @@ def fit_selector(docs: DataFrame, text: str = "text", max_proposals: int = MAX_P
         model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, maxBins=32).fit(fitted)
         selector = Selector([_tree(t._call_java("rootNode")) for t in model.trees], list(model.treeWeights))
         scored = sample.where("half = 1").select("kind", "label", F.round(
-            selector.score(F.struct(*_FEATURES)), 3).alias("score"))
+            selector.score(F.struct(*_FEATURES)), SCORE_DIGITS).alias("score"))
         steps = scored.groupBy("kind", "score").agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
     finally:
         sample.unpersist()

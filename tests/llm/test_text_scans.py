@@ -107,6 +107,26 @@ def test_proposals_add_spans_where_the_format_is_sure(spark):
     assert all(set(map(tuple, x.certain)) <= set(map(tuple, x.spans)) for x in found)
 
 
+def test_other_ways_to_write_contacts_are_found_on_held_out_rows(spark):
+    r = random.Random(12)  # made-up contacts
+
+    def phone():
+        return f"({r.randrange(200, 999)}) {r.randrange(200, 999)}-{r.randrange(10**4):04d}"
+    rows = [(i, f"{prose(r, 20)} {prose(r, 1)}.{i}@{prose(r, 1)}.example.org {prose(r, 5)} +1 {phone()} {prose(r, 9)}")
+            for i in range(400)]
+    selector = personal_data.fit_selector(spark.createDataFrame(rows, "doc_id long, text string"))
+    plain = phone()
+    found = [(0, "jo.doe (at) mail (dot) example (dot) org"), (0, "jo [at] example [dot] org"), (0, "jo(at)example.org"),
+             (3, plain), (3, plain[1:].replace(") ", "-"))]
+    other = ["2024-05-17", "17.05.2024", "2019-2021", "12:30:15.22", "4565552186", "12 345 678", "meet (at) noon", "jo@localhost",
+             "0641917ea4e9feb", "999.10.10.10", "2024-05-17 12:30", "12 34 56 78 90 12", "0.25 0.50 1.75"]
+    held = [f"{prose(r, 8)} {x} {prose(r, 8)}" for x in [f for _, f in found] + other]
+    df = spark.createDataFrame(list(enumerate(held)), "doc_id long, text string")
+    got = {x.doc_id: [(s.kind, held[x.doc_id][s.start:s.end]) for s in x.spans]
+           for x in personal_data.personal_spans(df, selector).select("row.doc_id", "spans").collect()}
+    assert [got[i] for i in range(len(held))] == [[f] for f in found] + [[]] * len(other)
+
+
 @pytest.mark.parametrize("text, names", [
     (None, []), ("", []), ("software", []), ("Ends. Released under the MIT License.\nMore", ["MIT"]),
     ("Licensed under the Apache License, Version 2.0. Licensed under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0"]),
