@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -140,3 +141,65 @@ def test_other_ways_to_write_contacts_are_found_on_held_out_rows(spark):
 def test_licences_from_sentences(spark, text, names):
     df = spark.createDataFrame([(1, text, "x")], "doc_id long, text string, licenses string")
     assert licenses.scan(df).first().licenses == names
+
+
+GNU = ("This {what} is free software{a} you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+       "License as published by the Free Software Foundation{b} either version {v} of the License, or (at your option) any "
+       "later version.")
+ONLY = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+        "License version {v} as published by the Free Software Foundation.")
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+       "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+       "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+       "distribution.")
+ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted")
+NOTICES = {
+    "GPL-2.0-or-later": GNU.format(what="program", name="General", a=";", b=";", v=2),
+    "GPL-3.0-or-later": GNU.format(what="program", name="General", a=":", b=",", v=3),
+    "LGPL-2.0-or-later": GNU.format(what="library", name="Library General", a=";", b=";", v=2),
+    "LGPL-2.1-or-later": GNU.format(what="library", name="Lesser General", a=";", b=";", v=2.1),
+    "LGPL-3.0-or-later": GNU.format(what="program", name="Lesser General", a=":", b=",", v=3),
+    "AGPL-3.0-or-later": GNU.format(what="program", name="Affero General", a=":", b=",", v=3),
+    "GPL-2.0-only": ONLY.format(name="General", v=2), "GPL-3.0-only": ONLY.format(name="General", v=3),
+    "LGPL-2.0-only": ONLY.format(name="Library General", v=2), "LGPL-2.1-only": ONLY.format(name="Lesser General", v=2.1),
+    "LGPL-3.0-only": ONLY.format(name="Lesser General", v=3), "AGPL-3.0-only": ONLY.format(name="Affero General", v=3),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+               "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + " 3. Neither the name of the Example Organization nor the names of its contributors may be used to "
+                    "endorse or promote products derived from this software without specific prior written permission.",
+    "MIT": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+           'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+           'rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit '
+           'persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and '
+           'this permission notice shall be included in all copies or substantial portions of the Software.',
+    "ISC": ISC + ", provided that the above copyright notice and this permission notice appear in all copies.",
+    "0BSD": ISC + ".",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use "
+            "this software for any purpose, including commercial applications, and to alter it and redistribute it freely, "
+            "subject to the following restrictions:",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)",
+    "Unlicense": "This is free and unencumbered software released into the public domain. See <https://unlicense.org>",
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+                  'with the License.',
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+               "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.", "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+}
+
+
+def test_every_licence_is_found_from_its_standard_notice(spark):
+    assert set(NOTICES) == set(licenses.RULES)
+    rows = []
+    for name, notice in NOTICES.items():
+        comment = "\n".join(f" * {line}" for line in textwrap.wrap(notice, 70))
+        rows += [(notice, [name]), (f"/*\n * Copyright (C) 2020 Jane Doe\n{comment}\n */\nint x;", [name]),
+                 (f"// SPDX-License-Identifier: {name}\nint x;", [name])]
+    rows += [("# SPDX-License-Identifier: (GPL-2.0+ OR MIT) AND Zlib\n", ["GPL-2.0-or-later", "MIT", "Zlib"]),
+             ("/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */", ["GPL-2.0-only"]),
+             ("SPDX-License-Identifier: <identifier>", [])]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    got = {x.doc_id: x.licenses for x in licenses.scan(df).collect()}
+    assert {rows[i][0]: got[i] for i in got} == dict(rows)
