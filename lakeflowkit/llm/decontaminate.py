@@ -1,16 +1,18 @@
 """Find benchmark items inside documents, also where some words were replaced.
 
-Words are compared in lower case without punctuation. A spaced seed is a fixed mask over
-twelve words that looks at seven of them and ignores the rest, so a replaced word leaves most
-seeds around it intact. The seed hashes of the benchmark are joined with those of every
+Words are compared in lower case without punctuation. A spaced seed is a fixed mask over seven
+to ten words that looks at six of them and ignores the rest. The masks are chosen so that
+wherever the replaced words are, a stretch in which 80 % of the words agree leaves at least one
+seed whole: that holds for every pattern of 8 to 19 words, and longer stretches always have ten
+words in a row with at most two replaced. The seed hashes of the benchmark are joined with those of every
 document position. Around each hit the item is laid over the document at that alignment, and
 the best stretch in which at least 80 % of the words agree is measured. A document holds an
 item if that stretch has 13 equal words, or 80 % of an item shorter than that.
 
 The benchmark is the broadcast side of the join. It is cut into blocks of bounded size, and
-documents are read once per block, so no block outgrows a task. Items of 8 to 11 words have
-no room for a seed and are looked up as whole runs; shorter ones cannot be told from ordinary
-prose and match nothing, like null and empty texts. Rows with the same document id count as one.
+documents are read once per block, so no block outgrows a task. Items of fewer than 8 words
+cannot be told from ordinary prose and match nothing, like null and empty texts. Rows with the
+same document id count as one.
 """
 
 from __future__ import annotations
@@ -27,8 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from lakeflowkit.llm.words import MARKS, Words, mix, slices
 
-SPAN = 12
-SEEDS = ("110100110101", "101101001011", "111001010011", "100110101110", "111111100000")
+SEEDS = ("1111011", "110010111", "11011101", "10101111", "1111000011")
 """Masks over a run of words: 1 compares the word, 0 ignores it."""
 AGREE = 0.8
 RUN_WORDS = 13
@@ -69,17 +70,14 @@ class Block:
         self.ids, self.items, seeds = ids, [], []
         for part in words:
             self.items += np.split(part.hash, part.first[1:-1])
-        lengths = {len(x) for x in self.items}
-        self.masks = SEEDS + tuple("1" * n for n in range(LEAST_WORDS, SPAN) if n in lengths)
         base = 0
         for part in words:
             size = np.diff(part.first)
-            for mask in self.masks:
+            for mask in SEEDS:
                 hashes, at = _seed_hashes(part, mask)
+                long = size[part.text[at]] >= LEAST_WORDS
+                hashes, at = hashes[long], at[long]
                 item = part.text[at]
-                if len(mask) < SPAN:  # a whole item
-                    own = size[item] == len(mask)
-                    hashes, at, item = hashes[own], at[own], item[own]
                 seeds.append((hashes, item + base, at - part.first[item]))
             base += len(size)
         self.hash, self.item, self.at = (np.concatenate(x) for x in zip(*seeds)) if seeds else \
@@ -93,7 +91,7 @@ class Block:
         """For each text: item, equal words in the best stretch, words of the item."""
         found: list[dict] = [{} for _ in range(len(words.first) - 1)]
         lines = set()
-        for mask in self.masks:
+        for mask in SEEDS:
             hashes, at = _seed_hashes(words, mask)
             hit = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
             hashes, at = hashes[hit], at[hit]
@@ -108,9 +106,9 @@ class Block:
             same = words.hash[a:b] == own[a - start:b - start]
             score = np.concatenate([[0], np.cumsum(np.where(same, 1 - AGREE, -AGREE))])
             low = np.minimum.accumulate(score)
-            end = int(np.argmax(score - low + np.arange(len(score)) * 1e-9))
-            begin = int(np.argmin(score[:end + 1]))
-            equal = int(same[begin:end].sum())
+            begin = np.searchsorted(-low, -score - 1e-9)  # of the longest such stretch up to each word
+            count = np.concatenate([[0], np.cumsum(same)])
+            equal = int((count - count[begin]).max())
             if equal >= min(RUN_WORDS, AGREE * len(own)):
                 key = self.ids[item]
                 found[text][key] = max(found[text].get(key, (0, 0)), (equal, len(own)))

@@ -1,5 +1,6 @@
 """Toxicity, contamination, personal data and licences on small made-up texts."""
 
+import itertools
 import random
 import re
 import textwrap
@@ -57,6 +58,21 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert decontaminate.contaminated(df.limit(0), bench).count() == 0
 
 
+def test_short_benchmark_items_are_found_wherever_words_were_replaced(spark):
+    r = random.Random(13)
+    items, docs = [], []
+    for n in (8, 9, 10, 12, 13, 16):
+        words = prose(r, n).split()
+        items.append((n, " ".join(words)))
+        for places in itertools.combinations(range(n), n // 5):
+            near = ["other" if k in places else w for k, w in enumerate(words)]
+            docs.append((len(docs), n, f"{prose(r, 9)} {' '.join(near)} {prose(r, 9)}"))
+    df = spark.createDataFrame(docs, "doc_id long, n long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(x.doc_id, x.item_id) for x in decontaminate.contaminated(df, bench).collect()}
+    assert found == {(d, n) for d, n, _ in docs}
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
