@@ -47,7 +47,7 @@ _MAY_PROPOSE = {"address": r"@|[(\[](?i:at)[)\]]", "number": "[0-9][0-9 ().:-]{5
 _CUES = r"(?i)mail|contact|write|reach|phone|call|tel|mobile|fax|card|visa|payment|account|\bip\b|host|address"
 
 MAX_PROPOSALS = 20_000
-"""Proposals that the trees and thresholds are fitted on, at most."""
+"""Different proposals that the trees are fitted on, at most."""
 PRECISION = 0.99
 SCORE_DIGITS = 3
 """Scores are compared with thresholds after rounding to so many digits."""
@@ -244,21 +244,28 @@ def _examples(docs: DataFrame) -> DataFrame:
 
 
 def fit_selector(docs: DataFrame, text: str = "text", max_proposals: int = MAX_PROPOSALS) -> Selector:
-    """Fit the trees on half of a bounded sample of examples and the thresholds on the rest."""
+    """Fit the trees on a bounded sample of one half of the examples and the thresholds on all of the other.
+
+    Examples with equal features are counted together. The sample is drawn by a hash of them within
+    each kind, so it does not depend on the order or the partitions of the documents.
+    """
     examples = _examples(docs.select(F.coalesce(docs[text], F.lit("")).alias("text")))
-    sample = examples.limit(max_proposals).withColumn("half", F.pmod("place", F.lit(2)))
-    sample = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(sample).cache()
+    counts = examples.groupBy(F.pmod("place", F.lit(2)).alias("half"), "label", *_FEATURES).agg(
+        F.count("*").cast("double").alias("n")).cache()
     try:
-        fitted = sample.where("half = 0")
+        fitted = reduce(DataFrame.union, (
+            counts.where((F.col("half") == 0) & (F.col("kind") == k)).orderBy(F.xxhash64(*_FEATURES), *_FEATURES, "label")
+            .limit(max_proposals // len(KINDS)) for k in range(len(KINDS))))
         if fitted.select("label").distinct().count() < 2:
             return Selector()
-        model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, maxBins=32).fit(fitted)
+        fitted = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(fitted)
+        model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, maxBins=32, weightCol="n").fit(fitted)
         selector = Selector([_tree(t._call_java("rootNode")) for t in model.trees], list(model.treeWeights))
-        scored = sample.where("half = 1").select("kind", "label", F.round(
-            selector.score(F.struct(*_FEATURES)), SCORE_DIGITS).alias("score"))
-        steps = scored.groupBy("kind", "score").agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
+        score = F.round(selector.score(F.struct(*_FEATURES)), SCORE_DIGITS)
+        steps = counts.where("half = 1").groupBy("kind", score.alias("score")).agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right")).collect()
     finally:
-        sample.unpersist()
+        counts.unpersist()
     for kind in {s.kind for s in steps}:
         n = right = 0
         for s in sorted((s for s in steps if s.kind == kind), key=lambda s: -s.score):

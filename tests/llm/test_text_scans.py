@@ -144,6 +144,16 @@ def test_other_ways_to_write_contacts_are_found_on_held_out_rows(spark):
     assert [got[i] for i in range(len(held))] == [[f] for f in found] + [[]] * len(other)
 
 
+def test_thresholds_cover_all_rows_in_any_order(spark):
+    r = random.Random(14)  # made-up contacts; the addresses come last
+    rows = [(i, f"{prose(r, 9)} +1 ({r.randrange(200, 999)}) 555-{r.randrange(10**4):04d} {prose(r, 9)}" if i < 600 else
+             f"{prose(r, 9)} {prose(r, 1)}@{prose(r, 1)}.example.org {prose(r, 9)}") for i in range(700)]
+    one, other = (personal_data.fit_selector(spark.createDataFrame(x, "doc_id long, text string").coalesce(1), max_proposals=400)
+                  for x in (rows, rows[::-1]))
+    assert set(one.thresholds) == {0, 3}
+    assert one.thresholds == other.thresholds
+
+
 @pytest.mark.parametrize("text, names", [
     (None, []), ("", []), ("software", []), ("Ends. Released under the MIT License.\nMore", ["MIT"]),
     ("Licensed under the Apache License, Version 2.0. Licensed under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0"]),
