@@ -8,13 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflowkit.llm import decontaminate, licenses, packing, passages, personal_data, repetition, simhash, token_files, token_totals, toxicity
+from lakeflowkit.llm import (decontaminate, language, licenses, packing, passages, personal_data, repetition, simhash,
+                             token_files, token_totals, toxicity, whitening)
 from lakeflowkit.sources.storage import new_work_dir
 from lakeflowkit.sources.tables import read_table
 
 SEQUENCE_IDS = 1024
 NEAR_BITS, SHINGLE_WORDS = 2, 3
 PASSAGE_WORDS = 20
+COMPONENTS = 8
 
 
 def tokenizer_path(name: str) -> str:
@@ -125,3 +127,17 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     kept = passages.without_repeats(docs, PASSAGE_WORDS, new_work_dir(spark, "passages"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the components of greatest variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]), COMPONENTS)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of those whose language is known."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = language.language(docs["text"], language.learn(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
