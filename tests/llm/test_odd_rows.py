@@ -4,8 +4,8 @@ and further columns whose names are those that the operators use themselves."""
 import pytest
 from pyspark.sql import functions as F
 
-from lakeflowkit.llm import (decontaminate, licenses, packing, passages, personal_data, repetition, simhash,
-                             token_files, token_totals, toxicity)
+from lakeflowkit.llm import (decontaminate, language, licenses, packing, passages, personal_data, repetition, simhash,
+                             spellings, token_files, token_totals, toxicity)
 
 TEXT = " ".join(f"word{i}" for i in range(70))
 ROWS = [(1, TEXT), (1, TEXT), (2, None), (3, ""), (4, TEXT + " x" * 200_000), (None, "no id " + TEXT), (None, None), (5, "é")]
@@ -37,6 +37,11 @@ def leaks(spark, df, path, tokenizers_dir):
     return decontaminate.contaminated(df, bench)
 
 
+def languages(spark, df, path, tokenizers_dir):
+    found = language.language(df.text, language.learn(df.withColumn("lang", F.lit("xx"))))
+    return df.select("doc_id", found.alias("found"))
+
+
 # Each operator, and the rows that it returns for ROWS.
 OPERATORS = {
     "toxicity": (scores, 8),
@@ -50,6 +55,8 @@ OPERATORS = {
     "near duplicates": (lambda spark, df, *_: simhash.near_duplicates(df, 2, 3), 8),
     "token totals": (totals, 5),
     "licences": (lambda spark, df, *_: licenses.scan(df), 8),
+    "language": (languages, 8),
+    "spellings": (lambda spark, df, path, at: spellings.variants(spellings.word_counts(df, 1), 2, path), 5),
 }
 
 
