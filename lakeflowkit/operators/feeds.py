@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from lakeflowkit.functions import feeds as ff
 
+REJECTED = (ff.COUNT_MISMATCH, ff.BAD_TRAILER)
+COUNTED = (ff.ACCEPTED, *REJECTED)
+
 
 def run_stats(lines: DataFrame) -> DataFrame:
     """``run_id, lines, line_count, last_line_no, trailer, declared_count`` per run with lines.
@@ -34,46 +37,35 @@ def run_stats(lines: DataFrame) -> DataFrame:
 
 
 def verdicts(runs: DataFrame, stats: DataFrame) -> DataFrame:
-    """One row per manifest run with both verdicts and the audit fields.
+    """One row per manifest run with its outcome and the audit fields."""
+    return judged(runs.select("run_id", "feed", "source_url", "batch_ts", "fetch_status").join(
+        stats, "run_id", "left"))
+
+
+def judged(runs: DataFrame) -> DataFrame:
+    """The verdict on every run, from its manifest row and its line statistics.
 
-    ``reconcile_status`` compares counts for every run whose pull answered 2xx and landed
-    lines (null otherwise). ``status`` is the ingestion outcome, in order of precedence:
-    FETCH_FAILED (no source or no 2xx answer, whatever landed), NO_DATA (no lines),
-    BAD_TRAILER (no declared count), COUNT_MISMATCH, ACCEPTED.
+    ``status``, in order of precedence: FETCH_FAILED (no source or no 2xx answer, whatever
+    landed), NO_DATA (no lines), BAD_TRAILER (no declared count), COUNT_MISMATCH, ACCEPTED.
     """
-    j = runs.select("run_id", "feed", "source_url", "batch_ts", "fetch_status").join(
-        stats, "run_id", "left")
-    has_lines = F.coalesce(F.col("lines"), F.lit(0)) > 0
-    count_verdict = (F.when(F.col("declared_count").isNull(), F.lit(ff.BAD_TRAILER))
-                     .when(F.col("declared_count") != F.col("line_count"),
-                           F.lit(ff.COUNT_MISMATCH))
-                     .otherwise(F.lit(ff.ACCEPTED)))
-    fetched = ff.fetch_ok("fetch_status")
-    status = (F.when(F.col("source_url").isNull() | ~fetched, F.lit(ff.FETCH_FAILED))
-              .when(~has_lines, F.lit(ff.NO_DATA))
-              .otherwise(count_verdict))
-    counted = ~F.col("status").isin(ff.FETCH_FAILED, ff.NO_DATA)
-    return (j.withColumn("datadt", ff.batch_hour("batch_ts"))
-            .withColumn("reconcile_status", F.when(fetched & has_lines, count_verdict))
-            .withColumn("status", status)
-            .select("run_id", "feed", "batch_ts", "datadt", "status",
-                    ff.status_code("status").alias("code"),
-                    F.when(counted, F.col("declared_count")).alias("declared_count"),
-                    F.when(counted, F.col("line_count")).alias("line_count"),
-                    F.when(F.col("status") == ff.ACCEPTED, F.col("lines") - 1)
-                    .otherwise(F.lit(0)).cast("bigint").alias("rows_published"),
-                    "reconcile_status",
-                    F.col("declared_count").alias("trailer_count"),
-                    F.col("line_count").alias("newline_count"),
-                    "lines", "last_line_no"))
+    counted = F.col("status").isin(*COUNTED)
+    return runs.withColumn("datadt", ff.batch_hour("batch_ts")).withColumn(
+        "status", F.when(F.col("source_url").isNull() | ~ff.fetch_ok("fetch_status"), F.lit(ff.FETCH_FAILED))
+        .when(F.coalesce("lines", F.lit(0)) == 0, F.lit(ff.NO_DATA))
+        .when(F.col("declared_count").isNull(), F.lit(ff.BAD_TRAILER))
+        .when(F.col("declared_count") != F.col("line_count"), F.lit(ff.COUNT_MISMATCH))
+        .otherwise(F.lit(ff.ACCEPTED))).select(
+        "run_id", "feed", "batch_ts", "datadt", "status", ff.status_code("status").alias("code"),
+        F.when(counted, F.col("declared_count")).alias("declared_count"),
+        F.when(counted, F.col("line_count")).alias("line_count"),
+        F.when(F.col("status") == ff.ACCEPTED, F.col("lines") - 1)
+        .otherwise(F.lit(0)).cast("bigint").alias("rows_published"),
+        "last_line_no")
 
 
 def reconcile(v: DataFrame) -> DataFrame:
-    """``run_id, declared_count, line_count, status`` for runs fetched 2xx with lines."""
-    return v.where(F.col("reconcile_status").isNotNull()).select(
-        "run_id", F.col("trailer_count").alias("declared_count"),
-        F.col("newline_count").alias("line_count"),
-        F.col("reconcile_status").alias("status"))
+    """``run_id, declared_count, line_count, status`` for the runs whose counts were compared."""
+    return v.where(F.col("status").isin(*COUNTED)).select("run_id", "declared_count", "line_count", "status")
 
 
 def audit_rows(v: DataFrame) -> DataFrame:
@@ -87,8 +79,8 @@ def missing_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:
     return runs.join(seen, "run_id", "left_anti").select("run_id", "feed")
 
 
-def runs_with(v: DataFrame, statuses: list[str], column: str = "status") -> DataFrame:
-    return v.where(F.col(column).isin(*statuses)).select(
+def runs_with(v: DataFrame, *statuses: str) -> DataFrame:
+    return v.where(F.col("status").isin(*statuses)).select(
         "run_id", "feed", "datadt", "batch_ts", "last_line_no")
 
 
@@ -98,7 +90,7 @@ def lines_of(lines: DataFrame, chosen: DataFrame, drop_last: bool) -> DataFrame:
     out = lines.join(chosen, "run_id")
     if drop_last:
         out = out.where(F.col("line_no") < F.col("last_line_no"))
-    return out.select("run_id", "feed", "datadt", "line_no", "value")
+    return out.select("run_id", "feed", "datadt", "line_no", "value", "last_line_no")
 
 
 def publish_choice(v: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ from lakeflowkit.sources.tables import read_table
 from lakeflowkit.sources.zones import Zones
 
 STAGES = ("quarantine", "archive", "publish", "audit")
-REJECTED = [ff.COUNT_MISMATCH, ff.BAD_TRAILER]
 
 
 class PublishFailed(RuntimeError):
@@ -61,41 +60,55 @@ def compute_verdicts(runs: DataFrame, lines: DataFrame, checkpoint: bool = True)
     return v
 
 
-def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Zones,
-                 stages=STAGES, raise_on_publish_failure: bool = True,
-                 published_before: DataFrame | None = None,
-                 batch_id: int | None = None) -> IngestResult:
+def publish_feed_hours(spark: SparkSession, lines: DataFrame, choice: DataFrame, zone: Zones) -> list[str]:
+    """Write the chosen feed-hours to the lake, each in place of what it held; return the hours marked ready.
+
+    A run that had only its trailer leaves its feed-hour without a line.
+    """
+    zones.clear(spark, zone.lake, choice.where("rows_published = 0").select("datadt", "feed"))
+    zones.write_lake(lines, zone.lake)
+    return zones.mark_ready(spark, zone.lake, choice)
+
+
+def ingest_feeds(spark: SparkSession, runs: DataFrame, lines: DataFrame, zone: Zones, stages=STAGES,
+                 raise_on_publish_failure: bool = True) -> IngestResult:
     """Validate, quarantine, archive, publish and audit every run of the manifest.
 
-    ``stages`` runs a subset of the stages (e.g. to redo only the archive). A lake that
-    refuses writes does not stop the archive: the accepted runs are audited PUBLISH_FAILED
-    (code 3), the audit is written, and then :class:`PublishFailed` is raised.
+    ``stages`` runs a subset of the stages (e.g. to redo only the archive). See :func:`settle`.
+    """
+    return settle(spark, compute_verdicts(runs, lines), lines, zone, stages, raise_on_publish_failure)
+
+
+def settle(spark: SparkSession, v: DataFrame, lines: DataFrame, zone: Zones, stages=STAGES,
+           raise_on_publish_failure: bool = True, batch_id: int | None = None) -> IngestResult:
+    """Do what the verdicts ``v`` say: move the runs' lines to their zones and record the outcome.
+
+    A lake that refuses writes does not stop the archive: the accepted runs are audited
+    PUBLISH_FAILED (code 3), the audit is written, and then :class:`PublishFailed` is raised.
 
     Every call records the feed-hours it published in the zones' registry. A feed-hour is
     rewritten only by the run it holds or a later one, so an older run never replaces a newer
-    one, whichever call brings it. ``published_before`` replaces what the registry says
-    (``feed, datadt, batch_ts, run_id``). With ``batch_id`` the audit rows and the published
-    feed-hours of the call are written to ``batch_id=<id>`` partitions, replaced if the same
-    batch is run again.
+    one, whichever call brings it. An accepted run that an earlier call rejected leaves the
+    quarantine. With ``batch_id`` the audit rows and the published feed-hours of the call are
+    written to ``batch_id=<id>`` partitions, replaced if the same batch is run again.
     """
-    v = compute_verdicts(runs, lines)
     choice = fo.publish_choice(v)
-    if published_before is None:
-        published_before = zones.read_registry(spark, zone.registry)
-    choice = storage.written_once(fo.not_older_than(choice, published_before), "feed-hours")
+    before = zones.read_registry(spark, zone.registry)
+    if batch_id is not None:
+        before = before.where(F.col("batch_id") < batch_id)
+    choice = storage.written_once(fo.not_older_than(choice, before), "feed-hours")
 
     def quarantine():
-        rejected = fo.runs_with(v, REJECTED)
+        zones.clear(spark, zone.quarantine, fo.runs_with(v, ff.ACCEPTED).select("run_id"))
+        rejected = fo.runs_with(v, *fo.REJECTED)
         zones.write_quarantine(fo.lines_of(lines, rejected, drop_last=False), zone.quarantine)
 
     def archive():
-        accepted = fo.runs_with(v, [ff.ACCEPTED])
+        accepted = fo.runs_with(v, ff.ACCEPTED)
         zones.write_archive(fo.lines_of(lines, accepted, drop_last=True), zone.archive)
 
     def publish():
-        zones.write_lake(fo.lines_of(lines, choice.select(
-            "run_id", "feed", "datadt", "last_line_no"), drop_last=True), zone.lake)
-        return zones.mark_ready(spark, zone.lake, choice)
+        return publish_feed_hours(spark, fo.lines_of(lines, choice, drop_last=True), choice, zone)
 
     # The zone writes depend only on the checkpointed verdicts, so they run as concurrent
     # Spark jobs; each one's failure is kept apart (a refused lake must not stop the archive).
@@ -154,8 +167,7 @@ def restore_lake(spark: SparkSession, runs: DataFrame, zone: Zones) -> DataFrame
         size.alias("rows_published"), size.alias("last_line_no"))
     choice = storage.written_once(fo.not_older_than(
         fo.publish_choice(archived), zones.read_registry(spark, zone.registry)), "feed-hours")
-    zones.write_lake(fo.lines_of(lines, choice.select("run_id", "feed", "datadt"), drop_last=False), zone.lake)
-    zones.mark_ready(spark, zone.lake, choice)
+    publish_feed_hours(spark, fo.lines_of(lines, choice, drop_last=False), choice, zone)
     zones.write_batch(choice.select("feed", "datadt", "batch_ts", "run_id", "rows_published"),
                       zone.registry, zones.new_batch_id())
     return choice
@@ -223,7 +235,7 @@ def feed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_strip_trailer(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = feed_lines(spark, tables_dir)
     v = compute_verdicts(feed_runs(spark, tables_dir), lines)
-    ok = fo.runs_with(v, [ff.ACCEPTED], column="reconcile_status")
+    ok = fo.runs_with(v, ff.ACCEPTED)
     return fo.lines_of(lines, ok, drop_last=True).select("run_id", "line_no", "value")
 
 
@@ -233,7 +245,7 @@ def feed_reject(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = feed_runs(spark, tables_dir)
     v = compute_verdicts(runs, lines)
     zone = _work(spark, "feed-reject")
-    bad = fo.runs_with(v, REJECTED, column="reconcile_status")
+    bad = fo.runs_with(v, *fo.REJECTED)
     zones.write_quarantine(fo.lines_of(lines, bad, drop_last=False), zone.quarantine)
     back = zones.read_quarantine(spark, zone.quarantine)
     return back.join(runs.select("run_id", "feed"), "run_id").select(
@@ -245,31 +257,25 @@ def feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = feed_lines(spark, tables_dir)
     v = compute_verdicts(feed_runs(spark, tables_dir), lines)
     zone = _work(spark, "feed-archive")
-    ok = fo.runs_with(v, [ff.ACCEPTED], column="reconcile_status")
+    ok = fo.runs_with(v, ff.ACCEPTED)
     zones.write_archive(fo.lines_of(lines, ok, drop_last=True), zone.archive)
     return zones.read_archive(spark, zone.archive)
 
 
 def published_feed_hours(spark: SparkSession, lake: str, published: DataFrame) -> DataFrame:
     """``feed, datadt, run_id, lines_published`` for the feed-hours a job published, with
-    the line counts as read back from the lake (0 for a run that had only its trailer)."""
+    the line counts as read back from the lake."""
     back = (zones.read_lake(spark, lake).groupBy("feed", "datadt")
             .agg(F.count(F.lit(1)).alias("n")))
     return published.join(back, ["feed", "datadt"], "left").select(
-        "feed", "datadt", "run_id",
-        F.when(F.col("rows_published") > 0, F.coalesce("n", F.lit(0))).otherwise(0)
-        .cast("bigint").alias("lines_published"))
+        "feed", "datadt", "run_id", F.coalesce("n", F.lit(0)).alias("lines_published"))
 
 
 def lake_lines(spark: SparkSession, lake: str, published: DataFrame,
                hours: list[str] | None = None) -> DataFrame:
-    """``feed, datadt, run_id, line_no, value`` for every line in the lake (of some hours).
-
-    A run that published nothing but its trailer has no lines, although the folder of its
-    feed-hour may still hold those of the run before it.
-    """
-    held = published.where("rows_published > 0").select("feed", "datadt", "run_id")
-    return zones.read_lake(spark, lake, hours).join(held, ["feed", "datadt"]).select(
+    """``feed, datadt, run_id, line_no, value`` for every line in the lake (of some hours)."""
+    return zones.read_lake(spark, lake, hours).join(
+        published.select("feed", "datadt", "run_id"), ["feed", "datadt"]).select(
         "feed", "datadt", "run_id", F.col("line_no").cast("int"), "value")
 
 
@@ -374,28 +380,27 @@ j AS (
   FROM feed_runs r LEFT JOIN s USING (run_id))
 SELECT *,
   CASE WHEN source_url IS NULL OR NOT fetched THEN 'FETCH_FAILED'
-       WHEN NOT has_lines THEN 'NO_DATA' ELSE count_verdict END AS status,
-  CASE WHEN fetched AND has_lines THEN count_verdict END AS reconcile_status
+       WHEN NOT has_lines THEN 'NO_DATA' ELSE count_verdict END AS status
 FROM j
 """
 FEED_RECONCILE_SQL = f"""
-SELECT run_id, declared_count, line_count, reconcile_status AS status
-FROM ({_VERDICTS_SQL}) WHERE reconcile_status IS NOT NULL
+SELECT run_id, declared_count, line_count, status
+FROM ({_VERDICTS_SQL}) WHERE status IN ('ACCEPTED', 'COUNT_MISMATCH', 'BAD_TRAILER')
 """
 FEED_STRIP_TRAILER_SQL = f"""
 SELECT l.run_id, l.line_no, l.value FROM feed_lines l
 JOIN ({_VERDICTS_SQL}) v ON l.run_id = v.run_id
-WHERE v.reconcile_status = 'ACCEPTED' AND l.line_no < v.last_line_no
+WHERE v.status = 'ACCEPTED' AND l.line_no < v.last_line_no
 """
 FEED_REJECT_SQL = f"""
 SELECT l.run_id, v.feed, l.line_no, l.value FROM feed_lines l
 JOIN ({_VERDICTS_SQL}) v ON l.run_id = v.run_id
-WHERE v.reconcile_status IN ('COUNT_MISMATCH', 'BAD_TRAILER')
+WHERE v.status IN ('COUNT_MISMATCH', 'BAD_TRAILER')
 """
 FEED_ARCHIVE_SQL = f"""
 SELECT l.run_id, v.datadt, l.line_no, l.value FROM feed_lines l
 JOIN ({_VERDICTS_SQL}) v ON l.run_id = v.run_id
-WHERE v.reconcile_status = 'ACCEPTED' AND l.line_no < v.last_line_no
+WHERE v.status = 'ACCEPTED' AND l.line_no < v.last_line_no
 """
 FEED_INGEST_SQL = f"""
 SELECT run_id, feed, datadt, status,

@@ -41,12 +41,12 @@ _BOM_BYTES = 3
 def write_line_files(lines: DataFrame, root: str, key: str | list[str],
                      order: str | list[str], value: str = "value",
                      compression: str | None = None, partitions: int | None = None,
-                     replace: str = "partitions", split_large_keys: bool = False) -> None:
+                     replace: str = "partitions", task: Column | None = None) -> None:
     """Write one text file per key value below ``root``, lines sorted by ``order``.
 
-    With ``split_large_keys`` rows are range-partitioned on key and order instead: a key
-    holding a large share of the rows is written by several tasks as several part files in
-    its folder, whose names sort in line order (read them with ``position_within='dir'``).
+    ``task`` numbers the task that writes a row, from 0. With it a key that holds a large
+    share of the rows can be spread over several tasks, which write part files into its folder; their
+    names sort in line order if the numbers do (read them with ``position_within='dir'``).
 
     ``replace='partitions'`` replaces only the key directories being written (dynamic
     partition overwrite), so a rerun rewrites its own files and leaves the others alone;
@@ -57,9 +57,9 @@ def write_line_files(lines: DataFrame, root: str, key: str | list[str],
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
     n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = lines.select(*keys, *orders, value)
-    rows = (rows.repartitionByRange(n, *keys, *orders) if split_large_keys
-            else rows.repartition(n, *keys))
+    rows = lines if task is None else lines.repartitionById(n, task)
+    rows = rows.select(*keys, *orders, value)
+    rows = rows if task is not None else rows.repartition(n, *keys)
     staged = (rows.sortWithinPartitions(*keys, *orders)
               .select(*keys, F.col(value).alias("value")))
     w = staged.write.partitionBy(*keys)

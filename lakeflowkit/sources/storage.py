@@ -75,6 +75,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def empty_file(spark: SparkSession, uri: str) -> None:
+    """Leave nothing in a file, named as Spark's ``_metadata.file_path`` names it."""
+    touch(spark, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        spark.sparkContext._jvm.java.net.URI(uri)).toString())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -93,6 +99,17 @@ def mkdirs(spark: SparkSession, path: str) -> bool:
     return bool(fs.mkdirs(p))
 
 
+def arrow_can_open(uri: str) -> bool:
+    """Whether executors can open files there with their own filesystem library."""
+    try:
+        import pyarrow.fs as pafs
+
+        pafs.FileSystem.from_uri(uri)
+        return True
+    except Exception:  # unknown scheme or no native client for it
+        return False
+
+
 def arrow_uri(path: str) -> str:
     """The same location as a URI that ``pyarrow.fs.FileSystem.from_uri`` accepts."""
     if path.startswith("file:") and not path.startswith("file://"):

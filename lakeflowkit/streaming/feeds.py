@@ -3,37 +3,35 @@
 Two queries:
 
 1. Landing: feed lines arriving as Parquet files are appended, exactly once, to a landed
-   lines table (Spark's file sink, in a fixed number of buckets by run).
-2. Ingestion: wakes up for manifest rows and for landed lines, whichever come first. Each
-   micro-batch judges the runs it has news of by all of their lines so far, through the batch
-   ingestion (verdicts, quarantine, archive, lake, audit), so a run listed before its lines
-   is judged again when they land, and its last audit row counts. The lake registry of
-   feed-hours published by earlier batches decides what a batch may overwrite, so a run that
-   lands days late never replaces a later run's feed-hour.
-
-Every write of a micro-batch is keyed by its batch id or by run and feed-hour partitions,
-so a batch replayed after a crash rewrites the same files: nothing is lost or doubled.
+   lines table with one folder per run (Spark's file sink).
+2. Ingestion: wakes up for manifest rows and for landed lines, whichever come first. Its
+   state holds one row per run: the manifest row, the counts of the lines that came so far
+   and the last of them. That is all a verdict needs, so a run that lands in parts is judged
+   again after each part without reading the earlier ones, and its last audit row counts. Only the lines of
+   runs with news are read, to move them to their zone; the rest of the landed lines is not touched.
+
+A run that lands days late never replaces a later run's feed-hour, and one that is accepted
+after all leaves the quarantine. Every write of a micro-batch is keyed by its batch id or by run and
+feed-hour partitions, so a batch replayed after a crash rewrites the same files: nothing is
+lost or doubled. The state grows by a short row per run; for many runs keep it in the RocksDB state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeflowkit.plans.feeds import ingest_feeds
-from lakeflowkit.sources import storage, zones
+from lakeflowkit.functions.feeds import declared_count
+from lakeflowkit.operators import feeds as fo
+from lakeflowkit.plans.feeds import settle
+from lakeflowkit.sources import storage
 from lakeflowkit.sources.zones import Zones
 
 RUN_SCHEMA = ("run_id bigint, feed string, source_url string, batch_ts timestamp, "
               "fetch_status int, landed_at timestamp")
-LINE_SCHEMA = "run_id bigint, line_no int, value string, terminated boolean"
-LANDED_SCHEMA = f"{LINE_SCHEMA}, bucket int"
-BUCKETS = 16
-
-
-def _bucket(run_id: str = "run_id") -> Column:
-    return F.pmod(F.xxhash64(run_id), F.lit(BUCKETS)).cast("int").alias("bucket")
+LANDED_SCHEMA = "line_no int, value string, terminated boolean, run_id bigint"
+LINES_PER_TASK = 1_000_000
 
 
 def _trigger(w, available_now: bool, processing_time: str | None):
@@ -47,34 +45,40 @@ def _trigger(w, available_now: bool, processing_time: str | None):
 def start_line_landing(spark: SparkSession, source: str, landed: str, checkpoint: str,
                        available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
-    lines = spark.readStream.schema(LINE_SCHEMA).parquet(source).select("*", _bucket())
-    w = (lines.writeStream.format("parquet").outputMode("append").partitionBy("bucket")
+    lines = spark.readStream.schema(LANDED_SCHEMA).parquet(source).repartition(
+        F.col("run_id"), F.floor(F.col("line_no") / LINES_PER_TASK))
+    w = (lines.writeStream.format("parquet").outputMode("append").partitionBy("run_id")
          .option("path", landed).option("checkpointLocation", checkpoint))
     return _trigger(w, available_now, processing_time).start()
 
 
-def _published_before(spark: SparkSession, registry: str, batch_id: int) -> DataFrame:
-    return zones.read_registry(spark, registry).where(F.col("batch_id") < batch_id)
+def run_states(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """A row per run of what the two streams told about it: manifest columns and line statistics."""
+    manifest = F.struct("feed", "source_url", "batch_ts", "fetch_status")
+    told = lines.select("run_id", "line_no", "value", "terminated").unionByName(
+        runs.select("run_id", manifest.alias("manifest")), allowMissingColumns=True)
+    return told.groupBy("run_id").agg(
+        F.max("manifest").alias("manifest"), F.count("line_no").alias("lines"),
+        F.count_if("terminated").alias("line_count"), F.max("line_no").alias("last_line_no"),
+        F.max_by("value", "line_no").alias("trailer"))
 
 
 def start_feed_ingest(spark: SparkSession, runs_source: str, landed: str, zone: Zones,
                       checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     storage.mkdirs(spark, landed)
-    listed = spark.readStream.schema(RUN_SCHEMA).parquet(runs_source).select("run_id")
-    arrived = spark.readStream.schema(LANDED_SCHEMA).parquet(landed).select("run_id")
+    states = run_states(spark.readStream.schema(RUN_SCHEMA).parquet(runs_source),
+                        spark.readStream.schema(LANDED_SCHEMA).parquet(landed))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        news = storage.written_once(batch.distinct().select("run_id", _bucket()), "feed-news")
-        runs = spark.read.schema(RUN_SCHEMA).parquet(runs_source).join(
-            news, "run_id", "left_semi").dropDuplicates(["run_id"])
-        lines = spark.read.schema(LANDED_SCHEMA).parquet(landed).join(
-            news, ["bucket", "run_id"], "left_semi")
-        ingest_feeds(spark, runs, lines.select("run_id", "line_no", "value", "terminated"),
-                     zone, published_before=_published_before(spark, zone.registry, batch_id),
-                     batch_id=batch_id)
-
-    w = (listed.union(arrived).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+        listed = batch.where("manifest is not null").select("*", "manifest.*")
+        v = storage.written_once(
+            fo.judged(listed.withColumn("declared_count", declared_count("trailer"))), "feed-verdicts")
+        counted = [r.run_id for r in v.where(F.col("status").isin(*fo.COUNTED)).select("run_id").collect()]
+        lines = spark.read.schema(LANDED_SCHEMA).parquet(landed).where(F.col("run_id").isin(counted))
+        settle(spark, v, lines, zone, batch_id=batch_id)
+
+    w = states.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
 
 

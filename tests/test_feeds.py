@@ -134,14 +134,13 @@ def test_lake_down(spark, scratch):
 def test_late_run_does_not_replace_newer(spark, scratch):
     runs, lines = _fixture(spark)
     zone = Zones.under(scratch)
-    newer = runs.where(F.col("run_id") == 11)
-    feeds.ingest_feeds(spark, newer, lines, zone, batch_id=0)
-    late = runs.where(F.col("run_id") == 1)
-    before = spark.read.parquet(zone.registry).select("feed", "datadt", "batch_ts", "run_id")
-    res = feeds.ingest_feeds(spark, late, lines, zone, published_before=before, batch_id=1)
-    assert res.published.count() == 0
-    values = [r.value for r in zones.read_lake(spark, zone.lake).orderBy("line_no").collect()]
-    assert values == ["id,name\r", "1,a\r", "2,b\r", "1,a\r"]
+    newer, late = (feeds.compute_verdicts(runs.where(F.col("run_id") == i), lines) for i in (11, 1))
+    feeds.settle(spark, newer, lines, zone, batch_id=0)
+    for _ in range(2):  # the second time the batch is replayed
+        res = feeds.settle(spark, late, lines, zone, batch_id=1)
+        assert res.published.count() == 0
+        values = [r.value for r in zones.read_lake(spark, zone.lake).orderBy("line_no").collect()]
+        assert values == ["id,name\r", "1,a\r", "2,b\r", "1,a\r"]
 
 
 def test_feed_spanning_many_splits(spark, scratch):
@@ -242,6 +241,39 @@ def test_repeated_calls_keep_the_latest_run_of_a_feed_hour(spark, scratch):
     assert _held(spark, zone) == {("a", 1): ["x"], ("b", 4): []}
 
 
+def test_a_rerun_with_only_a_trailer_empties_its_feed_hour(spark, scratch):
+    # Made-up feeds whose names need escaping in a path; "b c/%" is published again without data.
+    zone = Zones.under(scratch)
+    feeds.ingest_feeds(spark, _runs(spark, (1, "a é", H0), (2, "b c/%", H0), (3, "b c/%", H1)),
+                       _lines(spark, *(_file(i, ["x", "y", "T|3"]) for i in (1, 2, 3))), zone)
+    feeds.ingest_feeds(spark, _runs(spark, (4, "b c/%", H0_LATER)), _lines(spark, _file(4, ["T|1"])), zone)
+    assert _held(spark, zone) == {("a é", 1): ["x", "y"], ("b c/%", 4): [], ("b c/%", 3): ["x", "y"]}
+    lines = spark.read.schema("value string, datadt string, feed string").text(zone.lake)
+    assert sorted(map(tuple, lines.select("datadt", "feed").distinct().collect())) == [
+        ("2024010100", "a é"), ("2024010101", "b c/%")]
+
+
+def test_an_accepted_run_leaves_the_quarantine(spark, scratch):
+    # A made-up file that was cut short at first, beside one that stays wrong.
+    zone = Zones.under(scratch)
+    runs = _runs(spark, (1, "a", H0), (2, "b", H0))
+    feeds.ingest_feeds(spark, runs, _lines(spark, _file(1, ["x"]), _file(2, ["x", "T|9"])), zone)
+    assert zones.read_quarantine(spark, zone.quarantine).count() == 3
+    feeds.ingest_feeds(spark, runs, _lines(spark, _file(1, ["x", "T|2"]), _file(2, ["x", "T|9"])), zone)
+    assert {r.run_id for r in zones.read_quarantine(spark, zone.quarantine).collect()} == {2}
+
+
+def test_a_large_feed_hour_is_written_in_order_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(zones, "LINES_PER_FILE", 100)
+    n = 950
+    lines = spark.range(1, n + 1).select(F.lit("2024010100").alias("datadt"), F.lit("a").alias("feed"), F.col("id").alias(
+        "line_no"), F.col("id").cast("string").alias("value"), F.lit(n).alias("last_line_no"))
+    zones.write_lake(lines, f"{scratch}/lake")
+    assert len([f for f in os.listdir(f"{scratch}/lake/datadt=2024010100/feed=a") if f.startswith("part-")]) == 8
+    back = zones.read_lake(spark, f"{scratch}/lake").orderBy("line_no").collect()
+    assert [r.value for r in back] == [str(i) for i in range(1, n + 1)]
+
+
 def test_zones_without_runs_read_as_empty(spark, scratch):
     zone = Zones.under(scratch)
     res = feeds.ingest_feeds(spark, _runs(spark, (1, "a", H0)), _lines(spark, _file(1, ["x", "T|9"])), zone)

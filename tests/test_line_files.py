@@ -3,6 +3,8 @@
 import gzip
 import os
 
+from pyspark.sql import functions as F
+
 from lakeflowkit.sources.line_files import read_line_files, write_line_files
 
 
@@ -65,7 +67,7 @@ def test_large_key_split_over_part_files(spark, scratch):
     rows = [("hot", i, f"h{i}") for i in range(1, 3001)] + [("cold", 1, "c1")]
     df = spark.createDataFrame(rows, "k string, line_no bigint, value string")
     write_line_files(df, scratch, key="k", order="line_no", partitions=6,
-                     split_large_keys=True, replace="all")
+                     task=F.floor(F.col("line_no") / 1000).cast("int"), replace="all")
     hot = [n for n in os.listdir(f"{scratch}/k=hot") if n.startswith("part-")]
     assert len(hot) > 1
     back = read_line_files(spark, scratch, "k string", position_within="dir")

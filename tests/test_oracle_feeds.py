@@ -32,3 +32,13 @@ def test_matches_reference_sql(spark, data_dir, fn, sql, sf):
 def test_hour_completeness(spark, data_dir, sf):
     d = f"{data_dir}/{sf}"
     assert_same(feeds.feed_hour_completeness(spark, d), d, feeds.FEED_HOUR_COMPLETENESS_SQL)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_reconciled_runs_have_the_status_of_the_ingestion(spark, data_dir, sf):
+    d = f"{data_dir}/{sf}"
+    audit = {r.run_id: r.status for r in feeds.feed_ingest_job(spark, d).collect()}
+    judged = {r.run_id: r.status for r in feeds.feed_reconcile(spark, d).collect()}
+    assert judged == {i: s for i, s in audit.items() if s not in ("FETCH_FAILED", "NO_DATA")}
+    pulled = feeds.feed_runs(spark, d).where("source_url is not null")
+    assert set(judged) <= {r.run_id for r in pulled.collect()}
