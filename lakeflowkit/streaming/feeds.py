@@ -63,6 +63,11 @@ def run_states(runs: DataFrame, lines: DataFrame) -> DataFrame:
         F.max_by("value", "line_no").alias("trailer"))
 
 
+def landed_lines(spark: SparkSession, landed: str, run_ids: list[int]) -> DataFrame:
+    """The landed lines of some runs; only the folders of these runs are read."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(landed).where(F.col("run_id").isin(run_ids))
+
+
 def start_feed_ingest(spark: SparkSession, runs_source: str, landed: str, zone: Zones,
                       checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
@@ -75,8 +80,7 @@ def start_feed_ingest(spark: SparkSession, runs_source: str, landed: str, zone:
         v = storage.written_once(
             fo.judged(listed.withColumn("declared_count", declared_count("trailer"))), "feed-verdicts")
         counted = [r.run_id for r in v.where(F.col("status").isin(*fo.COUNTED)).select("run_id").collect()]
-        lines = spark.read.schema(LANDED_SCHEMA).parquet(landed).where(F.col("run_id").isin(counted))
-        settle(spark, v, lines, zone, batch_id=batch_id)
+        settle(spark, v, landed_lines(spark, landed, counted), zone, batch_id=batch_id)
 
     w = states.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()

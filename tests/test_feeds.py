@@ -281,7 +281,8 @@ def test_zones_without_runs_read_as_empty(spark, scratch):
     assert zones.read_archive(spark, zone.archive).count() == 0
     assert zones.read_lake(spark, zone.lake).count() == 0
     assert zones.read_quarantine(spark, zone.quarantine).count() == 2
-    feeds.ingest_feeds(spark, _runs(spark, (2, "a", H0)), _lines(spark, _file(2, ["x", "T|2"])), zone, batch_id=0)
+    lines = _lines(spark, _file(2, ["x", "T|2"]))
+    feeds.settle(spark, feeds.compute_verdicts(_runs(spark, (2, "a", H0)), lines), lines, zone, batch_id=0)
     assert _held(spark, zone) == {("a", 2): ["x"]}
 
 

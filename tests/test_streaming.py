@@ -60,8 +60,8 @@ def test_feed_runs_listed_before_their_lines_are_judged_again(spark, scratch):
         spark.createDataFrame(rows, fs.RUN_SCHEMA).write.parquet(f"{scratch}/runs/c{runs[0]}")
 
     def land(run):
-        rows = [(run, 0, f"line of {run}", True), (run, 1, "T|2", True)]
-        spark.createDataFrame(rows, fs.LINE_SCHEMA).write.parquet(f"{scratch}/lines/c{run}")
+        rows = [(0, f"line of {run}", True, run), (1, "T|2", True, run)]
+        spark.createDataFrame(rows, fs.LANDED_SCHEMA).write.parquet(f"{scratch}/lines/c{run}")
         fs.start_line_landing(spark, f"{scratch}/lines/*", f"{scratch}/landed", f"{scratch}/a").awaitTermination()
 
     def statuses():
@@ -75,3 +75,27 @@ def test_feed_runs_listed_before_their_lines_are_judged_again(spark, scratch):
     list_runs(2)
     assert statuses() == [(1, "ACCEPTED"), (2, "ACCEPTED"), (3, "NO_DATA")]
     assert sorted(r.value for r in zones.read_lake(spark, zone.lake).collect()) == ["line of 1", "line of 2"]
+
+
+def test_a_run_that_lands_in_parts_is_judged_by_all_of_them(spark, scratch):
+    # A made-up file of three lines in two parts, beside one that landed whole before.
+    zone = Zones.under(f"{scratch}/zones")
+    rows = [(r, "f", "u", datetime(2024, 1, 1, r), 200, None) for r in (1, 2)]
+    spark.createDataFrame(rows, fs.RUN_SCHEMA).write.parquet(f"{scratch}/runs/c0")
+    parts = [[(1, "a", True, 1), (2, "T|2", True, 1), (1, "x", True, 2), (2, "y", True, 2)],
+             [(3, "T|3", True, 2)]]
+    held = []
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, fs.LANDED_SCHEMA).write.parquet(f"{scratch}/lines/c{i}")
+        fs.start_line_landing(spark, f"{scratch}/lines/*", f"{scratch}/landed", f"{scratch}/a").awaitTermination()
+        query = fs.start_feed_ingest(spark, f"{scratch}/runs/*", f"{scratch}/landed", zone, f"{scratch}/b")
+        query.awaitTermination()
+        statuses = {r.run_id: r.status for r in fs.read_stream_audit(spark, zone).collect()}
+        held.append((statuses[1], statuses[2], zones.read_quarantine(spark, zone.quarantine).count()))
+    assert held == [("ACCEPTED", "BAD_TRAILER", 2), ("ACCEPTED", "ACCEPTED", 0)]
+    # The second batch took in only the new line, and read only the folder of its run.
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 1
+    lines = fs.landed_lines(spark, f"{scratch}/landed", [2])
+    assert sorted(r.value for r in lines.collect()) == ["T|3", "x", "y"]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
