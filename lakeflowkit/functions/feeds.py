@@ -38,6 +38,11 @@ def batch_hour(ts: Column | str) -> Column:
                     F.lpad(hour.cast("string"), 2, "0"))
 
 
+def batch_day(datadt: Column | str) -> Column:
+    """The date of a batch hour."""
+    return F.to_date(F.substring(_c(datadt), 1, 8), "yyyyMMdd")
+
+
 def declared_count(trailer: Column | str) -> Column:
     """The count a trailer line declares: its second ``|`` field, without surrounding spaces,
     tabs and CR, when that is a base-10 integer; otherwise null. The tag is not checked."""

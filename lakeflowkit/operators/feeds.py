@@ -13,7 +13,7 @@ when they are small, shuffle otherwise, with AQE splitting skewed partitions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeflowkit.functions import feeds as ff
@@ -22,8 +22,9 @@ REJECTED = (ff.COUNT_MISMATCH, ff.BAD_TRAILER)
 COUNTED = (ff.ACCEPTED, *REJECTED)
 
 
-def run_stats(lines: DataFrame) -> DataFrame:
-    """``run_id, lines, line_count, last_line_no, trailer, declared_count`` per run with lines.
+def run_stats(lines: DataFrame, *more: Column) -> DataFrame:
+    """``run_id, lines, line_count, last_line_no, trailer, declared_count`` per run with lines,
+    and what the aggregates ``more`` find.
 
     ``line_count`` is the number of newline bytes (lines with ``terminated``), as a line
     counter reports it; ``trailer`` is the line with the greatest ``line_no``.
@@ -32,7 +33,7 @@ def run_stats(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("terminated").cast("int")).cast("bigint").alias("line_count"),
         F.max("line_no").alias("last_line_no"),
-        F.max_by("value", "line_no").alias("trailer"))
+        F.max_by("value", "line_no").alias("trailer"), *more)
     return agg.withColumn("declared_count", ff.declared_count("trailer"))
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeflowkit.functions import api as fa
-from lakeflowkit.functions.api_schema import DECLARED, NESTED_PRESET
+from lakeflowkit.functions.api_schema import DECLARED, DECLARED_LEAVES, NESTED_PRESET, USER_DATA_COLUMNS
 from lakeflowkit.operators import api as ops
+from lakeflowkit.operators import api_layout
 from lakeflowkit.operators.fetch import Transport, fetch_urls, urllib_get
 from lakeflowkit.operators import order_stats
 from lakeflowkit.sources import catalog, storage
@@ -261,3 +262,31 @@ def user_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = checked_responses(api_responses(spark, tables_dir))
     table = merge_profiles(spark, checked, f"{db}.user_profile", f"{loc}/user_profile")
     return table.select(*catalog.USER_COLUMNS)
+
+
+# What describes a person, and not the response that listed them.
+_OF_PERSON = {name for path, name in DECLARED_LEAVES if path.startswith("r.")}
+PROFILE_COLUMNS = [column for column, _, leaf in USER_DATA_COLUMNS if leaf in _OF_PERSON]
+
+
+def merge_profile_history(spark: SparkSession, checked: DataFrame, name: str, location_root: str) -> DataFrame:
+    """Add loaded persons to the history table ``name``; return every version of every profile."""
+    key = "txtloginuuid"
+    history = catalog.keep_history(
+        spark, name, user_rows(checked, keep=("fetched_at", "request_id", "attempt", "pos")), key,
+        [c for c in PROFILE_COLUMNS if c != key], "fetched_at", ["request_id", "attempt", "pos"], location_root)
+    return history.select(*PROFILE_COLUMNS, "valid_from", "valid_to")
+
+
+def user_profile_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all responses into a new history table and return the versions it holds."""
+    db, loc = _fresh_database(spark, "profile_history")
+    catalog.ensure_database(spark, db, loc)
+    checked = checked_responses(api_responses(spark, tables_dir))
+    return merge_profile_history(spark, checked, f"{db}.user_profile_history", f"{loc}/user_profile_history")
+
+
+def api_layout_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types in the answers that the declared layout lacks."""
+    return api_layout.layout_drift(api_responses(spark, tables_dir)).select(
+        "path", "json_type", "declared_type", "responses", "occurrences", "first_seen")

@@ -64,22 +64,23 @@ def book_by_region(current: DataFrame) -> DataFrame:
         *totals.columns, F.col("median").alias("median_premium"))
 
 
-def _published_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_policies(spark: SparkSession, tables_dir: str) -> tuple[Zones, PolicyTables]:
+    """Publish the feeds to a new lake and load new policy tables from it."""
     zone = Zones.under(storage.new_work_dir(spark, "policy-feeds"))
     feeds.ingest_feeds(spark, feeds.feed_runs(spark, tables_dir), feeds.feed_lines(spark, tables_dir),
                        zone, stages=("publish",))
     database = f"policies_{uuid.uuid4().hex[:10]}"
-    return spark.table(load_policies(spark, zone, database, storage.new_work_dir(spark, database)).policies)
+    return zone, load_policies(spark, zone, database, storage.new_work_dir(spark, database))
 
 
 def policy_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the feeds, load the policy table from the lake and return its rows."""
-    return _published_policies(spark, tables_dir)
+    return spark.table(publish_policies(spark, tables_dir)[1].policies)
 
 
 def policy_book_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current policy book per region, from a new load of the policy table."""
-    return book_by_region(current_policies(_published_policies(spark, tables_dir), feeds.feed_runs(spark, tables_dir)))
+    return book_by_region(current_policies(policy_load_job(spark, tables_dir), feeds.feed_runs(spark, tables_dir)))
 
 
 # Reference SQL (DuckDB) over the feed tables.
