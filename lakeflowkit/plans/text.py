@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeflowkit.operators import words
-from lakeflowkit.sources.line_files import read_line_files
+from lakeflowkit.sources.line_files import BOM, marked_words, read_line_files, read_values
 from lakeflowkit.sources.tables import read_table
 
 DEFAULT_TERM = "select"
@@ -54,19 +54,26 @@ class WordCountResult:
         return n
 
 
-def word_count(lines: DataFrame) -> WordCountResult:
-    """Counts per distinct token and the grand total (0 for no lines)."""
-    return WordCountResult(words.word_counts(lines), words.total_words(lines))
-
-
 def word_count_files(spark: SparkSession, root: str) -> WordCountResult:
-    """The word-count job: scan text files line by line, count tokens, report the total."""
-    return word_count(read_line_files(spark, root, StructType()).select("value"))
+    """The word-count job: scan text files line by line, count tokens, report the total (0 for no lines).
+
+    The text is scanned once. The scan leaves out byte-order marks, which belong to the first word of
+    their file, so the counts of these words are put right by a row or two per such file.
+    """
+    lines = read_values(spark, root)
+    marked = marked_words(lines)
+    if marked is None:
+        lines = read_line_files(spark, root, StructType()).select("value")
+        return WordCountResult(words.word_counts(lines), words.total_words(lines))
+    corrections = F.create_map("word", F.lit(-1), F.concat(F.lit(BOM), "word"), F.lit(1))
+    right = marked.select(F.explode(corrections).alias("word", "n"))
+    counts = words.tokenize(lines).select("word", F.lit(1).alias("n")).union(right)
+    return WordCountResult(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), words.total_words(lines))
 
 
 def word_search_files(spark: SparkSession, root: str, term: str = DEFAULT_TERM) -> DataFrame:
     """The word-search job: lines of the text files that contain ``term``, and whether any do."""
-    lines = read_line_files(spark, root, StructType()).select("value")
+    lines = read_line_files(spark, root, StructType()) if BOM in term else read_values(spark, root)
     return words.search_summary(lines, term)
 
 

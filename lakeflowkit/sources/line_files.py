@@ -151,6 +151,46 @@ def read_line_files(spark: SparkSession, root: str, partition_schema: StructType
         F.when(F.lit(exact_bytes), terminated).alias("terminated"))
 
 
+def read_values(spark: SparkSession, root: str) -> DataFrame:
+    """Only the text of every line below ``root``, in one plain scan.
+
+    A byte-order mark at the start of a file is missing; :func:`marked_words` tells where.
+    """
+    return spark.read.schema("value string").option("lineSep", "\n").text(root).select("value")
+
+
+def marked_words(values: DataFrame) -> DataFrame | None:
+    """``word``: the first word (up to a blank) after each byte-order mark that :func:`read_values` left out.
+
+    Of every file only the first bytes are read, by the executors. None if they cannot open such files.
+    """
+    import pyarrow as pa
+
+    files = list(values.inputFiles())
+    if files and not storage.arrow_can_open(files[0]):
+        return None
+    listed = values.sparkSession.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
+    return listed.mapInArrow(_first_words, "word string")
+
+
+def _first_words(batches):
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+
+    mark = BOM.encode("utf-8")
+    for batch in batches:
+        words = []
+        for uri in batch.column(0).to_pylist():
+            fs, path = pafs.FileSystem.from_uri(uri)
+            with fs.open_input_stream(path, compression="detect", buffer_size=4096) as f:
+                if f.read(len(mark)) == mark:
+                    word = b""
+                    while (more := f.read(4096)) and not (b" " in more or b"\n" in more):
+                        word += more
+                    words.append((word + more).replace(b"\n", b" ").split(b" ")[0].decode("utf-8", "replace"))
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string())], ["word"])
+
+
 def _file_key(col: str):
     """A fixed-width key for a file path: two independent 64-bit hashes."""
     return F.struct(F.xxhash64(col).alias("h1"), F.hash(col).alias("h2"))
