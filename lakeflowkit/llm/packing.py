@@ -5,7 +5,8 @@ whole sequences, its remainder being the first piece. The short rows that descri
 are dealt into groups, and each group is packed on its own: best fit, longest piece first,
 then a local search that takes the emptiest sequence and trades its pieces for smaller ones
 elsewhere, one for one, one for two or two for one, or moves them, until it is empty. Every
-trade makes a fuller sequence fuller, so the sum of squared fills grows and the search ends.
+trade makes a fuller sequence fuller, so the sum of squared fills grows. The search ends when no
+sequence has a trade left, or when the sequences are as few as their total length allows.
 
 A null text counts as empty: its document is the end id alone. Repeated rows are packed once
 each. An empty table gives no sequences.
@@ -25,34 +26,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeflowkit.llm.token_files import crc32
-from lakeflowkit.llm.token_ids import encode_ended
+from lakeflowkit.llm.token_ids import encode_ended, text_runs
 
 GROUP_PIECES = 40_000
 """Pieces that one packing group aims at; a group leaves about one sequence part-filled."""
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_TEXTS = 500
 
 
 class _Bins:
     """Part-filled sequences, indexed by free space and by what each could give away.
 
     ``totals[most][room]`` has bit t set if a sequence with that much room holds up to ``most``
-    pieces of t ids together; ``holders`` says which sequences do.
+    pieces of t ids together; ``holders`` says which sequences do. Such a sequence has place for room + t
+    ids, and ``places[most]`` has a bit for each place that exists, which tells at once whether any trade is left.
     """
 
     def __init__(self, lengths: list[int], bins: list[list[int]], room: list[int], capacity: int):
         self.lengths, self.bins, self.room, self.capacity = lengths, bins, room, capacity
         self.totals: tuple[dict[int, int], ...] = ({}, defaultdict(int), defaultdict(int))
         self.holders: dict[tuple[int, int, int], dict[int, tuple[int, ...]]] = defaultdict(dict)
+        self.places = [0, 0, 0]
+        self.made = [[0] * (2 * capacity + 1) for _ in range(3)]
 
     def gifts(self, b: int) -> Iterator[tuple[int, int, tuple[int, ...]]]:
-        """Sets of one or two pieces: their number, their total and the pieces."""
-        items, lengths = self.bins[b], self.lengths
-        for i in items:
-            yield 1, lengths[i], (i,)
-        for i, j in combinations(items[:12], 2):
-            yield 2, lengths[i] + lengths[j], (i, j)
+        """Sets of one or two pieces, one for each choice of lengths: their number, their total and the pieces."""
+        alike: dict[int, list[int]] = defaultdict(list)
+        for i in self.bins[b]:
+            alike[self.lengths[i]].append(i)
+        for size, items in alike.items():
+            yield 1, size, (items[0],)
+            if len(items) > 1:
+                yield 2, 2 * size, (items[0], items[1])
+        for (one, items), (two, others) in combinations(alike.items(), 2):
+            yield 2, one + two, (items[0], others[0])
 
     def _entries(self, b: int) -> Iterator[tuple[int, int, tuple[int, ...]]]:
         yield 1, 0, ()
@@ -65,16 +72,22 @@ class _Bins:
     def add(self, b: int) -> None:
         room = self.room[b]
         for most, total, items in self._entries(b):
-            self.holders[most, room, total][b] = items
-            self.totals[most][room] |= 1 << total
+            holders = self.holders[most, room, total]
+            if not holders:
+                self.totals[most][room] |= 1 << total
+                self.places[most] |= 1 << (room + total)
+                self.made[most][room + total] += 1
+            holders[b] = items
 
     def remove(self, b: int) -> None:
         room = self.room[b]
         for most, total, _ in self._entries(b):
             holders = self.holders[most, room, total]
-            holders.pop(b, None)
-            if not holders:
+            if holders.pop(b, None) is not None and not holders:
                 self.totals[most][room] &= ~(1 << total)
+                self.made[most][room + total] -= 1
+                if not self.made[most][room + total]:
+                    self.places[most] &= ~(1 << (room + total))
         for most in (1, 2):
             if not self.totals[most][room]:
                 del self.totals[most][room]
@@ -84,6 +97,8 @@ class _Bins:
 
         It gives up to ``most`` pieces, and the trade raises the sum of squared fills.
         """
+        if not self.places[most] >> size & ((1 << (self.capacity - fill)) - 1):
+            return None
         best, at = size, None
         for room, totals in self.totals[most].items():
             least = max(0, size - room)
@@ -145,20 +160,22 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
     spare = sum(room)
     if spare >= capacity:
         search = _Bins(lengths, bins, room, capacity)
-        part_filled = sorted((b for b in range(len(bins)) if room[b]), key=room.__getitem__)
-        for b in part_filled:
-            search.add(b)
-        while part_filled and spare >= capacity:
-            victim = part_filled.pop()
-            if not room[victim]:
-                continue
-            search.remove(victim)
-            if not _drain(search, victim):
-                break
-            if bins[victim]:
-                search.add(victim)
-            else:
-                spare -= capacity
+        for b in range(len(bins)):
+            if room[b]:
+                search.add(b)
+        traded = True
+        while traded:
+            traded = False
+            for victim in sorted(range(len(bins)), key=room.__getitem__, reverse=True):
+                if spare < capacity:
+                    return [b for b in bins if b]
+                if bins[victim] and room[victim]:
+                    search.remove(victim)
+                    traded |= _drain(search, victim)
+                    if bins[victim]:
+                        search.add(victim)
+                    else:
+                        spare -= capacity
     return [b for b in bins if b]
 
 
@@ -167,8 +184,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     """One row per piece: its document, number, first id, length and checksum of its ids."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(at, _TEXTS)
+            for part in text_runs(batch):
                 ids, offsets = encode_ended(tokenizer, part.column(1), end_id)
                 rows = []
                 for doc, a, b in zip(part.column(0).to_pylist(), offsets, offsets[1:]):

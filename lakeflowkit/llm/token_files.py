@@ -27,10 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeflowkit.llm.token_ids import encode_ended, vocabulary_size
+from lakeflowkit.llm.token_ids import encode_ended, text_runs, vocabulary_size
 
 BLOCK_IDS = 1 << 17
-_TEXTS = 500
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -77,8 +76,7 @@ def _blocks(tokenizer: str, end_id: int, width: int) -> Callable:
 
         size = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(at, _TEXTS)
+            for part in text_runs(batch):
                 ids, offsets = encode_ended(tokenizer, part.column(1), end_id)
                 for k, doc in enumerate(part.column(0).to_pylist()):
                     held.append(ids[offsets[k]:offsets[k + 1]])

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 STORE_WORDS, STORE_CHARS = 1_500_000, 30_000_000
@@ -24,6 +25,16 @@ STORE_WORDS, STORE_CHARS = 1_500_000, 30_000_000
 _LINE, _TEXT = "\n", "\r"
 """Marks before a word that begins a line or a text; other words follow a space."""
 _LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+_OTHER_GAP = ("^[ \n]|[ \n]$|[ \n][ \n]|[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+              "|^$")
+"""Any gap between words but one blank or newline."""
+
+RUN_BYTES = 8_000_000
+
+
+def _texts(column: pa.Array) -> list[str]:
+    """The texts of a column without nulls; many times faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 class _Numbers(dict):
@@ -90,38 +101,34 @@ class WordStore:
         length = np.fromiter(map(len, ids), np.int64, len(ids))
         self._store(numbers, length, np.fromiter(chain.from_iterable(ids), np.uint32))
 
-    def _learn(self) -> None:
-        """Encode the words numbered since the last call."""
-        new = self._newest(len(self.numbers) - self.known)
-        self.chars += sum(map(len, new))
-        letters, other, marked = [], [], []
-        for word in new:
-            core = word.rstrip(".,")
-            if not core.lstrip(_LINE + _TEXT).isalpha() or "İ" in core:
-                other.append(word)
-            elif len(core) == len(word):
-                letters.append(word)
-            else:
-                marked.append((word, core))
-        before = len(self.numbers)
-        numbers = self.numbers
-        for _, core in marked:
-            numbers[core]
+    def _learn(self, new: pa.Array) -> None:
+        """Encode words that were numbered since the last call, in that order."""
+        self.chars += pc.sum(pc.utf8_length(new)).as_py()
+        core = pc.utf8_rtrim(new, characters=".,")
+        plain = pc.and_(pc.utf8_is_alpha(pc.utf8_ltrim(core, characters=_LINE + _TEXT)),
+                        pc.invert(pc.match_substring(core, "İ")))
+        whole = pc.equal(core, new)
+        letters = _texts(new.filter(pc.and_(plain, whole)))
+        other = _texts(new.filter(pc.invert(plain)))
+        ended = pc.and_not(plain, whole)
+        marked, cores = _texts(new.filter(ended)), _texts(core.filter(ended))
+        before, numbers = len(self.numbers), self.numbers
+        core_number = np.fromiter(map(numbers.__getitem__, cores), np.int64, len(cores))
         letters += self._newest(len(numbers) - before)
-        tails = {w[len(core):] for w, core in marked}
-        tails = dict(zip(tails, self._raw(list(tails)))) if tails else {}
         if letters:
             self._learn_letters(letters)
         if other:
             self._learn_any(other)
         if marked:
-            core = np.fromiter((numbers[c] for _, c in marked), np.int64, len(marked))
-            ids, ends = self._gather(core)
-            tail = [tails[w[len(c):]] for w, c in marked]
-            more = np.fromiter(map(len, tail), np.int64, len(tail))
-            flat = np.insert(ids, np.repeat(ends, more), np.fromiter(chain.from_iterable(tail), np.uint32))
-            own = np.fromiter((numbers[w] for w, _ in marked), np.int64, len(marked))
-            self._store(own, self.length[core] + more, flat)
+            tail = [w[len(c):] for w, c in zip(marked, cores)]
+            known = list(set(tail))
+            known = dict(zip(known, self._raw(known)))
+            ids, ends = self._gather(core_number)
+            more = np.fromiter((len(known[t]) for t in tail), np.int64, len(tail))
+            flat = np.insert(ids, np.repeat(ends, more), np.fromiter(
+                chain.from_iterable(map(known.__getitem__, tail)), np.uint32))
+            own = np.fromiter(map(numbers.__getitem__, marked), np.int64, len(marked))
+            self._store(own, self.length[core_number] + more, flat)
         self.known = len(numbers)
 
     def _newest(self, count: int) -> list[str]:
@@ -136,25 +143,34 @@ class WordStore:
         at += np.arange(len(at))
         return self.ids[at], ends
 
-    def _words(self, text: str) -> list[str]:
-        words = text.replace("\n", " ").split(" ")
+    def _split(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The words of all texts in a row, and how many each text has."""
         if not self.keeps_gaps:
-            return words
-        if words != text.split():  # other gaps than one blank or newline
-            return _LONE_BLANK.split(_TEXT + text) if text else []
-        return (_TEXT + text.replace("\n", " \n")).split(" ")
-
-    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offset of each text in it."""
+            words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+            return pc.list_value_length(words).to_numpy(), words.flatten()
+        odd = pc.match_substring_regex(texts, _OTHER_GAP)
+        spaced = pc.binary_join_element_wise(_TEXT, pc.replace_substring(texts, "\n", " \n"), "")
+        words = pc.split_pattern(spaced, " ")
+        if pc.any(odd).as_py():
+            at = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
+            split = [_LONE_BLANK.split(_TEXT + t) if t else [] for t in _texts(texts.take(pa.array(at)))]
+            both = pa.concat_arrays([words, pa.array(split, words.type)])
+            place = np.arange(len(texts))
+            place[at] = len(texts) + np.arange(len(at))
+            words = both.take(pa.array(place))
+        return pc.list_value_length(words).to_numpy(), words.flatten()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the offset of each text in it. A null is an empty text."""
         if len(self.numbers) > STORE_WORDS or self.chars > STORE_CHARS:
             self._clear()
-        words = [self._words(t) for t in texts]
-        count = np.fromiter(map(len, words), np.int64, len(words))
-        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)),
-                             np.int64, int(count.sum()))
+        count, words = self._split(pc.fill_null(texts.cast(pa.string()), ""))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        number = np.fromiter(map(self.numbers.__getitem__, _texts(distinct)), np.int64, len(distinct))
         if len(self.numbers) > self.known:
-            self._learn()
-        ids, ends = self._gather(number)
+            self._learn(distinct.filter(pa.array(number >= self.known)))
+        ids, ends = self._gather(number[coded.indices.to_numpy()])
         return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(count)])]
 
 
@@ -163,9 +179,18 @@ def word_store(path: str) -> WordStore:
     return WordStore(path)
 
 
+def text_runs(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``RUN_BYTES`` of text each, so that long texts do not fill the memory."""
+    size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(size) // RUN_BYTES, prepend=0))
+    for a, b in zip([0, *edges], [*edges, batch.num_rows]):
+        if a < b:
+            yield batch.slice(a, b - a)
+
+
 def encode_ended(path: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each text followed by ``end_id``; a null text is an empty one."""
-    ids, offsets = word_store(path).encode(t or "" for t in texts.to_pylist())
+    ids, offsets = word_store(path).encode(texts)
     return np.insert(ids, offsets[1:], np.uint32(end_id)), offsets + np.arange(len(offsets))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from lakeflowkit.llm.token_ids import word_store
+from lakeflowkit.llm.token_ids import text_runs, word_store
 from lakeflowkit.sources.storage import list_names, path_exists, written_once
 
 KEYS = ("source", "lang", "tokenizer")
@@ -39,9 +39,8 @@ def token_count(text: Column, tokenizer: str) -> Column:
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             sizes = [np.zeros(0, np.int64)]
-            for at in range(0, len(column), 500):
-                _, offsets = word_store(tokenizer).encode(t or "" for t in column.slice(at, 500).to_pylist())
-                sizes.append(np.diff(offsets))
+            for part in text_runs(pa.RecordBatch.from_arrays([column], ["text"]), 0):
+                sizes.append(np.diff(word_store(tokenizer).encode(part.column(0))[1]))
             yield pa.array(np.concatenate(sizes))
     return count.asNondeterministic()(text)
 
