@@ -7,7 +7,8 @@ to the mention of a group than either does alone.
 
 It is fitted on a bounded sample of labelled texts (``MAX_ROWS``), balanced between the two
 labels as far as they go; only terms whose presence depends on the label there get parameters,
-at most ``MAX_TERMS``. Scoring reads whole texts. A null or empty text has no terms and gets
+at most ``MAX_TERMS``. Of the ``PAIR_TERMS`` most common terms those count, too, that tell the label only among
+the texts that hold another term, or only among those that lack it. Scoring reads whole texts. A null or empty text has no terms and gets
 the score of the intercept; equal texts get equal scores. Without labels of both kinds every
 score is 0.
 """
@@ -28,10 +29,12 @@ from lakeflowkit.llm.words import MARKS, Words, slices
 
 MAX_ROWS = 6_000
 MAX_TERMS = 2048
+PAIR_TERMS = 1024
 FACTORS = 8
 STEM_BYTES = (4, 5, 6)
 
 _LEAST_DEPENDENCE = 15.0  # chi-squared with one degree of freedom: one in ten thousand by chance
+_LEAST_WITHIN = 45.0  # the same for the best of a million pairs
 _STEPS, _RATE, _DECAY = 250, 0.05, 2e-4
 
 
@@ -111,6 +114,26 @@ def _term_lists(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(term.view(np.int64)))
 
 
+def _dependence(toxic_with, count, toxic, n):
+    """Chi-squared of a term that ``count`` of ``n`` texts hold, ``toxic_with`` of these being toxic; 0 if too rare."""
+    count, toxic, n = np.broadcast_arrays(*(np.asarray(x, float) for x in (count, toxic, n)))
+    free = count * (n - count) * toxic * (n - toxic)
+    return np.divide((toxic_with * n - count * toxic) ** 2 * n, free, out=np.zeros(free.shape), where=free > 0)
+
+
+def _telling_in_pairs(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which columns of a texts-by-terms matrix tell the label among the texts with, or without, another term."""
+    both, toxic = x.T @ x, x.T @ (x * y[:, None])
+    n, count, with_label = len(y), np.diag(both), np.diag(toxic)
+    found = np.zeros(x.shape[1], bool)
+    for c, t, size, sick in ((both, toxic, count, with_label),
+                             (count - both, with_label - toxic, n - count, y.sum() - with_label)):
+        size, sick = size[:, None], sick[:, None]
+        usual = np.minimum(c, size - c) * np.minimum(sick, size - sick) >= 5 * size  # else chance misleads
+        found |= ((_dependence(t, c, sick, size) >= _LEAST_WITHIN) & usual).any(axis=0)
+    return found
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = MAX_ROWS) -> ToxicityModel:
     """Fit on at most ``max_rows`` rows whose label is 0 or 1."""
     rows = labelled.select(labelled[text].alias("text"), labelled[label].cast("int").alias("label"))
@@ -127,16 +150,23 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
     row = np.repeat(np.arange(len(size)), size)
     n, toxic = len(size), int(label_of.sum())
     with_label = np.bincount(inverse, label_of[row], len(known))
-    chance = count * toxic / n
-    dependence = (with_label - chance) ** 2 * n ** 3 / (count * (n - count + 1e-9) * toxic * (n - toxic))
+    dependence = _dependence(with_label, count, toxic, n)
     dependence[count < 2] = 0
+
+    def matrix(chosen: np.ndarray) -> np.ndarray:
+        place = np.full(len(known), -1)
+        place[chosen] = np.arange(len(chosen))
+        used = place[inverse] >= 0
+        present = np.zeros((n, len(chosen)), np.float32)
+        present[row[used], place[inverse[used]]] = 1
+        return present
+
+    common = np.argsort(-np.minimum(count, n - count), kind="stable")[:PAIR_TERMS]
+    in_pairs = common[_telling_in_pairs(matrix(common), label_of.astype(np.float32))]
+    dependence[in_pairs] = np.maximum(dependence[in_pairs], _LEAST_WITHIN)
     best = np.sort(np.argsort(-dependence, kind="stable")[:MAX_TERMS])
     best = best[dependence[best] >= _LEAST_DEPENDENCE]
-    place = np.full(len(known), -1)
-    place[best] = np.arange(len(best))
-    used = place[inverse] >= 0
-    present = np.zeros((n, len(best)), bool)
-    present[row[used], place[inverse[used]]] = True
+    present = matrix(best)
     return fit(present, label_of, known[best]) if len(best) else nothing
 
 

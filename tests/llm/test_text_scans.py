@@ -34,6 +34,22 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     assert df.select(toxicity.toxicity(df.text, none).alias("s")).where("s >= 0.5").count() == 0
 
 
+@pytest.mark.parametrize("toxic", [lambda a, b: a != b, lambda a, b: a and b], ids=["one of two", "both"])
+def test_labels_that_only_a_pair_of_words_decides(spark, toxic):
+    # Made-up words, each of them in half of all texts.
+    r = random.Random(12)
+    rows = []
+    for i in range(2400):
+        a, b = r.random() < 0.5, r.random() < 0.5
+        words = prose(r, 40).split() + ["outsider"] * a + ["vermin"] * b
+        r.shuffle(words)
+        rows.append((i, " ".join(words), int(toxic(a, b))))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(df.where("doc_id < 1800"))
+    held = df.where("doc_id >= 1800").select("toxic", toxicity.toxicity(df.text, model).alias("s")).collect()
+    assert sum((x.s >= 0.5) == x.toxic for x in held) >= 0.95 * len(held)
+
+
 def test_benchmark_items_are_found_despite_replaced_words(spark):
     r = random.Random(9)
     items = [(i, prose(r, n)) for i, n in enumerate([9, 12, 15, 40, 60, 5000])] + [(50, None), (51, ""), (52, "too short")]
