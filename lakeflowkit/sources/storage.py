@@ -81,6 +81,27 @@ def empty_file(spark: SparkSession, uri: str) -> None:
         spark.sparkContext._jvm.java.net.URI(uri)).toString())
 
 
+def move_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder to a place where nothing is yet, in one step; tell whether it was moved.
+
+    If several programs do so at once, one of them succeeds. This needs a file system whose renames
+    are atomic, such as HDFS.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, place = _fs(spark, target)
+    fs.mkdirs(place.getParent())
+    never_replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    never_replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.NONE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(_fs(spark, source)[1], place, never_replace)
+        return True
+    except Exception:
+        if fs.exists(place):
+            return False
+        raise
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

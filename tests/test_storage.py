@@ -51,3 +51,12 @@ def test_arrow_uris():
     assert storage.arrow_uri("file:/tmp/x") == "file:///tmp/x"
     assert storage.arrow_uri("/tmp/x") == "file:///tmp/x"
     assert storage.arrow_uri("s3://b/k") == "s3://b/k"
+
+
+def test_a_folder_moves_only_to_a_free_place(spark, scratch):
+    for name in ("a", "b"):
+        storage.touch(spark, f"{scratch}/{name}/{name}")
+    assert storage.move_new(spark, f"{scratch}/a", f"{scratch}/there/x")
+    assert not storage.move_new(spark, f"{scratch}/b", f"{scratch}/there/x")
+    assert storage.list_names(spark, f"{scratch}/there/x") == ["a"]
+    assert storage.list_names(spark, f"{scratch}/b") == ["b"]
