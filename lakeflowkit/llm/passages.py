@@ -7,12 +7,15 @@ is removed. Windows are judged on the input, so the result does not depend on an
 1. *Candidates.* Hashes of all windows are compared, to learn which documents share a window
    with which earlier one. Windows travel packed, many in one row, and a window that occurs
    often in one task travels once.
-2. *Matching.* The earlier documents form reference shards of bounded size. Each shard becomes
+2. *Matching.* The earlier documents form reference shards of bounded size; long documents are cut
+   into overlapping segments for it. Each shard becomes
    a suffix automaton, and the documents that share a window with it are streamed through it
    word by word. The automaton keeps the longest run that also occurs in the shard and where
-   that run first occurs; so the removed spans are exact, whatever the hashes said. A shard with
+   that run first occurs; so only true repeats are removed, whatever the hashes said. A shard with
    very many documents to check is sent to several tasks.
 
+One could be missed only if the 64-bit hash of its windows equalled that of another, earlier passage.
+
 Documents never visit shards they share nothing with: passing every document through every
 shard would cost the square of the corpus.
 
@@ -33,17 +36,21 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakeflowkit.llm.words import Words, slices
 
-SHARD_DOCUMENTS = 300
-"""Reference documents in one automaton."""
+SHARD_BYTES = 1 << 20
+"""Reference text in one automaton, on average; longer documents are cut into segments of this size."""
 TASK_DOCUMENTS = 3000
 """Documents streamed through one copy of an automaton."""
 
 _HELD_WINDOWS = 1_500_000
-_KEY_BYTES = 5
 _PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary())])
 _PAIR = pa.schema([("doc", pa.int64()), ("earlier", pa.int64())])
 
 
+def _key_bytes(buckets: int) -> int:
+    """Bytes that hold what is left of a 64-bit hash when its bucket is known."""
+    return -(-(65 - buckets.bit_length()) // 8)
+
+
 def _planes(values: np.ndarray, size: int) -> bytes:
     """Little-endian bytes of integers, all first bytes first: equal high bytes compress well."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
@@ -79,6 +86,8 @@ def _pack_pairs(docs: np.ndarray, earlier: np.ndarray, buckets: int) -> list[tup
 
 def _pack_windows(window: int, buckets: int) -> Callable:
     """Documents to rows of window hashes by bucket, and pairs found on the way."""
+    width = _key_bytes(buckets)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -91,11 +100,12 @@ def _pack_windows(window: int, buckets: int) -> Callable:
             pairs = _pack_pairs(who[order][rest], earlier[rest], buckets)
             keep = np.concatenate([np.flatnonzero(~again), np.flatnonzero(again)[order[first]]])
             hashes, docs = hashes[keep], docs[keep]
-            bucket = ((hashes >> np.uint64(8 * _KEY_BYTES)) % np.uint64(buckets)).astype(np.int32)
+            hashes, bucket = np.divmod(hashes, np.uint64(buckets))
+            bucket = bucket.astype(np.int32)
             order = np.lexsort((docs, bucket))
             bucket, hashes, docs = bucket[order], hashes[order], docs[order]
             edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else [0]
-            rows = [(int(bucket[a]), _planes(hashes[a:b], _KEY_BYTES), _planes(np.diff(docs[a:b], prepend=0), 8))
+            rows = [(int(bucket[a]), _planes(hashes[a:b], width), _planes(np.diff(docs[a:b], prepend=0), 8))
                     for a, b in zip(edges, edges[1:])]
             yield from _packed(rows + pairs)
 
@@ -117,11 +127,13 @@ def _pack_windows(window: int, buckets: int) -> Callable:
 
 def _compare(buckets: int) -> Callable:
     """Rows sorted by bucket to packed pairs of documents with the same window."""
+    width = _key_bytes(buckets)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, bucket, found = [], None, []
 
         def search() -> None:
-            keys = np.concatenate([_from_planes(k, _KEY_BYTES) for k, _ in held])
+            keys = np.concatenate([_from_planes(k, width) for k, _ in held])
             docs = np.concatenate([np.cumsum(_from_planes(d, 8).view(np.int64)) for _, d in held])
             again = pd.Series(keys).duplicated(keep=False).to_numpy()
             keys, docs = keys[again], docs[again]
@@ -163,11 +175,11 @@ class SuffixAutomaton:
         self.last = 0
         self.place: list[tuple[int, int]] = []  # document and word number of every word
 
-    def add(self, doc: int, words: list[bytes]) -> None:
-        """Append a document; documents must come in ascending order."""
+    def add(self, doc: int, words: list[bytes], first: int = 0) -> None:
+        """Append a document, or its words from number ``first`` on; they must come in ascending order."""
         nexts, link, length, end = self.next, self.link, self.length, self.end
         self.last = 0
-        for number, word in enumerate(words):
+        for number, word in enumerate(words, first):
             at = len(self.place)
             self.place.append((doc, number))
             p = self.last
@@ -234,12 +246,13 @@ def _match(window: int) -> Callable:
         current, automaton = None, SuffixAutomaton()
         for batch in batches:
             docs, spans = [], []
-            for shard, part, checked, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for shard, part, checked, doc, segment, segments, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if (shard, part) != current:
                     current, automaton = (shard, part), SuffixAutomaton()
                 words = text.encode().split()
                 if not checked:
-                    automaton.add(doc, words)
+                    size = -(-len(words) // segments)
+                    automaton.add(doc, words[segment * size:(segment + 1) * size + window - 1], segment * size)
                 elif starts := automaton.repeated(doc, words, window):
                     starts = np.array(starts)
                     new = np.flatnonzero(np.diff(starts, prepend=-window - 1) > window)
@@ -264,17 +277,24 @@ def repeated_spans(docs: DataFrame, window: int, work_dir: str) -> DataFrame:
     shared.repartition("bucket").mapInArrow(_distinct, "doc long, earlier long").write.parquet(f"{work_dir}/pairs")
     pairs = spark.read.parquet(f"{work_dir}/pairs")
 
-    shards = max(1, pairs.select("earlier").distinct().count() // SHARD_DOCUMENTS)
-    placed = pairs.select("doc", "earlier", F.pmod(F.xxhash64("earlier"), F.lit(shards)).alias("shard"))
-    checks = placed.select("doc", "shard").distinct()
+    sizes = docs.groupBy(F.col("doc_id").alias("earlier")).agg(F.max(F.octet_length("text")).alias("size"))
+    pairs.select("earlier").distinct().join(sizes, "earlier").write.parquet(f"{work_dir}/earlier")
+    earlier = spark.read.parquet(f"{work_dir}/earlier")
+    shards = max(1, (earlier.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES)
+    segments = earlier.select("earlier", F.ceil(F.greatest("size", F.lit(1)) / SHARD_BYTES).cast("int").alias("segments"))
+    segments = segments.select("*", F.explode(F.sequence(F.lit(0), F.col("segments") - 1)).alias("segment")).withColumn(
+        "shard", F.pmod(F.xxhash64("earlier", "segment"), F.lit(shards)))
+    checks = pairs.join(segments, "earlier").select("doc", "shard").distinct()
     copies = checks.groupBy("shard").agg(F.ceil(F.count("*") / TASK_DOCUMENTS).cast("int").alias("copies"))
-    references = placed.select(F.col("earlier").alias("doc"), "shard").distinct().join(copies, "shard").select(
-        "doc", "shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("part"), F.lit(False).alias("checked"))
+    references = segments.join(copies, "shard").select(
+        "shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("part"), F.lit(False).alias("checked"),
+        F.col("earlier").alias("doc"), "segment", "segments")
     checks = checks.join(copies, "shard").select(
-        "doc", "shard", F.pmod(F.xxhash64("doc"), F.col("copies")).cast("int").alias("part"), F.lit(True).alias("checked"))
-    visits = references.union(checks).join(docs, F.col("doc") == F.col("doc_id")).select(
-        "shard", "part", "checked", "doc", "text")
-    found = visits.repartition("shard", "part").sortWithinPartitions("shard", "part", "checked", "doc").mapInArrow(
+        "shard", F.pmod(F.xxhash64("doc"), F.col("copies")).cast("int").alias("part"), F.lit(True).alias("checked"),
+        "doc", F.lit(0).alias("segment"), F.lit(1).alias("segments"))
+    visits = references.union(checks).join(docs, F.col("doc") == F.col("doc_id")).select(*references.columns, "text")
+    order = ["shard", "part", "checked", "doc", "segment"]
+    found = visits.repartition("shard", "part").sortWithinPartitions(*order).mapInArrow(
         _match(window), "doc long, spans array<struct<start:int,end:int>>")
     return found.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 

@@ -17,6 +17,7 @@ SEQUENCE_IDS = 1024
 NEAR_BITS, SHINGLE_WORDS = 2, 3
 PASSAGE_WORDS = 20
 COMPONENTS = 8
+COPY_PARTS = 16
 
 
 def tokenizer_path(name: str) -> str:
@@ -117,7 +118,10 @@ def token_totals_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.apply("2-lines", changes(docs.where(F.length(lines) < F.length("text")), lines))
     digests = docs.select("doc_id", "source", "lang", F.sha2("text", 256).alias("digest")).where("digest is not null")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = digests.join(first, "digest").where("doc_id > first")
+    # A text with very many copies is compared in several tasks.
+    first = first.select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part"))
+    parted = digests.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int"))
+    copies = parted.join(first, ["digest", "part"]).where("doc_id > first")
     store.apply("3-copies", changes(copies, F.col("digest"), deleted=True))
     return store.totals()
 

@@ -7,9 +7,11 @@ insert of a known document therefore acts as a revision, and deleting an unknown
 nothing.
 
 The store is a folder of Parquet datasets, one pair per batch: ``entries`` (signed rows per
-document) and ``totals`` (their sums). Every attempt at a batch has its own pair, which counts
-once its totals are complete; applying the batch again does nothing, and an attempt that stopped
-half-way is never read. Of several changes to a
+document) and ``totals`` (their sums). An attempt at a batch writes its own pair and then moves it to
+the batch's place, in one step. The first attempt to do so counts, also if several programs apply the
+same batch at once; applying it again does nothing, and an attempt that stopped half-way is never read.
+Different batches are to be applied one after another. After ``MOST_BATCHES`` batches their entries are
+summed up into a snapshot, so what is read does not grow with the number of batches. Of several changes to a
 document in one batch the one with the greatest ``change_no`` counts, then the greatest count.
 Null sources and languages form groups of their own; a change without a document id, tokenizer
 version or count is ignored (a deletion needs no count).
@@ -27,9 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from lakeflowkit.llm.token_ids import text_runs, word_store
-from lakeflowkit.sources.storage import list_names, path_exists, written_once
+from lakeflowkit.sources.storage import list_names, move_new, written_once
 
 KEYS = ("source", "lang", "tokenizer")
+MOST_BATCHES = 20
 ENTRY = "doc_id long, source string, lang string, tokenizer string, documents long, tokens long"
 
 
@@ -51,20 +54,44 @@ class TokenTotals:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def _attempts(self) -> list[str]:
-        """The complete attempts, named ``<batch>.<attempt>``."""
-        names = list_names(self.spark, f"{self.path}/totals")
-        return [n for n in names if path_exists(self.spark, f"{self.path}/totals/{n}/_SUCCESS")]
+    def _snapshot(self) -> tuple[str | None, set[str]]:
+        """The latest snapshot, and the batches that it sums up."""
+        numbers = list_names(self.spark, f"{self.path}/snapshots")
+        if not numbers:
+            return None, set()
+        covered = self.spark.read.schema("batch string").parquet(f"{self.path}/snapshots/{numbers[-1]}/covered")
+        return numbers[-1], {r.batch for r in covered.collect()}
 
     def _read(self, part: str, schema: str) -> DataFrame:
-        paths = [f"{self.path}/{part}/{n}" for n in self._attempts()]
+        snapshot, covered = self._snapshot()
+        paths = [f"{self.path}/batches/{n}/{part}" for n in list_names(self.spark, f"{self.path}/batches") if n not in covered]
+        paths += [f"{self.path}/snapshots/{snapshot}/{part}"] if snapshot else []
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def _commit(self, entries: DataFrame, attempt: str, place: str) -> None:
+        """Write entries and their totals, and move them to their place unless it is taken."""
+        entries.write.parquet(f"{attempt}/entries")
+        self.spark.read.schema(ENTRY).parquet(f"{attempt}/entries").groupBy(*KEYS).agg(
+            F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).write.parquet(f"{attempt}/totals")
+        move_new(self.spark, attempt, place)
+
+    def _sum_up(self) -> None:
+        """Make a snapshot of what counts, once there are many batches behind the last one."""
+        names = list_names(self.spark, f"{self.path}/batches")
+        snapshot, covered = self._snapshot()
+        if len(names) - len(covered) < MOST_BATCHES:
+            return
+        attempt = f"{self.path}/attempts/{uuid.uuid4().hex}"
+        self.spark.createDataFrame([(n,) for n in names], "batch string").write.parquet(f"{attempt}/covered")
+        live = self._read("entries", ENTRY).groupBy("doc_id", *KEYS).agg(
+            F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0 or tokens != 0")
+        self._commit(live, attempt, f"{self.path}/snapshots/{int(snapshot or 0) + 1:08}")
+
     def apply(self, batch: str, changes: DataFrame) -> None:
         """Apply ``changes``: doc_id, source, lang, tokenizer, n_tokens, deleted, change_no."""
-        if any(n.rpartition(".")[0] == batch for n in self._attempts()):
+        if batch in list_names(self.spark, f"{self.path}/batches"):
             return
-        attempt = f"{batch}.{uuid.uuid4().hex[:12]}"
+        self._sum_up()
         usable = changes.where(F.col("doc_id").isNotNull() & F.col("tokenizer").isNotNull()
                                & (F.coalesce("deleted", F.lit(False)) | F.col("n_tokens").isNotNull()))
         last = usable.groupBy("doc_id", "tokenizer").agg(F.max(F.struct(
@@ -78,11 +105,7 @@ class TokenTotals:
             "doc_id", *KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         cancelled = live.where("documents != 0 or tokens != 0").select(
             "doc_id", *KEYS, (-F.col("documents")).alias("documents"), (-F.col("tokens")).alias("tokens"))
-        entries = f"{self.path}/entries/{attempt}"
-        added.unionByName(cancelled).write.parquet(entries)
-        self.spark.read.schema(ENTRY).parquet(entries).groupBy(*KEYS).agg(
-            F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).write.parquet(
-            f"{self.path}/totals/{attempt}")
+        self._commit(added.unionByName(cancelled), f"{self.path}/attempts/{uuid.uuid4().hex}", f"{self.path}/batches/{batch}")
 
     def totals(self) -> DataFrame:
         """Documents and tokens by source, language and tokenizer version."""

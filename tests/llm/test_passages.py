@@ -20,7 +20,7 @@ def plain(rows, window):
 
 
 def test_removed_words_equal_a_plain_search(spark, scratch, monkeypatch):
-    monkeypatch.setattr(passages, "SHARD_DOCUMENTS", 7)
+    monkeypatch.setattr(passages, "SHARD_BYTES", 150)
     monkeypatch.setattr(passages, "TASK_DOCUMENTS", 20)
     r = random.Random(3)
     pool = [" ".join(r.choice("abcdefgh") for _ in range(r.randint(3, 40))) for _ in range(30)]
