@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-STORE_WORDS, STORE_CHARS = 1_500_000, 30_000_000
+STORE_WORDS, STORE_CHARS = 1_200_000, 30_000_000
 """A worker's store is emptied beyond so many distinct words or characters in them."""
 
 _LINE, _TEXT = "\n", "\r"
@@ -29,7 +29,7 @@ _OTHER_GAP = ("^[ \n]|[ \n]$|[ \n][ \n]|[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\
               "|^$")
 """Any gap between words but one blank or newline."""
 
-RUN_BYTES = 8_000_000
+RUN_BYTES = 2_000_000
 
 
 def _texts(column: pa.Array) -> list[str]:

@@ -8,7 +8,7 @@ column and gives each a 64-bit hash, all without a Python loop over words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+_held_powers: list[tuple[np.ndarray, np.ndarray]] = []
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the base and of its inverse. A worker keeps the longest that it needed."""
     def run(base: int) -> np.ndarray:
         out = np.full(size, base, np.uint64)
         out[0] = 1
         return np.multiply.accumulate(out)
-    return run(_BASE), run(_BASE_INVERSE)
+    if not _held_powers or len(_held_powers[0][0]) < size:
+        _held_powers[:] = [(run(_BASE), run(_BASE_INVERSE))]
+    return _held_powers[0]
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
