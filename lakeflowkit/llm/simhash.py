@@ -13,6 +13,9 @@ Documents are grouped by fingerprint before any of this, so copies of a text cos
 Null and blank texts have the fingerprint 0, which is linked like any other. Repeated rows
 share a fingerprint and hence a group; a document without an id is grouped but never names
 the group. An empty table gives no rows.
+
+Fingerprints, links and groups grow with the documents, so none of them is sent to all
+executors: that would pass them through the memory of the driver. All joins are merge joins.
 """
 
 from __future__ import annotations
@@ -95,7 +98,7 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits
     found = (probes.segment == table.segment) & (probes.value == table.value) & near & (
         F.when(probes.same, F.col("other") < F.col("print")).otherwise(F.col("other") != F.col("print")))
-    return probes.join(table, found).select(F.col("other").alias("a"), F.col("print").alias("b"))
+    return probes.join(table.hint("merge"), found).select(F.col("other").alias("a"), F.col("print").alias("b"))
 
 
 def connect(links: DataFrame, work_dir: str) -> DataFrame:
@@ -117,11 +120,11 @@ def connect(links: DataFrame, work_dir: str) -> DataFrame:
     turn = 0
     while True:
         turn += 1
-        around = edges.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
-        lower = roots.join(around, F.col("node") == F.col("a")).select(
+        around = edges.join(roots.hint("merge"), F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
+        lower = roots.join(around.hint("merge"), F.col("node") == F.col("a")).select(
             "node", "root", F.least("root", "near").alias("next"))
         above = roots.select(F.col("node").alias("next"), F.col("root").alias("top"))
-        stepped = saved(lower.join(above, "next").select(
+        stepped = saved(lower.join(above.hint("merge"), "next").select(
             "node", F.least("next", "top").alias("root"),
             (F.least("next", "top") != F.col("root")).alias("changed")), f"round{turn}")
         roots = stepped.select("node", "root")
@@ -132,7 +135,7 @@ def connect(links: DataFrame, work_dir: str) -> DataFrame:
 def _with_roots(prints: DataFrame, max_bits: int, work_dir: str) -> DataFrame:
     """Add ``root``, which names the group, to rows with one distinct fingerprint each."""
     roots = connect(_links(prints.select("print"), max_bits), work_dir)
-    return prints.join(roots, F.col("print") == F.col("node"), "left").select(
+    return prints.join(roots.hint("merge"), F.col("print") == F.col("node"), "left").select(
         *prints.columns, F.coalesce("root", "print").alias("root"))
 
 
@@ -147,7 +150,8 @@ def near_duplicates(docs: DataFrame, max_bits: int, shingle_words: int,
     rows = spark.read.parquet(f"{work_dir}/prints")
     placed = _with_roots(rows.groupBy("print").agg(F.min("doc_id").alias("least")), max_bits, f"{work_dir}/groups")
     groups = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(placed.join(groups, "root").select("print", "component_id"), "print").select(
+    named = placed.join(groups.hint("merge"), "root").select("print", "component_id")
+    return rows.join(named.hint("merge"), "print").select(
         "doc_id", "print", "component_id")
 
 
@@ -167,4 +171,4 @@ def keep_one_of_each(docs: DataFrame, max_bits: int, shingle_words: int,
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")
     placed = _with_roots(rows.groupBy("print").agg(F.min(order).alias("least")), max_bits, f"{work_dir}/groups")
     first = placed.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.number").alias("kept"))
-    return rows.join(first, F.col("number") == F.col("kept"), "left_semi").select("row.*")
+    return rows.join(first.hint("merge"), F.col("number") == F.col("kept"), "left_semi").select("row.*")

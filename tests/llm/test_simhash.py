@@ -70,3 +70,14 @@ def test_a_long_chain_is_one_group(spark, scratch):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     roots = simhash.connect(links, scratch + "/c").collect()
     assert len(roots) == 301 and {x.root for x in roots} == {0}
+
+
+def test_no_table_is_sent_to_all_executors(spark, capsys):
+    rows = [(i, " ".join(f"w{i * j}" for j in range(60))) for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for found in (simhash.near_duplicates(df, 2, 3), simhash.keep_one_of_each(df, 2, 3),
+                  simhash._links(spark.range(9).withColumnRenamed("id", "print"), 2)):
+        found.collect()
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
