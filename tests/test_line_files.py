@@ -73,3 +73,32 @@ def test_large_key_split_over_part_files(spark, scratch):
     back = read_line_files(spark, scratch, "k string", position_within="dir")
     got = sorted((r.k, r.line_no, r.value) for r in back.collect())
     assert got == sorted((k, i, v) for k, i, v in rows)
+
+
+def test_many_files_are_listed_written_and_read_without_a_task_for_each(spark, scratch):
+    # Made-up keys with characters that folder names escape, an empty one and a null.
+    keys = [f"k{i}" for i in range(300)] + ["a/b=c%d", "é x", None]
+    rows = [(k, i, f"{k} {i}") for k in keys for i in (1, 2)]
+    df = spark.createDataFrame(rows, "k string, line_no int, value string")
+    before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+    for compression in (None, "gzip"):
+        root = f"{scratch}/{compression}"
+        for lines in (df, df.where("line_no = 1 or k is null")):
+            write_line_files(lines, root, key="k", order="line_no", compression=compression)
+            back = read_line_files(spark, root, "k string").select("k", "line_no", "value").collect()
+            assert sorted(map(str, back)) == sorted(map(str, lines.collect()))
+        assert spark.read.text(root).count() == len(keys) + 1
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(None) if j > before
+              for s in tracker.getJobInfo(j).stageIds]
+    read = [s.numTasks for s in stages if s and "text at" not in s.name]
+    assert read and max(read) < 100
+
+
+def test_a_rerun_with_fewer_part_files_leaves_no_old_lines(spark, scratch):
+    df = spark.range(1, 101).select(F.lit("a").alias("k"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("value"))
+    for parts in (5, 2):
+        write_line_files(df, f"{scratch}/z", key="k", order="line_no", partitions=6,
+                         task=F.floor((F.col("line_no") - 1) * parts / 100).cast("int"))
+        back = read_line_files(spark, f"{scratch}/z", "k string", position_within="dir").orderBy("line_no").collect()
+        assert [(r.line_no, r.value) for r in back] == [(i, str(i)) for i in range(1, 101)]
