@@ -24,9 +24,8 @@ def _placed(spark: SparkSession, zone: Zones, hours: list[str], text_per_file: i
     The sizes come from the file listing; no text is read.
     """
     held = zones.feed_hours_held(zones.read_registry(spark, zone.registry)).where(F.col("datadt").isin(hours))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(zone.lake).select(
-        F.col("datadt").cast("string").alias("datadt"), F.col("feed").cast("string").alias("feed"), "length")
-    sizes = files.where(F.col("datadt").isin(hours)).groupBy("datadt", "feed").agg(F.sum("length").alias("bytes"))
+    sizes = zones.lake_files(spark, zone.lake).where(F.col("datadt").isin(hours)).groupBy("datadt", "feed").agg(
+        F.sum("size").alias("bytes"))
     runs = held.join(sizes, ["datadt", "feed"], "left").select(
         "datadt", "feed", "run_id", F.col("rows_published").alias("lines"), F.coalesce("bytes", F.lit(0)).alias("bytes"),
         batch_day("datadt").alias("day"))
