@@ -1,8 +1,11 @@
 """Streams resume from their checkpoint: chunks arrive between stops, totals equal batch."""
 
 
+import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from lakeflowkit.operators import words
 from lakeflowkit.sources import zones
 from lakeflowkit.sources.zones import Zones
@@ -99,3 +102,12 @@ def test_a_run_that_lands_in_parts_is_judged_by_all_of_them(spark, scratch):
     assert sorted(r.value for r in lines.collect()) == ["T|3", "x", "y"]
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_landed_runs_share_folders(spark, scratch):
+    lines = spark.range(3000).select(F.lit(1).alias("line_no"), F.lit("x").alias("value"), F.lit(True).alias("terminated"),
+                                     F.col("id").alias("run_id"))
+    lines.write.parquet(f"{scratch}/lines/a")
+    fs.start_line_landing(spark, f"{scratch}/lines/*", f"{scratch}/landed", f"{scratch}/a").awaitTermination()
+    assert len([n for n in os.listdir(f"{scratch}/landed") if "=" in n]) == 3
+    assert {r.run_id for r in fs.landed_lines(spark, f"{scratch}/landed", [5, 2999]).collect()} == {5, 2999}
