@@ -59,18 +59,29 @@ def _now() -> pd.Timestamp:
     return pd.Timestamp(_dt.datetime.now(_dt.timezone.utc))
 
 
+ANSWER_CHARS = 1 << 23
+"""A task hands its answers on whenever they hold this much text, so its memory does not grow with their number."""
+
+
 def _fetch_batches(timeout: float, transport: Transport):
+    def table(out: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(out, columns=["request_id", "url", "attempt", "fetched_at",
+                                          "status", "body", "error"]).astype(
+            {"status": "Int32", "attempt": "int32"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for rid, url, attempt in zip(pdf["request_id"], pdf["url"], pdf["attempt"]):
                 at = _now()
                 status, body, error = transport(url, timeout)
                 text = None if body is None else body.decode("utf-8", errors="replace")
                 out.append((rid, url, attempt, at, status, text, error))
-            yield pd.DataFrame(out, columns=["request_id", "url", "attempt", "fetched_at",
-                                             "status", "body", "error"]).astype(
-                {"status": "Int32", "attempt": "int32"})
+                held += len(url) + len(text or "")
+                if held >= ANSWER_CHARS:
+                    yield table(out)
+                    out, held = [], 0
+            yield table(out)
     return run
 
 

@@ -3,6 +3,9 @@
 import io
 import os
 
+import pandas as pd
+
+from lakeflowkit.operators import fetch
 from lakeflowkit.operators.fetch import fetch_urls, pull_feeds
 from lakeflowkit.sources.storage import arrow_uri
 
@@ -60,3 +63,17 @@ def test_retry_keeps_the_attempt_number(spark):
                                  "request_id bigint, url string, attempt int")
     row = fetch_urls(reqs, timeout=1.0, partitions=1, transport=transport).first()
     assert (row.request_id, row.attempt, row.status) == (7, 3, 200)
+
+
+def test_answers_are_handed_on_before_all_are_fetched():
+    # Made-up answers of 4 MB each.
+    asked = []
+
+    def answer(url, timeout):
+        asked.append(url)
+        return 200, b"x" * (1 << 22), None
+
+    requests = pd.DataFrame({"request_id": range(5), "url": [f"u{i}" for i in range(5)], "attempt": 1})
+    parts = fetch._fetch_batches(1.0, answer)(iter([requests]))
+    assert len(next(parts)) == 2 and len(asked) == 2
+    assert [i for p in parts for i in p["request_id"]] == [2, 3, 4]
