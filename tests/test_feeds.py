@@ -303,3 +303,16 @@ def test_restore_after_the_lake_was_down(spark, scratch):
         assert _held(spark, mended) == {("a", 2): ["x\r", "", "x\r"], ("b", 4): [], ("c", 5): ["\ufeffz"]}
         assert zones.ready_hours(spark, mended.lake) == ["2024010100", "2024010101"]
     assert zones.read_archive(spark, zone.archive).count() == archived
+
+
+def test_pulled_files_are_read_once(spark, scratch, monkeypatch):
+    import io
+
+    seen, ingest = [], feeds.ingest_feeds
+    monkeypatch.setattr(feeds, "ingest_feeds", lambda s, runs, lines, zone: seen.append(lines) or ingest(s, runs, lines, zone))
+    runs = spark.createDataFrame([(1, "a", URL, H0)], "run_id bigint, feed string, source_url string, batch_ts timestamp")
+    audit = feeds.pull_and_ingest(spark, runs, f"{scratch}/landing", Zones.under(f"{scratch}/zones"),
+                                  opener=lambda url, timeout: (200, io.BytesIO(b"id\n1\nTRL|3\n"), None))
+    assert [(r.status, r.rows_published) for r in audit.collect()] == [("ACCEPTED", 2)]
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "MapInArrow" not in plan
