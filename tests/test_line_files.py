@@ -102,3 +102,15 @@ def test_a_rerun_with_fewer_part_files_leaves_no_old_lines(spark, scratch):
                          task=F.floor((F.col("line_no") - 1) * parts / 100).cast("int"))
         back = read_line_files(spark, f"{scratch}/z", "k string", position_within="dir").orderBy("line_no").collect()
         assert [(r.line_no, r.value) for r in back] == [(i, str(i)) for i in range(1, 101)]
+
+
+def test_what_is_known_of_files_is_joined_before_their_lines_are_read(spark, scratch):
+    # Made-up folders: one is described twice, one not at all, and one has two part files.
+    for name, data in (("k=a/p-0", b"1\n2\n"), ("k=a/p-1", b"3\n"), ("k=b/p-0", b"x\n"), ("k=c/p-0", b"y\n")):
+        _write(f"{scratch}/{name}.txt", data)
+    about = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), ("d", 4), (None, 5)], "k string, before int")
+    df = read_line_files(spark, scratch, "k string", position_within="dir", about=about, on=["k"])
+    assert sorted((r.k, r.before, r.line_no, r.value) for r in df.collect()) == [
+        ("a", 1, 1, "1"), ("a", 1, 2, "2"), ("a", 1, 3, "3"), ("b", 2, 1, "x"), ("b", 3, 1, "x")]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Join")
