@@ -52,8 +52,7 @@ def compact_lake(spark: SparkSession, zone: Zones, path: str, days: Collection[d
     if hours:
         placed = storage.written_once(_placed(spark, zone, hours, text_per_file), "feed-hour-places")
         files = placed.agg(F.max(F.col("first_file") + F.col("files")).alias("n")).first().n
-        lines = feeds.lake_lines(spark, zone.lake, placed, hours).join(
-            placed.select("datadt", "feed", "day", "lines", "bytes", "before", "files", "first_file"), ["datadt", "feed"])
+        lines = zones.read_lake(spark, zone.lake, hours, placed)
         start = F.col("before") + F.col("bytes") * (F.col("line_no") - 1) / F.col("lines")
         file = F.col("first_file") + F.least(F.floor(start / text_per_file), F.col("files") - 1)
         rows = lines.repartitionById(int(files), file.cast("int")).sortWithinPartitions("datadt", "feed", "line_no").select(
