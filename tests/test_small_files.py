@@ -39,4 +39,15 @@ def test_a_task_has_several_small_files_in_work_at_once(scratch, monkeypatch):
     lines = [pa.RecordBatch.from_pylist([{"k": k, "value": v} for k, v in rows]) for rows in batches]
     done = [k for b in small_files._write("", ["k"], ".txt", False)(iter(lines)) for k in b.column("k").to_pylist()]
     assert sorted(done) == list("abcdefg")
-    assert "create_dir" in storage.together
+
+    folders = pa.RecordBatch.from_pydict({"folder": [f"k={k}" for k in done]})
+    listed = pa.Table.from_batches(small_files._files("", ["k"])(iter([folders]))).sort_by("k")
+    assert listed["size"].to_pylist() == [2, 4, 3, 4, 2, 2, 2]
+
+    places = listed.append_column("start", pa.array([0] * 7)).append_column("before", pa.array([0] * 7)).select(
+        ["k", "file", "start", "size", "before"]).combine_chunks().to_batches()
+    back = pa.Table.from_batches(small_files._read("", ["k"], 1 << 20)(iter(places)))
+    assert [(r["k"], r["line_no"], r["value"]) for r in back.to_pylist()] == [
+        ("a", 1, "1"), ("b", 1, "1"), ("b", 2, "2"), ("c", 1, ""), ("c", 2, "2"), ("d", 1, "1"), ("d", 2, "2"),
+        *((k, 1, "1") for k in "efg")]
+    assert {"create_dir", "get_file_info", "open_input_stream"} <= storage.together
