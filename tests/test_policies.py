@@ -2,6 +2,7 @@
 
 import datetime as dt
 import statistics
+import time
 from decimal import Decimal
 
 import pytest
@@ -36,6 +37,19 @@ def test_lines_are_read_by_type(spark):
     assert {r.line: r.p and tuple(r.p) for r in got} == LINES
 
 
+def test_lines_without_quotes_are_read_faster(spark):
+    # Both lines are made up and hold the same fields.
+    def seconds(line):
+        fields = csv_fields(F.concat(F.col("id").cast("string"), F.lit(line)), 9)
+        begin = time.perf_counter()
+        assert spark.range(0, 300_000, 1, 4).where(F.get(fields, 8) == "a b").count() == 300_000
+        return time.perf_counter() - begin
+
+    plain, quoted = (min(seconds(line) for _ in range(4)) for line in (
+        ",Ann Lee,R1,C1,100,2.5,2024-02-29,web,a b", ',"Ann Lee",R1,C1,100,2.5,2024-02-29,web,a b'))
+    assert plain < 0.7 * quoted
+
+
 def test_load_reads_ready_hours_and_sets_bad_lines_aside(spark, scratch):
     zone = Zones.under(scratch)
     runs = _runs(spark, (1, "a", H0), (2, "b", H0))
